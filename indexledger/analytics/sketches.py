@@ -9,8 +9,8 @@ from indexledger.operators.calendar import dated
 
 # A sketch keeps the 2**14 least hashes: exact up to that count, and within about 0.8% beyond.
 _DISTINCT_SKETCH_BITS = 14
-# Quantiles are off by at most one rank in this many.
-_QUANTILE_ACCURACY = 1000
+# A KLL sketch of this size puts a quantile within about 0.1% of its rank.
+_QUANTILE_SKETCH_SIZE = 4000
 _QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 
 
@@ -35,8 +35,12 @@ def _distinct(column: str, *paired_with: str) -> Column:
 
 
 def quantity_quantiles(history: DataFrame) -> DataFrame:
-    """The distribution of quantities on each date, to watch for shifts in the collected data."""
-    quantiles = F.percentile_approx("quantity", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
+    """The distribution of quantities on each date, to watch for shifts in the collected data.
+
+    The sketch holds 64-bit integers, not doubles, so each estimate is one of the quantities.
+    """
+    sketch = F.kll_sketch_agg_bigint("quantity", _QUANTILE_SKETCH_SIZE)
+    quantiles = F.kll_sketch_get_quantile_bigint(sketch, F.lit(list(_QUANTILES.values())))
     return (
         dated(history.where("quantity IS NOT NULL"))
         .groupBy("session_date")

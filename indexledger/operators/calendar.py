@@ -33,11 +33,8 @@ def dated(rows: DataFrame) -> DataFrame:
 
 
 def stamp_session(rows: DataFrame, day: date | None = None) -> DataFrame:
-    """Date undated rows with `day`, by default today. Rows that have a date keep it."""
-    stamp = F.lit((day or date.today()).isoformat()).cast("date")
-    if "session_date" in rows.columns:
-        stamp = F.coalesce("session_date", stamp)
-    return rows.withColumn("session_date", stamp)
+    """Date all rows with `day`, by default today. The clock is read once, here."""
+    return rows.withColumn("session_date", F.expr(f"DATE '{day or date.today()}'"))
 
 
 def session_dates(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:

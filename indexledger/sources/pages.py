@@ -1,6 +1,7 @@
 """Stored HTML pages as a source of labelled table rows."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,7 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from indexledger import schemas
+from indexledger.operators.calendar import stamp_session
 from indexledger.sources import html_grid
+from indexledger.sources.paths import source_file
 
 # The page reader travels with each task, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(html_grid)
@@ -38,6 +41,24 @@ def read_pages(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.schema(schemas.PAGES).parquet(location)
 
 
+def read_html_files(spark: SparkSession, root: str, day: date | None = None) -> DataFrame:
+    """Read one collection run saved as `<index_code>/<view_name>/<page_no>.html` below `root`.
+
+    Such files state no date, so all pages get `day`, by default today.
+    """
+    files = spark.read.text(root, wholetext=True, pathGlobFilter="*.html", recursiveFileLookup=True)
+    folders = F.split(source_file(), "/")
+    pages = files.select(
+        F.xxhash64(source_file()).alias("page_id"),
+        F.element_at(folders, -3).alias("index_code"),
+        F.element_at(folders, -2).alias("view_name"),
+        F.substring_index(F.element_at(folders, -1), ".", 1).alias("page_no"),
+        F.col("_metadata.file_modification_time").alias("stored_at"),
+        F.col("value").alias("html"),
+    )
+    return schemas.conform(stamp_session(pages, day), schemas.PAGES)
+
+
 def flatten_header(upper: Column, lower: Column) -> Column:
     """Merge two header rows into one: the lower label, or the upper where that is empty."""
     return F.zip_with(upper, lower, lambda top, below: F.coalesce(F.nullif(below, F.lit("")), top))

@@ -12,7 +12,7 @@ from indexledger.operators.calendar import list_sessions, on_sessions
 from indexledger.schemas import SchemaError, conform, quoted
 from indexledger.session import persisted, session_setting
 from indexledger.sources.partitioned import PartitionedDataset, clustered_for_write
-from indexledger.sources.paths import qualified
+from indexledger.sources.paths import child_names, qualified
 
 BY_DATE = ("session_date",)
 BY_DATE_AND_COMPANY = ("session_date", "company")
@@ -31,8 +31,8 @@ _ESCAPED_IN_FOLDERS = r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]"""
 class PublishedTable:
     """An external table whose dates are replaced as a whole, by one writer at a time.
 
-    The first write creates the catalog entry with the given partitioning; a table that already
-    exists keeps its own. Later writes add new columns and widen numeric ones.
+    The first write creates the catalog entry with the given partitioning; a table or a location
+    that already holds data keeps its own. Later writes add new columns and widen numeric ones.
     """
 
     def __init__(
@@ -40,6 +40,8 @@ class PublishedTable:
     ) -> None:
         if spark.catalog.tableExists(name):
             partition_by = _existing_partitioning(spark, name, location)
+        else:
+            partition_by = _stored_partitioning(spark, location) or partition_by
         if tuple(partition_by[:1]) != BY_DATE or len(partition_by) > 2:
             raise SchemaError(f"{name}: partition by session_date and at most one more column")
         self.spark = spark
@@ -115,7 +117,10 @@ class PublishedTable:
             spark.sql(statement, {"table": self.name}, rows=clustered.drop("session_date"))
 
     def _place_long_values(self, rows: DataFrame, day: date) -> None:
-        """Register a short folder for each partition value that is too long to name one."""
+        """Register a short folder for each partition value that is too long to name one.
+
+        Only the catalog then knows the full value, so such rows need a catalog that lasts.
+        """
         column = self.partition_by[1]
         escaped = F.regexp_count(column, F.lit(_ESCAPED_IN_FOLDERS))
         folder_bytes = len(f"{column}=") + F.octet_length(column) + 2 * escaped
@@ -137,7 +142,7 @@ class PublishedTable:
             f"PARTITIONED BY ({', '.join(map(quoted, self.partition_by))}) LOCATION :location",
             location=self.location,
         )
-        if PartitionedDataset(self.spark, self.location, T.StructType()).dates():
+        if _stored_partitioning(self.spark, self.location):
             self.spark.catalog.recoverPartitions(self.name)
 
     def _sql(self, statement: str, **values: str) -> DataFrame:
@@ -155,6 +160,16 @@ def _existing_partitioning(spark: SparkSession, name: str, location: str) -> lis
     return [column.name for column in spark.catalog.listColumns(name) if column.isPartition]
 
 
+def _stored_partitioning(spark: SparkSession, location: str) -> list[str] | None:
+    """The partition columns of data that an earlier catalog left at `location`, if any."""
+    for day in PartitionedDataset(spark, location, T.StructType()).dates():
+        for name in child_names(spark, f"{location}/session_date={day}"):
+            column, is_partition, _ = name.partition("=")
+            if is_partition or name.endswith(".parquet"):
+                return [*BY_DATE, column] if is_partition else list(BY_DATE)
+    return None
+
+
 def _partition_of(day: date, *finer: str) -> str:
     return "PARTITION (" + ", ".join([f"session_date = '{day}'", *finer]) + ")"
 

@@ -21,6 +21,10 @@ class SnapshotStore(PartitionedDataset):
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root, schemas.SNAPSHOTS)
 
+    def read_newest(self, count: int, as_of: date | None = None) -> DataFrame:
+        """Read only the `count` newest dates that are not after `as_of`."""
+        return self.read([day for day in self.dates() if day <= (as_of or date.max)][-count:])
+
     def replace_snapshots(self, snapshots: DataFrame) -> list[date]:
         """Replace the given indexes on the given dates, keep all else, and return those dates."""
         with persisted(snapshots):
