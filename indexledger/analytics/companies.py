@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from indexledger.functions.arrays import array_median, median_deviation
-from indexledger.operators.calendar import date_column, dated, session_dates
+from indexledger.operators.calendar import date_column, dated, session_calendar, session_dates
 from indexledger.operators.groups import top_rows
-from indexledger.operators.holdings import over_time
+from indexledger.operators.holdings import SNAPSHOT, over_time
 
 _COUNTS_FOR_TOTAL = "company IS NOT NULL AND quantity IS NOT NULL"
 _SHARE_KINDS = ("common", "preferred", "unit", "other")
@@ -55,6 +55,42 @@ def top_movers(refined: DataFrame, count: int = 10) -> DataFrame:
     )
 
 
+def like_for_like_changes(history: DataFrame) -> DataFrame:
+    """Split each company's change between two sessions into what happened and what did not.
+
+    `duplicate_effect` comes from pages captured twice, and `coverage_effect` from indexes that
+    were collected on only one of the two dates. The rest of the `reported_change` is the
+    `like_for_like_change`. An absent company counts as 0, and rows of all zeros are left out.
+    """
+    rows = history.where(_COUNTS_FOR_TOTAL)
+    own_sessions = session_calendar(rows, ["index_code"]).selectExpr(
+        *SNAPSHOT, "previous_date AS own_previous", "next_date AS own_next"
+    )
+    # A snapshot adds to its own session, unless that is the oldest, and is taken off the next.
+    roles = own_sessions.join(F.broadcast(session_calendar(rows)), "session_date").selectExpr(
+        *SNAPSHOT,
+        """stack(
+            2,
+            nvl2(previous_date, session_date, NULL), 1, own_previous <=> previous_date,
+            next_date, -1, own_next <=> next_date
+        ) AS (change_date, sign, on_both_dates)""",
+    )
+    return (
+        dated(rows)
+        .groupBy(*SNAPSHOT, "ticker", "company")
+        .agg(F.expr("sum(quantity) AS reported"), F.expr("max(quantity) AS once"))
+        .join(roles.where("change_date IS NOT NULL"), SNAPSHOT)
+        .groupBy(F.col("change_date").alias("session_date"), "company")
+        .agg(
+            F.expr("sum(sign * reported) AS reported_change"),
+            F.expr("sum(sign * (reported - once)) AS duplicate_effect"),
+            F.expr("sum(if(on_both_dates, 0, sign * once)) AS coverage_effect"),
+            F.expr("sum(if(on_both_dates, sign * once, 0)) AS like_for_like_change"),
+        )
+        .where("duplicate_effect <> 0 OR coverage_effect <> 0 OR like_for_like_change <> 0")
+    )
+
+
 def monthly_summary(history: DataFrame) -> DataFrame:
     """Each company's daily totals by month, with the change from the calendar month before."""
     months = (

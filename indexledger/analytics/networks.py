@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from indexledger.operators.calendar import newest_snapshots
+from indexledger.operators.change import change_history
 from indexledger.operators.components import connected_components
 from indexledger.operators.groups import join_groups, with_group_aggregates
 from indexledger.operators.holdings import HAS_TICKER
@@ -25,7 +26,7 @@ def _similar_compositions(history: DataFrame, threshold: Fraction) -> tuple[Data
         newest.selectExpr("index_code AS set_id", "ticker AS member").distinct(), "members"
     )
     indexes = distinct_sets(members)
-    originals = members.join(indexes.where("set_id = original"), "set_id", "left_semi")
+    originals = join_groups(members, indexes.where("set_id = original"), ["set_id"], "left_semi")
     return indexes, similar_sets(originals, threshold)
 
 
@@ -94,3 +95,12 @@ def issuer_lineage(history: DataFrame) -> DataFrame:
         F.expr("count(*) AS ticker_count"),
         F.expr("sum(names) AS name_count"),
     ).selectExpr("node AS ticker", "issuer_id", "ticker_count", "name_count")
+
+
+def issuer_changes(history: DataFrame) -> DataFrame:
+    """Refine every date per issuer, so that a new name or sector does not lose its baseline.
+
+    Rows that belong to no issuer are totalled under a null `issuer_id`.
+    """
+    issuers = materialize(issuer_lineage(history).select("ticker", "issuer_id"), "issuers")
+    return change_history(join_groups(history, issuers, ["ticker"], "left"), ["issuer_id"])

@@ -12,6 +12,11 @@ def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     return companies.top_movers(change_history(read_history(spark, data_dir)))
 
 
+def like_for_like_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each company's daily change without the effects of repeated pages and missing snapshots."""
+    return companies.like_for_like_changes(read_history(spark, data_dir))
+
+
 def monthly_company_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's daily totals summarised by month."""
     return companies.monthly_summary(read_history(spark, data_dir))
@@ -112,6 +117,11 @@ def issuer_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     return networks.issuer_lineage(read_history(spark, data_dir))
 
 
+def refine_by_issuer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily totals and changes per issuer, unbroken by renames and moves of sector."""
+    return networks.issuer_changes(read_history(spark, data_dir))
+
+
 def approx_distinct_constituents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated numbers of tickers, companies and holdings per sector and month."""
     return sketches.distinct_constituents(read_history(spark, data_dir))

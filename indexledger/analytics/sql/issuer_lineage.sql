@@ -1,12 +1,3 @@
-WITH RECURSIVE links AS (
-    SELECT DISTINCT ticker, company FROM snapshot_rows WHERE ticker <> '' AND company <> ''
-),
-reached AS (
-    SELECT ticker, ticker AS kin FROM links
-    UNION
-    SELECT r.ticker, other.ticker
-    FROM reached r JOIN links one ON one.ticker = r.kin JOIN links other USING (company)
-)
 SELECT r.ticker, min(kin) AS issuer_id, count(DISTINCT kin) AS ticker_count,
        count(DISTINCT company) AS name_count
-FROM reached r JOIN links ON links.ticker = r.kin GROUP BY 1
+FROM related_tickers r JOIN ticker_names n ON n.ticker = r.kin GROUP BY 1

@@ -79,6 +79,12 @@ def late_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return uploads.late_files(read_history(spark, data_dir))
 
 
+def trigger_staleness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dates that refining on notifications alone skips or leaves out of date."""
+    events = read_table(spark, data_dir, "upload_events")
+    return uploads.trigger_staleness(events, read_history(spark, data_dir))
+
+
 def rerun_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the re-collected snapshots differ from the stored ones."""
     reruns = read_table(spark, data_dir, "rerun_rows")

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from indexledger.operators.calendar import dated
+from indexledger.operators.calendar import dated, session_calendar
+from indexledger.operators.groups import join_groups
 from indexledger.operators.holdings import HAS_TICKER, SNAPSHOT
-from indexledger.operators.uploads import newest_uploads, with_arrivals
+from indexledger.operators.trigger_runs import standing_runs
+from indexledger.operators.uploads import superseded_uploads, with_arrivals, without_uploads
 
 _UPLOAD_STATUS = """
     CASE
@@ -17,6 +19,15 @@ _UPLOAD_STATUS = """
         ELSE 'ok'
     END
 """
+_TRIGGER_STATUS = """
+    CASE
+        WHEN run_at IS NULL THEN 'never_refined'
+        WHEN last_landed > run_at THEN 'incomplete'
+        WHEN NOT baseline_date <=> previous_date THEN 'wrong_baseline'
+        WHEN baseline_last_landed > run_at THEN 'incomplete_baseline'
+        ELSE 'ok'
+    END
+"""
 _RERUN_CHANGE = """
     CASE
         WHEN old_rows = 0 THEN 'added'
@@ -81,11 +92,31 @@ def late_files(uploads: DataFrame) -> DataFrame:
     )
 
 
+def trigger_staleness(events: DataFrame, uploads: DataFrame) -> DataFrame:
+    """Per date, whether refining on notifications alone left it as a backfill would.
+
+    Any `status` but `ok` marks a date to refresh: no run had it as the newest, or its last run
+    came before some of its rows, before the date preceding it, or before some rows of that.
+    """
+    landings = dated(uploads.groupBy("date_text").agg(F.expr("max(landed_at) AS last_landed")))
+    baselines = landings.selectExpr(
+        "session_date AS baseline_date", "last_landed AS baseline_last_landed"
+    )
+    runs = standing_runs(events, uploads).withColumnRenamed("refined_date", "session_date")
+    return (
+        landings.join(session_calendar(uploads), "session_date")
+        .join(runs, "session_date", "left")
+        .join(baselines, "baseline_date", "left")
+        .withColumn("status", F.expr(_TRIGGER_STATUS))
+        .select("session_date", "previous_date", "baseline_date", "last_landed", "run_at", "status")
+    )
+
+
 def rerun_differences(uploads: DataFrame, reruns: DataFrame) -> DataFrame:
     """Ticker by ticker, how the newest rerun of each file differs from the stored rows."""
-    stored = uploads.join(reruns.select("object_key").distinct(), "object_key", "left_semi")
+    stored = join_groups(uploads, reruns.select("object_key").distinct(), ["object_key"])
     return (
-        with_arrivals(stored, newest_uploads(reruns))
+        with_arrivals(stored, without_uploads(reruns, superseded_uploads(reruns)))
         .where(HAS_TICKER)
         .groupBy("object_key", "ticker")
         .agg(

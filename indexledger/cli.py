@@ -13,6 +13,7 @@ from indexledger.operators.quality import DEFAULT_RULES, REFINED_RULES
 from indexledger.plans import cleanup, ingest, refine
 from indexledger.plans.daily_run import daily_run
 from indexledger.plans.quality import QualityCheck
+from indexledger.plans.questions import create_labelled_view
 from indexledger.plans.versions import HoldingVersions
 from indexledger.registry import named_queries
 from indexledger.session import build_session
@@ -65,6 +66,7 @@ _ARGUMENTS = {
     "--merge": {"help": "merge only this day instead of rebuilding", "type": date.fromisoformat},
     "--strict": {"help": "fail before writing if a number is unreadable", "action": "store_true"},
     "--by-date-only": {"help": "do not partition a new table by company", "action": "store_true"},
+    "--labelled-view": {"help": "also create a view of this name with Portuguese column names"},
     "--context": {"help": "name under which quality is reported; default the command's"},
     "--all-rules": {"help": "also check rows, keys and totals", "action": "store_true"},
     "--quality-results": {"help": "dataset to which rule outcomes are appended"},
@@ -158,7 +160,7 @@ def _ingest_cells(spark: SparkSession, args: Namespace) -> None:
     ingest.ingest_cells(by_ticker, by_sector, SnapshotStore(spark, args.store), args.strict)
 
 
-@_command("refine", f"{_HISTORY} {_TABLE} --as-of --by-date-only")
+@_command("refine", f"{_HISTORY} {_TABLE} --as-of --by-date-only --labelled-view")
 def _refine(spark: SparkSession, args: Namespace) -> None:
     """Publish the company totals of the newest date, with their changes."""
     if args.layout == "store":
@@ -168,6 +170,8 @@ def _refine(spark: SparkSession, args: Namespace) -> None:
     partition_by = BY_DATE if args.by_date_only else BY_DATE_AND_COMPANY
     table = PublishedTable(spark, args.table, args.output, partition_by)
     refine.refine_latest(history, table, _check(args), args.as_of)
+    if args.labelled_view:
+        create_labelled_view(spark, args.table, args.labelled_view)
 
 
 @_command("backfill", f"{_HISTORY} {_TABLE}")

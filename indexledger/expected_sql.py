@@ -6,7 +6,7 @@ favour being obviously right over being fast, and no job runs them.
 
 from importlib.resources import files
 
-_PACKAGES = ("plans", "streaming", "audits", "analytics")
+_PACKAGES = ("operators", "plans", "streaming", "audits", "analytics")
 
 
 def with_shared_views(statement: str) -> str:

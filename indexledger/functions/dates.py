@@ -12,10 +12,11 @@ _DATE_SHAPE = r"\A[0-9]{2}-[0-9]{2}-(?!0000)[0-9]{4}\z"
 def parse_session_date(text: Column) -> Column:
     """Read a real day written exactly `dd-MM-yyyy`; anything else is null.
 
-    Casting the rearranged text is faster than a pattern parser, and it does not depend on the
+    Casting the rearranged bytes is faster than a pattern parser, and it does not depend on the
     session's time zone or parser policy.
     """
-    iso_text = F.concat(text.substr(7, 4), text.substr(3, 4), text.substr(1, 2))
+    raw = text.cast("binary")
+    iso_text = F.concat(raw.substr(7, 4), raw.substr(3, 4), raw.substr(1, 2)).cast("string")
     return F.when(text.rlike(_DATE_SHAPE), iso_text.try_cast("date"))
 
 

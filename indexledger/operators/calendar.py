@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from indexledger.functions.dates import date_as_text, parse_session_date
+from indexledger.operators.groups import join_groups
+from indexledger.session import materialize
 
 
 def date_column(rows: DataFrame) -> str:
@@ -91,15 +93,22 @@ def before_session(rows: DataFrame, day: date) -> DataFrame:
     return dated(rows).where(f"session_date < DATE '{day}'")
 
 
+def on_index_sessions(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of the wanted `index_code` and `session_date` pairs, with the pairs' other columns.
+
+    The pairs are stored first. Their dates then prune the scan, and their size decides whether
+    they are broadcast, so the history is not shuffled only to discard most of it.
+    """
+    wanted = materialize(wanted, "index-sessions")
+    candidates = dated(on_sessions(rows, list_sessions(wanted)))
+    return join_groups(candidates, wanted, ["index_code", "session_date"])
+
+
 def newest_snapshots(rows: DataFrame) -> DataFrame:
     """The rows of each index on its own newest date."""
-    column = date_column(rows)
-    newest = (
-        session_dates(rows, ["index_code"])
-        .groupBy("index_code")
-        .agg(F.max_by(column, "session_date").alias(column))
-    )
-    return rows.join(newest, ["index_code", column], "left_semi")
+    newest = F.expr("max(session_date) AS session_date")
+    per_index = session_dates(rows, ["index_code"]).groupBy("index_code")
+    return on_index_sessions(rows, per_index.agg(newest))
 
 
 def with_preceding(dates: Iterable[date], sessions: Sequence[date]) -> list[date]:

@@ -98,7 +98,7 @@ def latest_change_per_index(history: DataFrame) -> DataFrame:
             "explode(array(session_date, previous_date)) AS session_date",
         )
     )
-    rows = calendar.dated(history).join(compared_dates, ["index_code", "session_date"])
+    rows = calendar.on_index_sessions(history, compared_dates)
     return compare_with_baseline(rows, by=["index_code", "previous_date"]).select(
         "index_code", "session_date", "previous_date", *REFINED_KEYS, *REFINED_MEASURES
     )

@@ -17,8 +17,8 @@ def join_groups(
 ) -> DataFrame:
     """Attach the columns of `per_group` to the rows of each group; null keys match each other.
 
-    A null-safe join never reuses the partitioning of the aggregate before it. Both sides are
-    thus plain shuffles, which is what adaptive execution needs to split a hot key.
+    A null-safe join shares its partitioning with no aggregate before or after it. That is what
+    adaptive execution needs in order to split a hot key, should the join not be a broadcast.
     """
     renamed = {key: f"_group_{position}" for position, key in enumerate(keys)}
     same_group = " AND ".join(f"{quoted(key)} <=> {alias}" for key, alias in renamed.items())
@@ -44,9 +44,8 @@ def top_rows(
 
 def has_large_group(rows: DataFrame, keys: Sequence[str], max_group_rows: int) -> bool:
     """Whether any group has more than `max_group_rows` rows. This runs a job."""
-    return not rows.groupBy(*keys).agg(F.expr("count(*) AS _rows")).where(
-        f"_rows > {max_group_rows}"
-    ).isEmpty()
+    sizes = rows.groupBy(*keys).agg(F.expr("count(*) AS _rows"))
+    return not sizes.where(f"_rows > {max_group_rows}").isEmpty()
 
 
 def running_sums(

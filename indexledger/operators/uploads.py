@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from indexledger.operators.groups import with_group_aggregates
+
 
 def with_arrivals(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     """Both sets of rows together, told apart by the flag `arrived`."""
@@ -13,26 +15,22 @@ def with_arrivals(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     )
 
 
-def winning_uploads(rows: DataFrame, wins_ties: str | None = None) -> DataFrame:
-    """One row per `object_key` that identifies its newest upload.
+def superseded_uploads(rows: DataFrame) -> DataFrame:
+    """The uploads that are not the newest of their `object_key`; usually they are few.
 
-    If `wins_ties` names a flag, flagged rows beat the others of the same `landed_at`, and the
-    result says in that flag which kind has won.
+    Rows from `with_arrivals` form separate uploads, and of two with the same `landed_at` the one
+    that has `arrived` wins.
     """
-    newest = [F.max("landed_at").alias("landed_at")]
-    if wins_ties:
-        newest_flagged = F.max(F.when(F.col(wins_ties), F.col("landed_at")))
-        newest.append(newest_flagged.eqNullSafe(F.max("landed_at")).alias(wins_ties))
-    return rows.groupBy("object_key").agg(*newest)
-
+    version = ["landed_at", "arrived"] if "arrived" in rows.columns else ["landed_at"]
+    uploads = rows.select("object_key", *version).distinct()
+    newest = F.max(F.struct(*version)).alias("newest")
+    compared = with_group_aggregates(uploads, ["object_key"], newest)
+    return compared.where(F.struct(*version) < F.col("newest")).drop("newest")
 
-def newest_uploads(rows: DataFrame, wins_ties: str | None = None) -> DataFrame:
-    """Keep the winning upload of each `object_key`, whole.
 
-    An aggregate and a join, which Spark can split for a huge file, stand in for a window.
-    """
-    winners = winning_uploads(rows, wins_ties)
-    return rows.join(winners, winners.columns, "left_semi")
+def without_uploads(rows: DataFrame, uploads: DataFrame) -> DataFrame:
+    """Remove the given uploads, whole."""
+    return rows.join(uploads, uploads.columns, "left_anti")
 
 
 def upload_summaries(rows: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:

@@ -16,20 +16,16 @@ from indexledger.operators.quality import REFINED_RULES, evaluate_rules
 from indexledger.plans import cleanup, ingest, refine
 from indexledger.plans.daily_run import daily_run
 from indexledger.plans.quality import QualityCheck, observations_table
-from indexledger.plans.questions import sector_activity
+from indexledger.plans.questions import create_labelled_view, sector_activity
 from indexledger.plans.scratch import scratch_store, scratch_table
 from indexledger.plans.versions import HoldingVersions
 from indexledger.session import scratch_folder
 from indexledger.sources import landing, pages
-from indexledger.sources.published_table import BY_DATE_AND_COMPANY, PublishedTable
+from indexledger.sources.published_table import BY_DATE_AND_COMPANY
 from indexledger.sources.tables import read_history, read_table, table_location
 from indexledger.sources.upload_store import UploadStore
 
 
-def _refined_rows(table: PublishedTable) -> DataFrame:
-    return table.read().select(schemas.REFINED.names)
-
-
 def extract_page_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell of each stored page's first table, with its column label."""
     return pages.page_cells(read_table(spark, data_dir, "index_pages"))
@@ -91,7 +87,7 @@ def refine_latest_session(spark: SparkSession, data_dir: str) -> DataFrame:
     table = scratch_table(spark, BY_DATE_AND_COMPANY)
     check = QualityCheck("refine_latest", results_location=scratch_folder(spark, "quality"))
     refine.refine_latest(read_history(spark, data_dir), table, check)
-    return _refined_rows(table)
+    return table.read_whole(schemas.REFINED.names)
 
 
 def refine_as_of(spark: SparkSession, data_dir: str, as_of: date = date(2024, 3, 3)) -> DataFrame:
@@ -108,7 +104,7 @@ def backfill_refined_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the refined rows of all dates and return the table."""
     table = scratch_table(spark)
     refine.backfill(read_history(spark, data_dir), table)
-    return _refined_rows(table)
+    return table.read_whole(schemas.REFINED.names)
 
 
 def republish_after_reruns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +112,7 @@ def republish_after_reruns(spark: SparkSession, data_dir: str) -> DataFrame:
     history, table = read_history(spark, data_dir), scratch_table(spark)
     refine.backfill(history, table)
     refine.republish(history, read_table(spark, data_dir, "rerun_rows"), table)
-    return _refined_rows(table)
+    return table.read_whole(schemas.REFINED.names)
 
 
 def evolve_refined_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +122,7 @@ def evolve_refined_table(spark: SparkSession, data_dir: str) -> DataFrame:
     first, second = sessions[:1], sessions[1:2]
     table.replace_dates(refine.without_baseline(change.change_between(history, first)), first)
     table.replace_dates(change.change_on_dates(history, second, sessions), second)
-    return _refined_rows(table)
+    return table.read_whole(schemas.REFINED.names)
 
 
 def daily_run_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,7 +130,7 @@ def daily_run_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     store, table = scratch_store(spark), scratch_table(spark)
     store.replace_all(calendar.dated(read_history(spark, data_dir)))
     report = daily_run(read_table(spark, data_dir, "index_pages"), store, table)
-    return calendar.on_sessions(_refined_rows(table), report.dates)
+    return calendar.on_sessions(table.read_whole(schemas.REFINED.names), report.dates)
 
 
 def query_refined_table(
@@ -149,6 +145,14 @@ def query_refined_table(
     return sector_activity(spark, table.name, first, last)
 
 
+def labelled_refined_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the newest date and read it through the view with the Portuguese column names."""
+    table = scratch_table(spark)
+    refine.refine_latest(read_history(spark, data_dir), table)
+    create_labelled_view(spark, table.name, f"{table.name}_labelled")
+    return spark.table(f"{table.name}_labelled")
+
+
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which quality rules each date's refined rows pass."""
     refined = change.change_history(read_history(spark, data_dir))

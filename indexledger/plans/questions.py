@@ -1,9 +1,22 @@
-"""SQL questions that analysts put to the published refined table."""
+"""SQL on top of the published refined table."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from indexledger.functions.dates import DATE_PATTERN
+
+# The Portuguese column names and the text date that existing reports expect of refined rows.
+_LABELLED_VIEW = f"""
+    CREATE OR REPLACE VIEW IDENTIFIER({{view}}) AS
+    SELECT date_format(session_date, '{DATE_PATTERN}') AS Data,
+           company AS empresa,
+           sector AS Setor,
+           total_quantity AS quantidade_total,
+           previous_quantity AS quantidade_total_previous,
+           quantity_change AS diff_quantidade
+    FROM IDENTIFIER({{table}})
+"""
 _SECTOR_ACTIVITY = """
     SELECT sector,
            count(*) AS row_count,
@@ -20,3 +33,8 @@ _SECTOR_ACTIVITY = """
 def sector_activity(spark: SparkSession, table: str, first: date, last: date) -> DataFrame:
     """How each sector moved from `first` to `last`. Only those dates' partitions are read."""
     return spark.sql(_SECTOR_ACTIVITY, {"table": table, "first": first, "last": last})
+
+
+def create_labelled_view(spark: SparkSession, table: str, view: str) -> None:
+    """Offer the refined table under its Portuguese labels, so that older SQL keeps working."""
+    spark.sql(_LABELLED_VIEW, table=table, view=view)

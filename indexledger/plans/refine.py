@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from indexledger.operators import calendar, change
-from indexledger.operators.uploads import winning_uploads, with_arrivals
+from indexledger.operators.uploads import superseded_uploads, with_arrivals, without_uploads
 from indexledger.plans.quality import DEFAULT_CHECK, QualityCheck
-from indexledger.session import persisted
+from indexledger.session import measured, persisted
 from indexledger.sources.published_table import PublishedTable
 
 
@@ -88,17 +88,19 @@ def republish(
     dates lose something.
     """
     rows = with_arrivals(uploads, reruns)
-    upload = ["object_key", "landed_at", "arrived"]
-    with persisted(rows.select(*upload, "date_text").distinct()) as files:
-        winners = winning_uploads(files, wins_ties="arrived").withColumn("wins", F.lit(True))
+    with measured(superseded_uploads(rows)) as superseded:
         days = (
-            calendar.dated(files.join(winners, upload, "left").fillna({"wins": False}))
+            calendar.session_dates(rows, superseded.columns)
+            .join(superseded.withColumn("lost", F.lit(True)), superseded.columns, "left")
             .groupBy("session_date")
-            .agg(F.expr("bool_or(wins) AS remains"), F.expr("bool_or(wins = arrived) AS changed"))
+            .agg(
+                F.expr("bool_or(lost IS NULL) AS remains"),
+                F.expr("bool_or(if(arrived, lost IS NULL, lost)) AS changed"),
+            )
             .collect()
         )
         return refresh_dates(
-            rows.join(winners, upload, "left_semi"),
+            without_uploads(rows, superseded),
             sorted(day.session_date for day in days if day.remains),
             [day.session_date for day in days if day.changed],
             table,

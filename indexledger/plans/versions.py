@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from indexledger import schemas
 from indexledger.operators.calendar import on_sessions
+from indexledger.operators.groups import join_groups
 from indexledger.operators.holdings import HOLDING, holdings, run_number, tracked_holdings
 from indexledger.session import materialize
 from indexledger.sources.partitioned import PartitionedDataset
@@ -91,7 +92,7 @@ def _advance(current: DataFrame, snapshot: DataFrame) -> DataFrame:
         .agg(*(F.max(name).alias(name) for name in ("valid_from", "last_seen", "session_date")))
     )
     return (
-        states.join(due, "index_code", "left")
+        join_groups(states, due, ["index_code"], "left")
         .where("valid_from IS NOT NULL OR merge_date IS NOT NULL")
         .selectExpr(
             *HOLDING,

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 # Applied only where the cluster's own configuration is silent.
 _PREFERRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The monitors accept arbitrarily late input, so their state must be able to outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -80,3 +81,17 @@ def persisted(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def measured(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache `rows` at once, so that joins in the block know their size and broadcast if small."""
+    with persisted(rows):
+        rows.count()
+        yield rows
+
+
+def spread_over_cores(rows: DataFrame) -> DataFrame:
+    """Before costly per-row work, shuffle a scan that is too small to keep half the cores busy."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if 0 < 2 * rows.rdd.getNumPartitions() <= cores else rows

@@ -1,4 +1,4 @@
-WITH
+WITH RECURSIVE
 uploads AS (
     SELECT *,
            CASE WHEN regexp_full_match(date_text, '[0-9]{2}-[0-9]{2}-[0-9]{4}')
@@ -61,6 +61,17 @@ overlapping AS (
     JOIN current_members b ON a.ticker = b.ticker AND a.index_code < b.index_code
     GROUP BY 1, 2, 3, 4 HAVING jaccard >= 0.5
 ),
+ticker_names AS (
+    SELECT DISTINCT ticker, company FROM snapshot_rows WHERE ticker <> '' AND company <> ''
+),
+related_tickers AS (
+    SELECT ticker, ticker AS kin FROM ticker_names
+    UNION
+    SELECT r.ticker, other.ticker
+    FROM related_tickers r
+    JOIN ticker_names one ON one.ticker = r.kin
+    JOIN ticker_names other USING (company)
+),
 cells AS (
     SELECT *,
            row_number() OVER (PARTITION BY view_name, page_id ORDER BY row_no DESC) AS from_end,

@@ -113,7 +113,8 @@ def table_grid(html: str | None) -> list[list[str | None]]:
     """
     if not html:
         return []
-    tokens = _TOKEN.findall(html)
+    # A cell ends where the next begins, so that end tag says nothing. It is every third tag.
+    tokens = _TOKEN.findall(html.replace("</td><td", "<td"))
     rows = _table_rows(_visible(tokens) if _DISPLAY_NONE.search(html) else tokens)
     placed: list[dict[int, str | None]] = [{} for _ in rows]
     for row_no, (cells, taken) in enumerate(zip(rows, placed)):

@@ -11,7 +11,7 @@ from indexledger.functions.dates import format_session_date
 from indexledger.operators.calendar import date_column, session_dates
 from indexledger.schemas import quoted
 from indexledger.session import persisted
-from indexledger.sources.partitioned import clustered_for_write
+from indexledger.sources.partitioned import batched_listing, clustered_for_write
 from indexledger.sources.paths import qualified, source_file
 
 
@@ -49,7 +49,8 @@ def read_landed(
     """Read landed datasets back, each row with the `location` at which it was found."""
     root = qualified(spark, root)
     below_root = F.substr(source_file(), F.lit(len(root) + 2))
-    files = spark.read.schema(schema).parquet(*(f"{root}/{place}" for place in locations))
+    with batched_listing(spark):
+        files = spark.read.schema(schema).parquet(*(f"{root}/{place}" for place in locations))
     return files.withColumn("location", F.regexp_replace(below_root, "/[^/]*$", ""))
 
 

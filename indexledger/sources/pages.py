@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from indexledger import schemas
 from indexledger.operators.calendar import stamp_session
+from indexledger.session import spread_over_cores
 from indexledger.sources import html_grid
 from indexledger.sources.paths import source_file
 
@@ -68,9 +69,9 @@ def page_tables(pages: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per page: `view_name`, the `keep` columns, and its table's `labels` and `rows`.
 
     The sector view has two header rows and every other view one. `labels` is null for a page
-    without a table or without all its header rows. Nothing is shuffled.
+    without a table or without all its header rows.
     """
-    needed = pages.select("view_name", *keep, "html")
+    needed = spread_over_cores(pages.select("view_name", *keep, "html"))
     schema = schemas.schema_of(*needed.schema[:-1], grid=T.ArrayType(T.ArrayType(schemas.TEXT)))
     header_rows = F.expr("if(view_name = 'sector', 2, 1)")
     return needed.mapInArrow(html_grid.replace_html_with_grid, schema).select(

@@ -1,7 +1,7 @@
 """A Parquet dataset whose partitions are read and replaced one by one."""
 
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +26,12 @@ def clustered_for_write(rows: DataFrame, partition_by: Sequence[str]) -> Iterato
         yield rows.hint("rebalance", *partition_by)
 
 
+def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, list partition folders with one task per core, not one per folder."""
+    tasks = str(spark.sparkContext.defaultParallelism)
+    return session_setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", tasks)
+
+
 class PartitionedDataset:
     """Snappy Parquet under one root, with a declared schema and a single writer at a time.
 
@@ -54,13 +60,14 @@ class PartitionedDataset:
         wanted = stored
         if partitions is not None:
             wanted = stored & {_NULL_PARTITION if v is None else str(v) for v in partitions}
-        folders = [f"{self.root}/{self.partition_by[0]}={value}" for value in sorted(wanted)]
         reader = self.spark.read.schema(self.schema)
-        if folders:
-            reader = reader.option("basePath", self.root)
-        if folders and wanted == stored:
-            folders = [self.root]
-        return reader.parquet(*folders).selectExpr(*self.schema.names)
+        if not wanted:
+            return reader.parquet().limit(0)
+        folders = [f"{self.root}/{self.partition_by[0]}={value}" for value in sorted(wanted)]
+        with batched_listing(self.spark):
+            paths = [self.root] if wanted == stored else folders
+            rows = reader.option("basePath", self.root).parquet(*paths)
+        return rows.selectExpr(*self.schema.names)
 
     def dates(self) -> list[date]:
         """The stored dates, oldest first, taken from folder names without opening a file."""

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from indexledger.operators.calendar import list_sessions, on_sessions
 from indexledger.schemas import SchemaError, conform, quoted
 from indexledger.session import persisted, session_setting
-from indexledger.sources.partitioned import PartitionedDataset, clustered_for_write
+from indexledger.sources.partitioned import PartitionedDataset, batched_listing, clustered_for_write
 from indexledger.sources.paths import child_names, qualified
 
 BY_DATE = ("session_date",)
@@ -57,6 +57,13 @@ class PublishedTable:
         """Read the table by its catalog name."""
         return self.spark.table(self.name)
 
+    def read_whole(self, columns: Sequence[str]) -> DataFrame:
+        """Read all dates by the catalog name. Listing their files up front makes that faster."""
+        rows = self.read()
+        with batched_listing(self.spark):
+            rows.inputFiles()
+        return rows.selectExpr(*columns)
+
     def dates(self) -> list[date]:
         """The published dates, oldest first."""
         if not self.exists():

@@ -5,11 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from indexledger import schemas
+from indexledger.operators.groups import join_groups
+from indexledger.operators.holdings import SNAPSHOT
 from indexledger.session import persisted
 from indexledger.sources.partitioned import PartitionedDataset
 
-SNAPSHOT_KEY = ["index_code", "session_date"]
-
 
 class SnapshotStore(PartitionedDataset):
     """Snapshots partitioned by date.
@@ -29,7 +29,7 @@ class SnapshotStore(PartitionedDataset):
         """Replace the given indexes on the given dates, keep all else, and return those dates."""
         with persisted(snapshots):
             dates = sorted(self.partitions_of(snapshots))
-            replaced = snapshots.select(SNAPSHOT_KEY).distinct()
-            kept = self.read(dates).join(replaced, SNAPSHOT_KEY, "left_anti")
+            replaced = snapshots.select(SNAPSHOT).distinct()
+            kept = join_groups(self.read(dates), replaced, SNAPSHOT, "left_anti")
             self.replace_partitions(kept.unionByName(snapshots))
         return dates

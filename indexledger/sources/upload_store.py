@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from indexledger import schemas
 from indexledger.functions.dates import date_in_file_name
-from indexledger.operators.uploads import newest_uploads, with_arrivals
+from indexledger.operators.uploads import superseded_uploads, with_arrivals, without_uploads
+from indexledger.session import measured
 from indexledger.sources.partitioned import PartitionedDataset
 
 _STORED_ROWS = schemas.schema_of(
@@ -34,13 +35,14 @@ class UploadStore:
 
     def load(self, uploads: DataFrame) -> None:
         """Start the store from first-time uploads, replacing whatever it held."""
-        self._dataset.replace_all(_stored_form(newest_uploads(uploads), from_rerun=False))
+        rows = _stored_form(uploads, from_rerun=False)
+        with measured(superseded_uploads(rows)) as superseded:
+            self._dataset.replace_all(without_uploads(rows, superseded))
 
     def apply_reruns(self, reruns: DataFrame) -> None:
         """Upsert whole uploads: the later `landed_at` wins, and the rerun on a tie."""
         arrived = _stored_form(reruns, from_rerun=True)
-        rows = with_arrivals(self._stored_beside(arrived), arrived)
-        self._dataset.replace_partitions(newest_uploads(rows, wins_ties="arrived"))
+        self._keep_newest(with_arrivals(self._stored_beside(arrived), arrived))
 
     def apply_rerun_batch(self, reruns: DataFrame, stream_id: str, batch_id: int) -> None:
         """Upsert one batch of a stream, in which an upload may be spread over several batches.
@@ -50,8 +52,11 @@ class UploadStore:
         arrived = _stored_form(reruns, from_rerun=True, stream_id=stream_id, batch_id=batch_id)
         this_stream = F.col("stream_id").eqNullSafe(stream_id)
         kept = self._stored_beside(arrived).where(~this_stream | (F.col("batch_id") != batch_id))
-        rows = kept.unionByName(arrived).withColumn("arrived", this_stream)
-        self._dataset.replace_partitions(newest_uploads(rows, wins_ties="arrived"))
+        self._keep_newest(kept.unionByName(arrived).withColumn("arrived", this_stream))
+
+    def _keep_newest(self, rows: DataFrame) -> None:
+        with measured(superseded_uploads(rows)) as superseded:
+            self._dataset.replace_partitions(without_uploads(rows, superseded))
 
     def _stored_beside(self, arrived: DataFrame) -> DataFrame:
         return self._dataset.read(self._dataset.partitions_of(arrived))

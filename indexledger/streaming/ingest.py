@@ -5,10 +5,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from indexledger import schemas
 from indexledger.operators import views
+from indexledger.operators.groups import join_groups
+from indexledger.operators.holdings import SNAPSHOT
 from indexledger.plans.ingest import check_numbers
 from indexledger.session import persisted
 from indexledger.sources.pages import page_body_rows
-from indexledger.sources.snapshot_store import SNAPSHOT_KEY, SnapshotStore
+from indexledger.sources.snapshot_store import SnapshotStore
 from indexledger.streaming.journal import Journal
 from indexledger.streaming.runner import Batch, StreamSettings
 
@@ -48,8 +50,8 @@ def start_page_ingest(
         with persisted(page_body_rows(batch.rows)) as body:
             check_numbers(body, strict)
             known = received.read(received.record(body, batch.batch_id))
-        touched = known.where(f"batch_id = {batch.batch_id}").select(SNAPSHOT_KEY).distinct()
-        store.replace_snapshots(views.snapshots(known.join(touched, SNAPSHOT_KEY, "left_semi")))
+        touched = known.where(f"batch_id = {batch.batch_id}").select(SNAPSHOT).distinct()
+        store.replace_snapshots(views.snapshots(join_groups(known, touched, SNAPSHOT)))
 
     return settings.start(settings.read(spark, pages_location, schemas.PAGES), ingest)
 

@@ -44,7 +44,7 @@ def stream_refresh_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refine the snapshot files as they arrive and return the refined table."""
     uploads, table = table_location(data_dir, "snapshot_rows"), scratch_table(spark)
     start_refresh(spark, uploads, table, _once(spark)).awaitTermination()
-    return table.read().select(schemas.REFINED.names)
+    return table.read_whole(schemas.REFINED.names)
 
 
 def stream_refine_on_upload_event(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +52,7 @@ def stream_refine_on_upload_event(spark: SparkSession, data_dir: str) -> DataFra
     events = table_location(data_dir, "upload_events")
     uploads, table = table_location(data_dir, "snapshot_rows"), scratch_table(spark)
     start_upload_trigger(spark, events, uploads, table, _once(spark)).awaitTermination()
-    return table.read().select(TRIGGERED_ROWS.names)
+    return table.read_whole(TRIGGERED_ROWS.names)
 
 
 def stream_apply_reruns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Every query that SQL can state returns what DuckDB does."""
 
+import re
+
 import pytest
 
 from indexledger.expected_sql import expected_statements
@@ -9,11 +11,15 @@ from tests.support import assert_matches_sql
 
 QUERIES = named_queries()
 STATEMENTS = expected_statements()
+UNSCALABLE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_statement(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, STATEMENTS[name])
+def test_query_matches_its_statement(spark, data_dir, name, capsys):
+    result = QUERIES[name](spark, data_dir)
+    assert_matches_sql(result, data_dir, STATEMENTS[name])
+    result.explain()
+    assert not UNSCALABLE.findall(capsys.readouterr().out)
 
 
 @pytest.mark.parametrize("name", QUERIES)
