@@ -3,7 +3,8 @@ WITH members AS (
     FROM weighted GROUP BY ALL
 ),
 steps AS (
-    SELECT *, lag(session_date) OVER (PARTITION BY index_code ORDER BY session_date) AS previous_date
+    SELECT *,
+           lag(session_date) OVER (PARTITION BY index_code ORDER BY session_date) AS previous_date
     FROM (SELECT DISTINCT index_code, session_date FROM members) QUALIFY previous_date IS NOT NULL
 ),
 later AS (

@@ -15,17 +15,15 @@ _MIN_RELATIVE_SPREAD = 0.02
 def quality_anomalies(
     observations: DataFrame, lookback: int = 20, min_history: int = 5, tolerance: float = 5
 ) -> DataFrame:
-    """Judge each date's row, null and distinct counts against the dates before it.
+    """Compare each date's row, null and distinct counts with the dates before it.
 
     `observations` are those of `observe_columns` by date. A metric's `expected` value is its
-    median over the last `lookback` dates of the same kind, weekday or weekend, since far fewer
-    indexes are collected at weekends. `score` is the distance from that in robust standard
-    deviations, so earlier faults do not widen the bounds. Until `min_history` such dates exist,
-    nothing is expected and nothing is flagged.
+    median over the last `lookback` dates, and `score` is the distance from that in robust
+    standard deviations. So the bounds follow slow growth, and earlier faults do not widen them.
+    On the first `min_history` dates nothing is expected and nothing is flagged.
     """
     metrics = observations.selectExpr(
         "session_date",
-        "weekday(session_date) >= 5 AS is_weekend",
         """stack(
             3,
             'row_count', row_count,
@@ -33,7 +31,7 @@ def quality_anomalies(
             column_name || '.distinct_count', distinct_count
         ) AS (metric, observed)""",
     ).distinct()
-    earlier = over_time("metric", "is_weekend").rowsBetween(-lookback, -1)
+    earlier = over_time("metric").rowsBetween(-lookback, -1)
     recent, expected, spread = F.col("recent"), F.col("expected"), F.col("spread")
     deviation = _NORMAL_SCALE * median_deviation(recent, expected)
     score = (F.col("observed") - expected) / spread

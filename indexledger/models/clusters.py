@@ -1,6 +1,9 @@
 """Clusters of indexes with a similar mix of sectors."""
 
-from pyspark.ml.clustering import KMeans
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +15,8 @@ from indexledger.session import materialize
 
 # Bounds the size of the cluster centres. Any further sectors share these dimensions by hash.
 MAX_DIMENSIONS = 1024
-_ATTEMPTS = 20
+_STARTS = 4
+_MAX_STARTS = 40
 
 
 def sector_mixes(history: DataFrame) -> DataFrame:
@@ -39,7 +43,8 @@ def _mix_vectors(mixes: DataFrame) -> DataFrame:
     sectors = mixes.select("sector").distinct().orderBy("sector").limit(MAX_DIMENSIONS)
     names = [row.sector for row in sectors.collect()]
     position = F.array_position(F.lit(names).cast("array<string>"), F.col("sector"))
-    dimension = F.when(position > 0, position - 1).otherwise(F.pmod(F.hash("sector"), MAX_DIMENSIONS))
+    shared = F.pmod(F.hash("sector"), MAX_DIMENSIONS)
+    dimension = F.when(position > 0, position - 1).otherwise(shared)
     dense = f"transform(sequence(0L, {len(names) - 1}), at -> coalesce(shares[at], 0)) AS mix"
     return (
         mixes.groupBy("index_code", dimension.alias("dimension"))
@@ -59,13 +64,24 @@ def _assign(vectors: DataFrame, clusters: int, seed: int) -> DataFrame:
         return vectors.select("index_code", (position - 1).cast("int").alias("cluster_id"))
 
     points = vectors.withColumn("features", array_to_vector(F.col("mix")))
-    means = KMeans(k=clusters, initSteps=4, maxIter=200, tol=1e-6, predictionCol="cluster_id")
-    # An unlucky start can leave a cluster empty.
-    for attempt in range(_ATTEMPTS):
-        model = means.setSeed(seed + attempt).fit(points)
-        if all(model.summary.clusterSizes):
-            return model.transform(points).select("index_code", "cluster_id")
-    raise RuntimeError(f"found no {clusters} non-empty clusters in {_ATTEMPTS} attempts")
+    return _best_fit(points, clusters, seed).transform(points).select("index_code", "cluster_id")
+
+
+def _best_fit(points: DataFrame, clusters: int, seed: int) -> KMeansModel:
+    """The tightest of several fits, run side by side, that leaves no cluster empty."""
+
+    @inheritable_thread_target(points.sparkSession)
+    def fit(start: int) -> KMeansModel:
+        means = KMeans(k=clusters, seed=start, maxIter=200, tol=1e-6, predictionCol="cluster_id")
+        return means.fit(points)
+
+    with ThreadPoolExecutor(_STARTS) as pool:
+        for first in range(seed, seed + _MAX_STARTS, _STARTS):
+            models = pool.map(fit, range(first, first + _STARTS))
+            for model in sorted(models, key=lambda model: model.summary.trainingCost):
+                if all(model.summary.clusterSizes):
+                    return model
+    raise RuntimeError(f"found no {clusters} non-empty clusters from {_MAX_STARTS} starts")
 
 
 def _distances_to_mean(assigned: DataFrame) -> DataFrame:

@@ -52,7 +52,7 @@ def _calibrate(past: DataFrame, coverage: float) -> tuple[int, float]:
         for length in _MEDIAN_LENGTHS
     }
     fits = [
-        F.struct(F.zeroifnull(F.sum(name)), F.percentile_approx(F.expr(f"{name} / unrest"), coverage))
+        F.expr(f"(coalesce(sum({name}), 0), percentile_approx({name} / unrest, {coverage}))")
         for name in errors
     ]
     measured = past.withColumns({**errors, "unrest": _unrest()}).agg(*fits).first()

@@ -12,7 +12,8 @@ from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from indexledger.functions.dates import date_as_text, parse_session_date
@@ -66,6 +67,12 @@ def session_calendar(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def known_calendar(spark: SparkSession, sessions: Sequence[date]) -> DataFrame:
+    """Each of the sorted `sessions` with its `previous_date`, without another scan."""
+    dates = pa.array([None, *sessions], pa.date32())
+    return spark.createDataFrame(pa.table({"session_date": dates[1:], "previous_date": dates[:-1]}))
+
+
 def list_sessions(rows: DataFrame) -> list[date]:
     """All sessions of the history, oldest first."""
     return sorted(row.session_date for row in session_dates(rows).collect())

@@ -53,25 +53,17 @@ def change_history(
     if date_column is not None:
         history = history.withColumn("session_date", F.col(date_column).cast("date"))
     sessions = calendar.session_calendar(history).select("session_date", "previous_date")
-    totals = session_totals(history, keys, measure).join(F.broadcast(sessions), "session_date")
-
-    # A key has one total per date, so the calendar bounds each window partition.
-    series = Window.partitionBy(*keys).orderBy("session_date")
-    total = F.col(f"total_{measure}")
-    unbroken = F.lag("session_date").over(series) == F.col("previous_date")
-    baseline = F.when(unbroken & _all_known(keys), F.lag(total).over(series))
-    previous = f"previous_{measure}"
-    return totals.select("session_date", *keys, total, baseline.alias(previous)).withColumn(
-        f"{measure}_change", change_or_zero(total, F.col(previous))
-    )
+    return _with_changes(session_totals(history, keys, measure), sessions, keys, measure)
 
 
 def change_on_dates(
     history: DataFrame, dates: Sequence[date], sessions: Sequence[date]
 ) -> DataFrame:
     """Refine some of the history's sorted `sessions`, reading only them and their baselines."""
-    needed = calendar.on_sessions(history, calendar.with_preceding(dates, sessions))
-    return calendar.on_sessions(change_history(needed), dates)
+    needed = calendar.with_preceding(dates, sessions)
+    totals = session_totals(calendar.on_sessions(history, needed))
+    steps = calendar.known_calendar(history.sparkSession, needed)
+    return calendar.on_sessions(_with_changes(totals, steps, REFINED_KEYS, "quantity"), dates)
 
 
 def change_between(history: DataFrame, dates: Sequence[date]) -> DataFrame:
@@ -126,6 +118,21 @@ def compare_with_baseline(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def _with_changes(
+    totals: DataFrame, sessions: DataFrame, keys: Sequence[str], measure: str
+) -> DataFrame:
+    totals = totals.join(F.broadcast(sessions), "session_date")
+    # A key has one total per date, so the calendar bounds each window partition.
+    series = Window.partitionBy(*keys).orderBy("session_date")
+    total = F.col(f"total_{measure}")
+    unbroken = F.lag("session_date").over(series) == F.col("previous_date")
+    baseline = F.when(unbroken & _all_known(keys), F.lag(total).over(series))
+    previous = f"previous_{measure}"
+    return totals.select("session_date", *keys, total, baseline.alias(previous)).withColumn(
+        f"{measure}_change", change_or_zero(total, F.col(previous))
+    )
+
+
 def _group_keys(keys: Sequence[str]) -> list[Column]:
     """A partition folder cannot tell an empty company from a null one, so they form one group."""
     return [F.expr("nullif(company, '') AS company") if k == "company" else F.col(k) for k in keys]

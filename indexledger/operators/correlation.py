@@ -17,6 +17,8 @@ def pairwise_correlations(rows: DataFrame, observation: Sequence[str]) -> DataFr
     Returns `a` < `b`, `observation_count` and `correlation`, which is null for a constant series.
     An observation travels as one vector, never as pairs: each task multiplies its vectors out
     into a single set of sums. Those are exact integers, so the partitioning has no effect.
+    A vector has one entry per series, so it stays far smaller than the result, which has their
+    square.
     """
     vectors = rows.groupBy(*observation).agg(
         F.expr("collect_list(struct(series, bigint(value) AS value)) AS entries")

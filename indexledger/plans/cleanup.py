@@ -59,12 +59,11 @@ def validate(uploads: DataFrame, accepted_root: str, quarantine_location: str) -
     """
     spark = uploads.sparkSession
     schemas.check_schema(uploads.schema, schemas.UPLOADED_ROWS, "snapshot rows")
-    judged = uploads.withColumn("session_date", parse_session_date(F.col("date_text"))).withColumn(
-        "reason", F.expr(_FIRST_FAULT)
-    )
+    typed = uploads.withColumn("session_date", parse_session_date(F.col("date_text")))
+    checked = typed.withColumn("reason", F.expr(_FIRST_FAULT))
     accepted = PartitionedDataset(spark, accepted_root, ACCEPTED_ROWS)
-    accepted.replace_all(judged.where("reason IS NULL"))
-    faulty = schemas.conform(judged.where("reason IS NOT NULL"), QUARANTINED_ROWS)
+    accepted.replace_all(checked.where("reason IS NULL"))
+    faulty = schemas.conform(checked.where("reason IS NOT NULL"), QUARANTINED_ROWS)
     faulty.write.parquet(quarantine_location, mode="overwrite")
     return spark.read.schema(QUARANTINED_ROWS).parquet(quarantine_location)
 

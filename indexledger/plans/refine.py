@@ -43,12 +43,13 @@ def refine_latest(
 def backfill(
     history: DataFrame, table: PublishedTable, check: QualityCheck = DEFAULT_CHECK
 ) -> list[date]:
-    """Rebuild the whole table in one job. The old rows stay readable until the new are complete."""
+    """Rebuild the whole table in one job, and return its dates.
+
+    The old rows stay readable until the new ones are computed. Dates that the history no longer
+    holds are withdrawn.
+    """
     sessions = calendar.list_sessions(history)
-    obsolete = set(table.dates()) - set(sessions)
-    publish(change.change_history(history), sessions, table, check)
-    table.drop_dates(obsolete)
-    return sessions
+    return refresh_dates(history, sessions, [*sessions, *table.dates()], table, check)
 
 
 def refresh_dates(

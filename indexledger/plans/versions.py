@@ -9,7 +9,6 @@ from indexledger import schemas
 from indexledger.operators.calendar import on_sessions
 from indexledger.operators.groups import join_groups
 from indexledger.operators.holdings import HOLDING, holdings, run_number, tracked_holdings
-from indexledger.session import materialize
 from indexledger.sources.partitioned import PartitionedDataset
 
 _STATE = ("company", "sector", "quantity")
@@ -70,11 +69,12 @@ class HoldingVersions:
         nothing. Corrections of the past need a `rebuild`.
         """
         snapshot = holdings(on_sessions(history, [day]), *_STATE)
-        merged = materialize(_advance(self._dataset.read([None]), snapshot), "versions")
-        # Closed versions go first. After a stop in between, the next attempt closes them again.
-        closed = merged.where("valid_to IS NOT NULL").unionByName(self._dataset.read([day]))
-        self._dataset.replace_partitions(closed.distinct())
-        self._dataset.replace_partitions(merged.where("valid_to IS NULL"))
+
+        def advance(stored: DataFrame) -> DataFrame:
+            advanced = _advance(stored.where("valid_to IS NULL"), snapshot)
+            return advanced.unionByName(stored.where("valid_to IS NOT NULL"))
+
+        self._dataset.merge_partitions([None, day], advance)
 
 
 def _advance(current: DataFrame, snapshot: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """A Parquet dataset whose partitions are read and replaced one by one."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from datetime import date
 
@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from indexledger.schemas import conform
 from indexledger.session import session_setting
-from indexledger.sources.paths import child_names
+from indexledger.sources.paths import child_names, flag_is_raised, set_flag
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -57,9 +57,7 @@ class PartitionedDataset:
         A dataset that was never written reads as empty.
         """
         stored = self._stored_values()
-        wanted = stored
-        if partitions is not None:
-            wanted = stored & {_NULL_PARTITION if v is None else str(v) for v in partitions}
+        wanted = stored if partitions is None else stored & set(map(_folder_value, partitions))
         reader = self.spark.read.schema(self.schema)
         if not wanted:
             return reader.parquet().limit(0)
@@ -80,13 +78,37 @@ class PartitionedDataset:
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in `rows` and keep all others.
 
-        The new files are staged and swapped in only after every task has succeeded. So `rows` may
-        be derived from this dataset, and a job that fails or loses executors leaves it as it was.
+        The new files are staged and swapped in only after every task has succeeded, so no
+        partition is ever half-written.
         """
         self._overwrite(rows, "dynamic")
 
+    def merge_partitions(
+        self, partitions: Sequence[object], merge: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Replace some partitions with what `merge` makes of their stored rows.
+
+        The stored rows exist nowhere else, and a stop in the middle of a swap would lose them.
+        So the merged rows are first written aside, and the next merge completes such a swap.
+        """
+        aside, pending = f"{self.root}/_merge/rows", f"{self.root}/_merge/pending"
+
+        def swap_in() -> None:
+            self.replace_partitions(self.spark.read.schema(self.schema).parquet(aside))
+            set_flag(self.spark, pending, False)
+
+        if flag_is_raised(self.spark, pending):
+            swap_in()
+        merged = merge(self.read(partitions))
+        if self._stored_values().isdisjoint(map(_folder_value, partitions)):
+            self.replace_partitions(merged)
+            return
+        conform(merged, self.schema).write.parquet(aside, mode="overwrite")
+        set_flag(self.spark, pending, True)
+        swap_in()
+
     def replace_all(self, rows: DataFrame) -> None:
-        """Make `rows` the dataset's whole content."""
+        """Make `rows` the dataset's whole content. It is empty until the write succeeds."""
         self._overwrite(rows, "static")
 
     def _overwrite(self, rows: DataFrame, mode: str) -> None:
@@ -99,3 +121,7 @@ class PartitionedDataset:
         prefix = f"{self.partition_by[0]}="
         names = child_names(self.spark, self.root)
         return {name.removeprefix(prefix) for name in names if name.startswith(prefix)}
+
+
+def _folder_value(partition: object) -> str:
+    return _NULL_PARTITION if partition is None else str(partition)

@@ -1,5 +1,7 @@
 """Locations on any file system that Spark can reach."""
 
+from contextlib import closing
+
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,19 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in file_system.listStatus(path)]
 
 
+def set_flag(spark: SparkSession, file: str, raised: bool) -> None:
+    """Record a yes or no that outlives the process, as a file of one byte or of none."""
+    file_system, path = _resolve(spark, file)
+    with closing(file_system.create(path, True)) as stream:
+        stream.write(b"1" if raised else b"")
+
+
+def flag_is_raised(spark: SparkSession, file: str) -> bool:
+    """What `set_flag` last recorded; no if it never has."""
+    file_system, path = _resolve(spark, file)
+    return file_system.exists(path) and file_system.getFileStatus(path).getLen() > 0
+
+
 def source_file() -> Column:
     """The qualified path of the file that a scanned row comes from, without URL escapes."""
     return F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))")

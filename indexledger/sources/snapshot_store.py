@@ -27,9 +27,12 @@ class SnapshotStore(PartitionedDataset):
 
     def replace_snapshots(self, snapshots: DataFrame) -> list[date]:
         """Replace the given indexes on the given dates, keep all else, and return those dates."""
+        replaced = snapshots.select(SNAPSHOT).distinct()
+
+        def merge(stored: DataFrame) -> DataFrame:
+            return join_groups(stored, replaced, SNAPSHOT, "left_anti").unionByName(snapshots)
+
         with persisted(snapshots):
             dates = sorted(self.partitions_of(snapshots))
-            replaced = snapshots.select(SNAPSHOT).distinct()
-            kept = join_groups(self.read(dates), replaced, SNAPSHOT, "left_anti")
-            self.replace_partitions(kept.unionByName(snapshots))
+            self.merge_partitions(dates, merge)
         return dates

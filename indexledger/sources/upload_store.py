@@ -1,5 +1,7 @@
 """The raw store of uploaded snapshot files, in which a file replaces the one of its name."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ class UploadStore:
 
     Rows are partitioned by the date in the file's name rather than the date they state. All
     uploads of a name thus meet in one partition, and a merge rewrites only the days it names.
-    Each partition merges on its own, so a merge that stopped halfway can simply be run again.
+    Applying the same reruns again, also after a stop, gives the same rows.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -42,7 +44,7 @@ class UploadStore:
     def apply_reruns(self, reruns: DataFrame) -> None:
         """Upsert whole uploads: the later `landed_at` wins, and the rerun on a tie."""
         arrived = _stored_form(reruns, from_rerun=True)
-        self._keep_newest(with_arrivals(self._stored_beside(arrived), arrived))
+        self._upsert(arrived, lambda stored: with_arrivals(stored, arrived))
 
     def apply_rerun_batch(self, reruns: DataFrame, stream_id: str, batch_id: int) -> None:
         """Upsert one batch of a stream, in which an upload may be spread over several batches.
@@ -51,15 +53,19 @@ class UploadStore:
         """
         arrived = _stored_form(reruns, from_rerun=True, stream_id=stream_id, batch_id=batch_id)
         this_stream = F.col("stream_id").eqNullSafe(stream_id)
-        kept = self._stored_beside(arrived).where(~this_stream | (F.col("batch_id") != batch_id))
-        self._keep_newest(kept.unionByName(arrived).withColumn("arrived", this_stream))
 
-    def _keep_newest(self, rows: DataFrame) -> None:
-        with measured(superseded_uploads(rows)) as superseded:
-            self._dataset.replace_partitions(without_uploads(rows, superseded))
+        def candidates(stored: DataFrame) -> DataFrame:
+            kept = stored.where(~this_stream | (F.col("batch_id") != batch_id))
+            return kept.unionByName(arrived).withColumn("arrived", this_stream)
+
+        self._upsert(arrived, candidates)
+
+    def _upsert(self, arrived: DataFrame, candidates: Callable[[DataFrame], DataFrame]) -> None:
+        def keep_newest(stored: DataFrame) -> DataFrame:
+            rows = candidates(stored)
+            return without_uploads(rows, superseded_uploads(rows))
 
-    def _stored_beside(self, arrived: DataFrame) -> DataFrame:
-        return self._dataset.read(self._dataset.partitions_of(arrived))
+        self._dataset.merge_partitions(self._dataset.partitions_of(arrived), keep_newest)
 
 
 def _stored_form(uploads: DataFrame, **origin: object) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from indexledger import schemas
 from indexledger.operators.calendar import dated
-from indexledger.operators.groups import with_group_aggregates
+from indexledger.operators.groups import join_groups
 from indexledger.operators.holdings import HAS_TICKER, HOLDING
 from indexledger.session import persisted
 from indexledger.sources.partitioned import PartitionedDataset
@@ -42,34 +42,31 @@ class LastKnownHoldings:
 
     def absorb(self, history: DataFrame) -> None:
         """Fold snapshot rows in, rewriting only the buckets of their indexes."""
-        rows = history.where(HAS_TICKER).withColumn(
-            "bucket", F.expr(f"pmod(hash(index_code), {_BUCKETS})")
-        )
-        stored = self._dataset.read(self._dataset.partitions_of(rows)).drop("is_member")
-        sightings = dated(rows).selectExpr(
-            *HOLDING,
+        sightings = dated(history.where(HAS_TICKER)).selectExpr(
+            "*",
             "session_date AS first_date",
             "session_date AS last_date",
-            "company",
-            "quantity",
-            "bucket",
-        )
-        merged = (
-            sightings.unionByName(stored)
-            .groupBy(*HOLDING, "bucket")
-            .agg(
-                F.expr("min(first_date) AS first_date"),
-                F.expr("max(last_date) AS last_date"),
-                F.expr("max(struct(last_date, company)).company AS company"),
-                F.expr("max(struct(last_date, quantity)).quantity AS quantity"),
-            )
+            f"pmod(hash(index_code), {_BUCKETS}) AS bucket",
         )
-        with persisted(merged):
-            newest = F.expr("max(last_date) AS newest_date")
-            flagged = with_group_aggregates(merged, ["index_code"], newest)
-            self._dataset.replace_partitions(
-                flagged.selectExpr("*", "last_date = newest_date AS is_member")
-            )
+        with persisted(_last_known(sightings)) as seen:
+
+            def merge(stored: DataFrame) -> DataFrame:
+                known = stored.drop("is_member").unionByName(seen)
+                newest = known.groupBy("index_code").agg(F.expr("max(last_date) AS newest_date"))
+                return join_groups(_last_known(known), newest, ["index_code"]).withColumn(
+                    "is_member", F.expr("last_date = newest_date")
+                )
+
+            self._dataset.merge_partitions(self._dataset.partitions_of(seen), merge)
+
+
+def _last_known(sightings: DataFrame) -> DataFrame:
+    return sightings.groupBy(*HOLDING, "bucket").agg(
+        F.expr("min(first_date) AS first_date"),
+        F.expr("max(last_date) AS last_date"),
+        F.expr("max(struct(last_date, company)).company AS company"),
+        F.expr("max(struct(last_date, quantity)).quantity AS quantity"),
+    )
 
 
 def start_last_known(

@@ -121,8 +121,9 @@ def _start_upserts(
 
     def upsert(batch: Batch) -> None:
         with persisted(batch.rows.select(dataset.schema.names)) as changed:
-            stored = dataset.read(dataset.partitions_of(changed))
-            kept = stored.join(changed, list(key), "left_anti")
-            dataset.replace_partitions(kept.unionByName(changed))
+            dataset.merge_partitions(
+                dataset.partitions_of(changed),
+                lambda stored: stored.join(changed, list(key), "left_anti").unionByName(changed),
+            )
 
     return settings.start(groups, upsert, output_mode="update")

@@ -37,7 +37,8 @@ def test_grouped_integers(spark, any_ansi_mode):
         "-007": -7,
         "9.223.372.036.854.775.807": 2**63 - 1,
         "-9223372036854775808": -(2**63),
-        **dict.fromkeys(["9223372036854775808", "-", "2,541", "+5", " 5", "5\n", "٣", "", ".", None]),
+        "9223372036854775808": None,
+        **dict.fromkeys(["-", "2,541", "+5", " 5", "5\n", "٣", "", ".", None]),
     }
     assert evaluate(spark, parse_grouped_integer, cases) == list(cases.values())
 

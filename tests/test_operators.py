@@ -56,9 +56,8 @@ def test_exact_median(spark, max_group_rows):
 
 
 def test_aggregates_are_chosen_by_name(spark):
-    rows = frame(
-        spark, [("a", 1), ("a", 1), ("a", 4), (None, 2**63 - 1), (None, 2**63 - 2)], "k string, q long"
-    ).toDF("Setor - Part. (%)", "Qtde. Teórica")
+    values = [("a", 1), ("a", 1), ("a", 4), (None, 2**63 - 1), (None, 2**63 - 2)]
+    rows = frame(spark, values, "k string, q long").toDF("Setor - Part. (%)", "Qtde. Teórica")
     wanted = [("Qtde. Teórica", name) for name in ("median", "exact_sum", "mode", "countDistinct")]
     grouped = aggregate(rows, ["Setor - Part. (%)"], [*wanted, ("*", "count", "rows")])
     assert grouped.columns[:2] == ["Setor - Part. (%)", "median_Qtde. Teórica"]
@@ -106,10 +105,11 @@ def test_no_similar_pair_is_missed(spark, monkeypatch, threshold):
     monkeypatch.setattr(similarity, "_BLOCK_SETS", 7)
     dice = random.Random(0)
     sets = [{0, *dice.sample(range(14), dice.randint(0, 11))} for _ in range(150)]
-    members = frame(spark, [(n, m) for n, s in enumerate(sets) for m in s], "set_id int, member int")
+    by_size = sorted(enumerate(sets), key=lambda entry: len(entry[1]))
+    members = frame(spark, [(n, m) for n, held in by_size for m in held], "set_id int, member int")
     expected = [
         (a, b, len(one), len(other), len(one & other))
-        for (a, one), (b, other) in combinations(sorted(enumerate(sets), key=lambda s: len(s[1])), 2)
+        for (a, one), (b, other) in combinations(by_size, 2)
         if len(one & other) >= threshold * len(one | other)
     ]
     assert_rows(similarity.similar_sets(members, threshold), expected)
@@ -117,9 +117,8 @@ def test_no_similar_pair_is_missed(spark, monkeypatch, threshold):
 
 def test_identical_indexes_are_linked_with_each_other_and_their_neighbours(spark):
     members = {"A": "xy", "C": "xy", "D": "xy", "B": "xyz", "E": "yzw", "F": "v"}
-    history = history_of(
-        spark, [uploaded("03-02-2025", t, index_code=i) for i, held in members.items() for t in held]
-    )
+    rows = [uploaded("03-02-2025", t, index_code=i) for i, held in members.items() for t in held]
+    history = history_of(spark, rows)
     pairs = {row.index_a + row.index_b for row in index_overlap(history).collect()}
     assert pairs == {"AB", "AC", "AD", "BC", "BD", "BE", "CD"}
     assert_rows(

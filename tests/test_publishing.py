@@ -191,7 +191,7 @@ def test_observations_of_other_contexts_and_dates_are_kept(spark, history, table
     )
 
 
-def test_a_daily_run_stopped_before_publishing_resumes(spark, history, table, tmp_path, monkeypatch):
+def test_a_daily_run_stopped_after_ingest_resumes(spark, history, table, tmp_path, monkeypatch):
     store = SnapshotStore(spark, str(tmp_path / "raw"))
     store.replace_all(calendar.dated(history))
     tuesday = date(2025, 2, 4)
@@ -204,9 +204,10 @@ def test_a_daily_run_stopped_before_publishing_resumes(spark, history, table, tm
         patch.setattr(table, "replace_dates", stop)
         daily_run(pages, store, table)
     assert store.dates()[-1] == tuesday
+    expected = [(tuesday, "ALFA S/A", "Energia", 4395245879, 180, 4395245699)]
     for _ in range(2):
         daily_run(pages, store, table)
-        assert_rows(published(table), [(tuesday, "ALFA S/A", "Energia", 4395245879, 180, 4395245699)])
+        assert_rows(published(table), expected)
 
 
 def test_daily_run_matches_brute_force(spark, data_dir):

@@ -30,7 +30,8 @@ def final_plan(capsys):
 
 
 def test_refining_reads_four_columns_of_two_dates_and_shuffles_once(spark, sample_dir, final_plan):
-    plan = final_plan(change.latest_change(read_history(spark, sample_dir))).split("Initial Plan")[0]
+    refined = change.latest_change(read_history(spark, sample_dir))
+    plan = final_plan(refined).split("Initial Plan")[0]
     assert re.search(r"PushedFilters: \[In\(date_text, \[01-04-2024,[-\d]{10}\]\)\]", plan)
     assert "struct<company:string,quantity:bigint,date_text:string,sector:string>" in plan
     assert plan.count("Exchange") == 1

@@ -51,7 +51,8 @@ def test_quantiles(history):
     for day, count, least, greatest, *estimates in rows:
         assert (count, least, greatest) == (len(ordered[day]), ordered[day][0], ordered[day][-1])
         for share, estimate in zip((0.25, 0.5, 0.75, 0.99), estimates, strict=True):
-            first, last = bisect_left(ordered[day], estimate) + 1, bisect_right(ordered[day], estimate)
+            first = bisect_left(ordered[day], estimate) + 1
+            last = bisect_right(ordered[day], estimate)
             slack = 0.002 * count + 1
             assert first <= last and first - slack <= share * count <= last + slack
 

@@ -1,4 +1,7 @@
+import shutil
+from contextlib import contextmanager
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
@@ -29,6 +32,22 @@ def write_loose_file(path, rows, without=None):
     write_parquet(path, labelled, StructType(fields))
 
 
+@contextmanager
+def stopped_in_the_swap():
+    """Stop a write at its worst moment: an old partition is gone and the new one not yet there."""
+
+    def lose_a_partition(dataset, rows):
+        value = min(dataset.partitions_of(rows), key=str)
+        folder = Path(dataset.root) / f"{dataset.partition_by[0]}={value}"
+        lost = folder if folder.exists() else next(Path(dataset.root).glob("*=__*"))
+        shutil.rmtree(lost)
+        raise InterruptedError
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(PartitionedDataset, "replace_partitions", lose_a_partition)
+        yield
+
+
 def test_a_failed_replacement_leaves_the_dataset_as_it_was(spark, tmp_path):
     store = SnapshotStore(spark, str(tmp_path))
     store.replace_all(calendar.dated(history_of(spark, golden.HISTORY)))
@@ -43,7 +62,8 @@ def test_reading_some_dates_lists_no_others(spark, tmp_path):
     store = SnapshotStore(spark, str(tmp_path))
     store.replace_all(calendar.dated(history_of(spark, golden.HISTORY)))
     assert calendar.list_sessions(store.read_newest(2)) == [FRIDAY, MONDAY]
-    assert [f"={THURSDAY}/" in file for file in store.read_newest(2, THURSDAY).inputFiles()] == [True]
+    (listed,) = store.read_newest(2, as_of=THURSDAY).inputFiles()
+    assert f"/session_date={THURSDAY}/" in listed
 
 
 def test_the_newest_upload_of_a_name_wins_whole(spark, tmp_path):
@@ -60,6 +80,8 @@ def test_the_newest_upload_of_a_name_wins_whole(spark, tmp_path):
     ]
     kept = [("OLD1", False), ("OLD2", False)] * 2
     added = [(ticker, True) for ticker in ("TIED", "NEWEST", "NEWEST", "UNDATED")]
+    with stopped_in_the_swap():
+        store.apply_reruns(history_of(spark, reruns))
     for _ in range(2):
         store.apply_reruns(history_of(spark, reruns))
         assert_rows(store.read().select("ticker", "from_rerun"), kept + added)
@@ -138,18 +160,11 @@ def test_merging_day_by_day_equals_a_rebuild(spark, odd_dir, tmp_path, rebuilt_v
     assert_rows(versions.read(), rebuilt_versions)
 
 
-def test_a_merge_stopped_halfway_resumes(spark, odd_dir, tmp_path, rebuilt_versions, monkeypatch):
+def test_a_merge_stopped_halfway_resumes(spark, odd_dir, tmp_path, rebuilt_versions):
     history, versions = read_history(spark, odd_dir), HoldingVersions(spark, str(tmp_path / "v"))
     newest = calendar.list_sessions(history)[-1]
     versions.rebuild(calendar.before_session(history, newest))
-    write = PartitionedDataset.replace_partitions
-
-    def write_then_stop(dataset, rows):
-        write(dataset, rows)
-        raise InterruptedError
-
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(PartitionedDataset, "replace_partitions", write_then_stop)
+    with stopped_in_the_swap():
         versions.merge(history, newest)
     versions.merge(history, newest)
     assert_rows(versions.read(), rebuilt_versions)
