@@ -4,6 +4,7 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
+from itertools import permutations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -20,6 +21,7 @@ from indexledger.session import build_session
 from indexledger.sources.landing import land_snapshots
 from indexledger.sources.loose_files import read_loose_files
 from indexledger.sources.pages import read_html_files, read_pages
+from indexledger.sources.paths import qualified
 from indexledger.sources.published_table import BY_DATE, BY_DATE_AND_COMPANY, PublishedTable
 from indexledger.sources.snapshot_store import SnapshotStore
 from indexledger.sources.tables import read_uploads
@@ -34,21 +36,24 @@ from indexledger.streaming.upload_trigger import start_upload_trigger
 
 Command = Callable[[SparkSession, Namespace], StreamingQuery | None]
 
+_LOCATIONS = {
+    "pages": "stored pages",
+    "ticker_cells": "cell texts of the ticker view",
+    "sector_cells": "cell texts of the sector view",
+    "history": "root of the snapshot history; see --layout",
+    "uploads": "uploaded snapshot rows",
+    "reruns": "re-collected snapshot rows",
+    "events": "storage notifications",
+    "loose_root": "root of loose files with the source's column labels",
+    "store": "root of the typed snapshot store",
+    "upload_store": "root of the store of uploaded files",
+    "output": "root to write to",
+    "quarantine": "where rejected rows are written",
+    "state": "folder on shared storage where this stream keeps its progress",
+}
 _ARGUMENTS = {
-    "pages": {"help": "stored pages"},
-    "ticker_cells": {"help": "cell texts of the ticker view"},
-    "sector_cells": {"help": "cell texts of the sector view"},
-    "history": {"help": "root of the snapshot history; see --layout"},
-    "uploads": {"help": "uploaded snapshot rows"},
-    "reruns": {"help": "re-collected snapshot rows"},
-    "events": {"help": "storage notifications"},
-    "loose_root": {"help": "root of loose files with the source's column labels"},
-    "store": {"help": "root of the typed snapshot store"},
-    "upload_store": {"help": "root of the store of uploaded files"},
-    "output": {"help": "root to write to"},
-    "quarantine": {"help": "where rejected rows are written"},
+    **{name: {"help": meaning} for name, meaning in _LOCATIONS.items()},
     "table": {"help": "catalog name of the refined table"},
-    "state": {"help": "folder on shared storage where this stream keeps its progress"},
     "query": {"help": "one of: %(choices)s", "choices": list(named_queries()), "metavar": "query"},
     "data_dir": {"help": "folder that holds the input tables"},
     "--layout": {
@@ -93,11 +98,21 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = _parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("indexledger").setLevel(logging.INFO)
-    stream = args.run(spark or build_session(), args)
+    spark = spark or build_session()
+    _require_separate_locations(spark, args)
+    stream = args.run(spark, args)
     if stream is not None:
         stream.awaitTermination()
 
 
+def _require_separate_locations(spark: SparkSession, args: Namespace) -> None:
+    """Jobs overwrite their outputs, which must therefore not hold any of their other data."""
+    given = {name: qualified(spark, getattr(args, name)) for name in _LOCATIONS if name in args}
+    for inner, outer in permutations(given, 2):
+        if f"{given[inner]}/".startswith(f"{given[outer].rstrip('/')}/"):
+            _parser.error(f"{inner} must not lie at or below {outer}")
+
+
 def _command(name: str, arguments: str, **defaults: str) -> Callable[[Command], Command]:
     """Make a function a subcommand that takes the named `_ARGUMENTS`."""
 

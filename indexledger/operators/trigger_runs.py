@@ -14,7 +14,7 @@ def standing_runs(events: DataFrame, uploads: DataFrame) -> DataFrame:
     """The last run of each date: its `refined_date`, `run_at` and `baseline_date`.
 
     Apart from the two inputs, everything here has at most a few rows per calendar day, which
-    bounds the window and the broadcasts.
+    bounds the broadcasts and the one unpartitioned window that Spark will warn about.
     """
     landings = dated(uploads.groupBy("date_text").agg(F.expr("min(landed_at) AS first_landed")))
     later = Window.orderBy(F.desc("session_date")).rowsBetween(Window.unboundedPreceding, -1)

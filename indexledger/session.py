@@ -77,8 +77,12 @@ def persisted(rows: DataFrame) -> Iterator[DataFrame]:
     if rows.is_cached:
         yield rows
         return
+    # Otherwise the last stage before the cache could neither merge small tasks nor split hot ones.
+    adaptive = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+    with session_setting(rows.sparkSession, adaptive, "true"):
+        rows.persist()
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()
 

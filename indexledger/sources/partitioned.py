@@ -58,13 +58,12 @@ class PartitionedDataset:
         """
         stored = self._stored_values()
         wanted = stored if partitions is None else stored & set(map(_folder_value, partitions))
-        reader = self.spark.read.schema(self.schema)
         if not wanted:
-            return reader.parquet().limit(0)
+            return conform(self.spark.range(0), self.schema).limit(0)
         folders = [f"{self.root}/{self.partition_by[0]}={value}" for value in sorted(wanted)]
         with batched_listing(self.spark):
             paths = [self.root] if wanted == stored else folders
-            rows = reader.option("basePath", self.root).parquet(*paths)
+            rows = self.spark.read.schema(self.schema).option("basePath", self.root).parquet(*paths)
         return rows.selectExpr(*self.schema.names)
 
     def dates(self) -> list[date]:

@@ -12,7 +12,7 @@ from indexledger.operators.calendar import list_sessions, on_sessions
 from indexledger.schemas import SchemaError, conform, quoted
 from indexledger.session import persisted, session_setting
 from indexledger.sources.partitioned import PartitionedDataset, batched_listing, clustered_for_write
-from indexledger.sources.paths import child_names, qualified
+from indexledger.sources.paths import child_names, make_folder, qualified
 
 BY_DATE = ("session_date",)
 BY_DATE_AND_COMPANY = ("session_date", "company")
@@ -40,8 +40,9 @@ class PublishedTable:
     ) -> None:
         if spark.catalog.tableExists(name):
             partition_by = _existing_partitioning(spark, name, location)
-        else:
-            partition_by = _stored_partitioning(spark, location) or partition_by
+        elif stored := _first_filled_date(spark, location):
+            finer = {child.split("=")[0] for child in child_names(spark, stored) if "=" in child}
+            partition_by = (*BY_DATE, *finer)
         if tuple(partition_by[:1]) != BY_DATE or len(partition_by) > 2:
             raise SchemaError(f"{name}: partition by session_date and at most one more column")
         self.spark = spark
@@ -143,13 +144,17 @@ class PublishedTable:
 
     def _register(self, types: dict[str, T.DataType]) -> None:
         """Create the catalog entry, taking over any partitions that the location holds."""
+        stored = _first_filled_date(self.spark, self.location)
+        if stored and (foreign := set(self.spark.read.parquet(stored).columns) - set(types)):
+            raise SchemaError(f"{self.location} holds other data, with columns {sorted(foreign)}")
+        make_folder(self.spark, self.location)
         self._sql(
             f"CREATE TABLE IDENTIFIER(:table) ({_column_list(types)}) USING parquet "
             "OPTIONS (compression 'snappy') "
             f"PARTITIONED BY ({', '.join(map(quoted, self.partition_by))}) LOCATION :location",
             location=self.location,
         )
-        if _stored_partitioning(self.spark, self.location):
+        if stored:
             self.spark.catalog.recoverPartitions(self.name)
 
     def _sql(self, statement: str, **values: str) -> DataFrame:
@@ -167,13 +172,12 @@ def _existing_partitioning(spark: SparkSession, name: str, location: str) -> lis
     return [column.name for column in spark.catalog.listColumns(name) if column.isPartition]
 
 
-def _stored_partitioning(spark: SparkSession, location: str) -> list[str] | None:
-    """The partition columns of data that an earlier catalog left at `location`, if any."""
+def _first_filled_date(spark: SparkSession, location: str) -> str | None:
+    """The folder of the oldest date with data, such as an earlier catalog may have left."""
     for day in PartitionedDataset(spark, location, T.StructType()).dates():
-        for name in child_names(spark, f"{location}/session_date={day}"):
-            column, is_partition, _ = name.partition("=")
-            if is_partition or name.endswith(".parquet"):
-                return [*BY_DATE, column] if is_partition else list(BY_DATE)
+        folder = f"{location}/session_date={day}"
+        if child_names(spark, folder):
+            return folder
     return None
 
 

@@ -1,5 +1,6 @@
 """What all streams share: a file source, a trigger, a checkpoint and a batch handler."""
 
+import logging
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -8,6 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from indexledger.sources.paths import exists
+
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -32,6 +37,8 @@ class StreamSettings:
 
     def read(self, spark: SparkSession, location: str, schema: StructType) -> DataFrame:
         """Stream the Parquet files at a location: a single file, or a folder of any depth."""
+        if not exists(spark, location):
+            log.warning("nothing exists at %s yet", location)
         reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
         # By default a file is skipped if it arrives with a modification time over a week old.
         reader = reader.option("maxFileAge", "36500d")

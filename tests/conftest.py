@@ -18,6 +18,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
+            # The tests run hundreds of plans, again and again, on very few rows.
+            "spark.sql.codegen.cache.maxEntries": "5000",
+            "spark.buffer.pageSize": "1m",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         }
     )

@@ -49,6 +49,13 @@ def test_a_missing_history_is_an_error(run):
         run("backfill ~mistyped ~refined TABLE")
 
 
+@pytest.mark.parametrize("line", ["backfill ~raw ~raw TABLE", "migrate ~all/loose ~all ~bad"])
+def test_an_output_may_not_hold_an_input(run, capsys, line):
+    with pytest.raises(SystemExit):
+        run(line)
+    assert "must not lie at or below" in capsys.readouterr().err
+
+
 @pytest.mark.parametrize(
     "line",
     [

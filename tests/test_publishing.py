@@ -125,6 +125,15 @@ def test_incompatible_tables_are_refused(spark, history, table, tmp_path):
         PublishedTable(spark, f"{table.name}_managed", str(tmp_path))
 
 
+def test_a_location_with_other_data_is_not_overwritten(spark, history, table):
+    store = SnapshotStore(spark, table.location)
+    store.replace_all(calendar.dated(history))
+    before = data_files(table.location)
+    with pytest.raises(schemas.SchemaError, match="holds other data"):
+        refine.backfill(store.read(), table)
+    assert data_files(table.location) == before
+
+
 def test_an_existing_table_keeps_its_partitioning(spark, history, any_table):
     refine.refine_latest(history, any_table, as_of=FRIDAY)
     reopened = PublishedTable(spark, any_table.name, any_table.location)
