@@ -9,8 +9,8 @@ from indexledger.operators.calendar import dated
 
 # A sketch keeps the 2**14 least hashes: exact up to that count, and within about 0.8% beyond.
 _DISTINCT_SKETCH_BITS = 14
-# A KLL sketch of this size puts a quantile within about 0.1% of its rank.
-_QUANTILE_SKETCH_SIZE = 4000
+# A KLL sketch of this size puts a quantile within about 0.05% of its rank.
+_QUANTILE_SKETCH_SIZE = 10_000
 _QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from indexledger.operators.calendar import newest_snapshots
-from indexledger.operators.groups import running_sums, top_rows, with_group_aggregates
+from indexledger.operators.groups import join_groups, running_sums, top_rows
 from indexledger.operators.holdings import (
     HAS_POSITIVE_WEIGHT,
     HAS_TICKER,
@@ -87,13 +87,12 @@ def capped_weights(history: DataFrame, cap_pct: float = 20) -> DataFrame:
     capped_weight = F.when(F.col("size") * cap_pct <= 100, 100 / F.col("size")).otherwise(
         F.least(F.lit(float(cap_pct)), F.col("weight") * F.col("factor"))
     )
-    return with_group_aggregates(
-        ranked,
-        ["index_code"],
+    indexes = ranked.groupBy("index_code").agg(
         F.expr("count(*) AS size"),
         F.expr("sum(weight) AS total"),
         F.array_max(F.array(*factors)).alias("factor"),
-    ).select(
+    )
+    return join_groups(companies, indexes, ["index_code"]).select(
         "index_code",
         "company",
         "session_date",
@@ -120,7 +119,8 @@ def rolling_weight_stats(history: DataFrame, sessions: int = 20) -> DataFrame:
 def price_levels(history: DataFrame) -> DataFrame:
     """Each holding's weight per share, as `level`: its price relative to the whole index."""
     priced = history.where(f"{HAS_POSITIVE_WEIGHT} AND quantity > 0")
-    return holdings(priced, "weight_pct", "quantity").selectExpr("*", "weight_pct / quantity level")
+    level = F.expr("weight_pct / quantity")
+    return holdings(priced, "weight_pct", "quantity").withColumn("level", level)
 
 
 def implied_returns(history: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from indexledger.operators.calendar import dated, session_calendar
 from indexledger.operators.groups import join_groups
 from indexledger.operators.holdings import HAS_TICKER, SNAPSHOT
 from indexledger.operators.trigger_runs import standing_runs
-from indexledger.operators.uploads import superseded_uploads, with_arrivals, without_uploads
+from indexledger.operators.uploads import flagged, newest_uploads, with_arrivals
 
 _UPLOAD_STATUS = """
     CASE
@@ -116,7 +116,7 @@ def rerun_differences(uploads: DataFrame, reruns: DataFrame) -> DataFrame:
     """Ticker by ticker, how the newest rerun of each file differs from the stored rows."""
     stored = join_groups(uploads, reruns.select("object_key").distinct(), ["object_key"])
     return (
-        with_arrivals(stored, without_uploads(reruns, superseded_uploads(reruns)))
+        with_arrivals(stored, newest_uploads(flagged(reruns, arrived=True)))
         .where(HAS_TICKER)
         .groupBy("object_key", "ticker")
         .agg(

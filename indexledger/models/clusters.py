@@ -27,7 +27,7 @@ def sector_mixes(history: DataFrame) -> DataFrame:
     newest = newest_snapshots(history.where(f"{HAS_POSITIVE_WEIGHT} AND sector IS NOT NULL"))
     total = F.expr("sum(weight) AS total")
     return with_group_aggregates(grouped_weights(newest, "sector"), SNAPSHOT, total).selectExpr(
-        *SNAPSHOT, "sector", "round(weight / total, 14) AS share"
+        *SNAPSHOT, "sector", "round(weight / total, 11) AS share"
     )
 
 

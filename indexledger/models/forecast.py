@@ -51,8 +51,12 @@ def _calibrate(past: DataFrame, coverage: float) -> tuple[int, float]:
         f"error_{length}": F.abs(F.col("total_quantity") - _median_of_last(length))
         for length in _MEDIAN_LENGTHS
     }
+    # On a bounded grid the quantile is exact and repeatable, yet needs little memory.
     fits = [
-        F.expr(f"(coalesce(sum({name}), 0), percentile_approx({name} / unrest, {coverage}))")
+        F.struct(
+            F.zeroifnull(F.sum(name)),
+            F.percentile(F.expr(f"rint(least({name} / unrest, 100) * 100) / 100"), coverage),
+        )
         for name in errors
     ]
     measured = past.withColumns({**errors, "unrest": _unrest()}).agg(*fits).first()

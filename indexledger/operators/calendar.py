@@ -11,14 +11,15 @@ calendar to be gathered in one row, broadcast, or listed in Python.
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Sequence
 from datetime import date
+from itertools import pairwise
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from indexledger.functions.dates import date_as_text, parse_session_date
 from indexledger.operators.groups import join_groups
-from indexledger.session import materialize
+from indexledger.schemas import DATE, schema_of
+from indexledger.session import materialize, small_frame
 
 
 def date_column(rows: DataFrame) -> str:
@@ -69,8 +70,8 @@ def session_calendar(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def known_calendar(spark: SparkSession, sessions: Sequence[date]) -> DataFrame:
     """Each of the sorted `sessions` with its `previous_date`, without another scan."""
-    dates = pa.array([None, *sessions], pa.date32())
-    return spark.createDataFrame(pa.table({"session_date": dates[1:], "previous_date": dates[:-1]}))
+    steps = pairwise([None, *sessions])
+    return small_frame(spark, steps, schema_of(previous_date=DATE, session_date=DATE))
 
 
 def list_sessions(rows: DataFrame) -> list[date]:

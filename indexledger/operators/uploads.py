@@ -5,32 +5,47 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from indexledger.operators.groups import with_group_aggregates
+from indexledger.operators.groups import join_groups
+
+
+def flagged(rows: DataFrame, arrived: bool) -> DataFrame:
+    """Say in the flag `arrived` whether rows are new or were stored before."""
+    return rows.withColumn("arrived", F.lit(arrived))
 
 
 def with_arrivals(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Both sets of rows together, told apart by the flag `arrived`."""
-    return stored.withColumn("arrived", F.lit(False)).unionByName(
-        arrived.withColumn("arrived", F.lit(True)), allowMissingColumns=True
-    )
+    """Both sets of rows together, `flagged`."""
+    return flagged(stored, False).unionByName(flagged(arrived, True), allowMissingColumns=True)
 
 
-def superseded_uploads(rows: DataFrame) -> DataFrame:
-    """The uploads that are not the newest of their `object_key`; usually they are few.
+def contested_keys(rows: DataFrame) -> DataFrame:
+    """The usually few `object_key` values that have several uploads, and which of them wins.
 
-    Rows from `with_arrivals` form separate uploads, and of two with the same `landed_at` the one
-    that has `arrived` wins.
+    The later `landed_at` wins. Rows that have `arrived` are an upload of their own, and win a tie.
     """
-    version = ["landed_at", "arrived"] if "arrived" in rows.columns else ["landed_at"]
-    uploads = rows.select("object_key", *version).distinct()
-    newest = F.max(F.struct(*version)).alias("newest")
-    compared = with_group_aggregates(uploads, ["object_key"], newest)
-    return compared.where(F.struct(*version) < F.col("newest")).drop("newest")
+    return (
+        rows.groupBy("object_key")
+        .agg(
+            F.expr("max(landed_at) AS winner_at"),
+            F.expr("max(landed_at) FILTER (WHERE arrived) <=> max(landed_at) AS winner_arrived"),
+            F.expr("min(landed_at) < max(landed_at) OR min(arrived) < max(arrived) AS contested"),
+        )
+        .where("contested")
+        .drop("contested")
+    )
+
+
+def mark_superseded(rows: DataFrame, contested: DataFrame) -> DataFrame:
+    """Add the flag `superseded` for the rows of every upload that has lost its key."""
+    lost = "winner_at IS NOT NULL AND (landed_at <> winner_at OR arrived <> winner_arrived)"
+    marked = join_groups(rows, contested, ["object_key"], "left")
+    return marked.withColumn("superseded", F.expr(lost)).drop("winner_at", "winner_arrived")
 
 
-def without_uploads(rows: DataFrame, uploads: DataFrame) -> DataFrame:
-    """Remove the given uploads, whole."""
-    return rows.join(uploads, uploads.columns, "left_anti")
+def newest_uploads(rows: DataFrame, contested: DataFrame | None = None) -> DataFrame:
+    """Keep the winning upload of each key, whole. Pass their `contested_keys` if they are known."""
+    marked = mark_superseded(rows, contested_keys(rows) if contested is None else contested)
+    return marked.where("NOT superseded").drop("superseded")
 
 
 def upload_summaries(rows: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:

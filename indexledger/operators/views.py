@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from indexledger import schemas
 from indexledger.functions.numbers import parse_decimal_comma, parse_grouped_integer
 from indexledger.operators.groups import top_rows
-from indexledger.sources.pages import FOOTER_ROWS
 
+# Every page ends with the totals of the whole index and with its divisor.
+FOOTER_ROWS = 2
 VIEW_JOIN_KEY = ["index_code", "session_date", "ticker"]
 
 _ROW_KEY = ["page_id", "row_no"]

@@ -64,9 +64,11 @@ class QualityCheck:
         """Replace this context's observations of the rows' dates, and keep all others."""
         table = observations_table(rows.sparkSession, self.observations_location)
         observed = self._in_context(observe_columns(rows, ["session_date"]))
-        stored = table.read().where(F.col("context_name") == self.context_name)
-        kept = stored.join(rows.select("session_date").distinct(), "session_date", "left_anti")
-        table.replace_partitions(observed.unionByName(kept))
+        dates = rows.select("session_date").distinct()
+        table.merge_partitions(
+            [self.context_name],
+            lambda stored: stored.join(dates, "session_date", "left_anti").unionByName(observed),
+        )
 
     def _in_context(self, rows: DataFrame) -> DataFrame:
         return rows.select(F.lit(self.context_name).alias("context_name"), "*")

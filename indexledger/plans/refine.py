@@ -10,7 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from indexledger.operators import calendar, change
-from indexledger.operators.uploads import superseded_uploads, with_arrivals, without_uploads
+from indexledger.operators.uploads import (
+    contested_keys,
+    mark_superseded,
+    newest_uploads,
+    with_arrivals,
+)
 from indexledger.plans.quality import DEFAULT_CHECK, QualityCheck
 from indexledger.session import measured, persisted
 from indexledger.sources.published_table import PublishedTable
@@ -89,19 +94,19 @@ def republish(
     dates lose something.
     """
     rows = with_arrivals(uploads, reruns)
-    with measured(superseded_uploads(rows)) as superseded:
+    files = calendar.session_dates(rows, ["object_key", "landed_at", "arrived"])
+    with measured(contested_keys(rows)) as contested:
         days = (
-            calendar.session_dates(rows, superseded.columns)
-            .join(superseded.withColumn("lost", F.lit(True)), superseded.columns, "left")
+            mark_superseded(files, contested)
             .groupBy("session_date")
             .agg(
-                F.expr("bool_or(lost IS NULL) AS remains"),
-                F.expr("bool_or(if(arrived, lost IS NULL, lost)) AS changed"),
+                F.expr("bool_or(NOT superseded) AS remains"),
+                F.expr("bool_or(if(arrived, NOT superseded, superseded)) AS changed"),
             )
             .collect()
         )
         return refresh_dates(
-            without_uploads(rows, superseded),
+            newest_uploads(rows, contested),
             sorted(day.session_date for day in days if day.remains),
             [day.session_date for day in days if day.changed],
             table,

@@ -2,10 +2,13 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 # Applied only where the cluster's own configuration is silent.
 _PREFERRED_SETTINGS = {
@@ -48,6 +51,12 @@ def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]
             spark.conf.set(key, before)
 
 
+def small_frame(spark: SparkSession, rows: Iterable[tuple], schema: StructType) -> DataFrame:
+    """A few known rows as a DataFrame. Sent through Arrow, they need no Python worker."""
+    named = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Name a fresh folder below `spark.checkpoint.dir`, which every executor can reach."""
     context = spark.sparkContext

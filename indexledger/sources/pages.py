@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from indexledger import schemas
 from indexledger.operators.calendar import stamp_session
+from indexledger.operators.views import FOOTER_ROWS
 from indexledger.session import spread_over_cores
 from indexledger.sources import html_grid
 from indexledger.sources.paths import source_file
@@ -33,8 +34,6 @@ VIEW_LABELS = {
         "cum_weight_text": "Part. (%)Acum.",
     },
 }
-# Every page ends with the totals of the whole index and with its divisor.
-FOOTER_ROWS = 2
 
 
 def read_pages(spark: SparkSession, location: str) -> DataFrame:

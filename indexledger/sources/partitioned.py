@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -56,19 +57,17 @@ class PartitionedDataset:
 
         A dataset that was never written reads as empty.
         """
-        stored = self._stored_values()
-        wanted = stored if partitions is None else stored & set(map(_folder_value, partitions))
-        if not wanted:
+        folders = self._folders(partitions)
+        if not folders:
             return conform(self.spark.range(0), self.schema).limit(0)
-        folders = [f"{self.root}/{self.partition_by[0]}={value}" for value in sorted(wanted)]
+        paths = [self.root] if partitions is None else folders.values()
         with batched_listing(self.spark):
-            paths = [self.root] if wanted == stored else folders
             rows = self.spark.read.schema(self.schema).option("basePath", self.root).parquet(*paths)
         return rows.selectExpr(*self.schema.names)
 
     def dates(self) -> list[date]:
         """The stored dates, oldest first, taken from folder names without opening a file."""
-        return sorted(map(date.fromisoformat, self._stored_values() - {_NULL_PARTITION}))
+        return sorted(map(date.fromisoformat, self._folders().keys() - {_NULL_PARTITION}))
 
     def partitions_of(self, rows: DataFrame) -> list:
         """The values of the leading partition column that occur in `rows`."""
@@ -99,7 +98,7 @@ class PartitionedDataset:
         if flag_is_raised(self.spark, pending):
             swap_in()
         merged = merge(self.read(partitions))
-        if self._stored_values().isdisjoint(map(_folder_value, partitions)):
+        if not self._folders(partitions):
             self.replace_partitions(merged)
             return
         conform(merged, self.schema).write.parquet(aside, mode="overwrite")
@@ -116,11 +115,15 @@ class PartitionedDataset:
                 self.root, mode="overwrite", partitionBy=self.partition_by, compression="snappy"
             )
 
-    def _stored_values(self) -> set[str]:
+    def _folders(self, partitions: Iterable[object] | None = None) -> dict[str, str]:
+        """The existing folders of all or some values of the leading column, by the value's text."""
         prefix = f"{self.partition_by[0]}="
-        names = child_names(self.spark, self.root)
-        return {name.removeprefix(prefix) for name in names if name.startswith(prefix)}
-
-
-def _folder_value(partition: object) -> str:
-    return _NULL_PARTITION if partition is None else str(partition)
+        folders = {
+            unquote(name.removeprefix(prefix)): f"{self.root}/{name}"
+            for name in child_names(self.spark, self.root)
+            if name.startswith(prefix)
+        }
+        if partitions is None:
+            return folders
+        wanted = {_NULL_PARTITION if value is None else str(value) for value in partitions}
+        return {value: folder for value, folder in folders.items() if value in wanted}

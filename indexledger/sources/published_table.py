@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from indexledger.operators.calendar import list_sessions, on_sessions
 from indexledger.schemas import SchemaError, conform, quoted
-from indexledger.session import persisted, session_setting
+from indexledger.session import persisted
 from indexledger.sources.partitioned import PartitionedDataset, batched_listing, clustered_for_write
 from indexledger.sources.paths import child_names, make_folder, qualified
 
@@ -108,7 +108,9 @@ class PublishedTable:
     def drop_dates(self, dates: Iterable[date]) -> None:
         """Withdraw dates: overwrite them with no rows and take them out of the catalog."""
         unwanted = set(dates)
-        for day in sorted(unwanted and unwanted.intersection(self.dates())):
+        if not unwanted:
+            return
+        for day in sorted(unwanted.intersection(self.dates())):
             self._overwrite_date(conform(self.spark.range(0), self.read().schema), day)
             if self.partition_by == BY_DATE:
                 self._sql(f"ALTER TABLE IDENTIFIER(:table) DROP IF EXISTS {_partition_of(day)}")
@@ -117,12 +119,9 @@ class PublishedTable:
         """A static overwrite also clears the date's sub-partitions that receive no rows."""
         partition = _partition_of(day, *map(quoted, self.partition_by[1:]))
         statement = f"INSERT OVERWRITE IDENTIFIER(:table) {partition} TABLE {{rows}}"
-        spark = rows.sparkSession
-        with (
-            session_setting(spark, "spark.sql.sources.partitionOverwriteMode", "static"),
-            clustered_for_write(rows, self.partition_by) as clustered,
-        ):
-            spark.sql(statement, {"table": self.name}, rows=clustered.drop("session_date"))
+        with clustered_for_write(rows, self.partition_by) as clustered:
+            content = clustered.drop("session_date")
+            rows.sparkSession.sql(statement, {"table": self.name}, rows=content)
 
     def _place_long_values(self, rows: DataFrame, day: date) -> None:
         """Register a short folder for each partition value that is too long to name one.
@@ -150,7 +149,7 @@ class PublishedTable:
         make_folder(self.spark, self.location)
         self._sql(
             f"CREATE TABLE IDENTIFIER(:table) ({_column_list(types)}) USING parquet "
-            "OPTIONS (compression 'snappy') "
+            "OPTIONS (compression 'snappy', partitionOverwriteMode 'static') "
             f"PARTITIONED BY ({', '.join(map(quoted, self.partition_by))}) LOCATION :location",
             location=self.location,
         )

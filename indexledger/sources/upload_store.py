@@ -1,13 +1,11 @@
 """The raw store of uploaded snapshot files, in which a file replaces the one of its name."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from indexledger import schemas
 from indexledger.functions.dates import date_in_file_name
-from indexledger.operators.uploads import superseded_uploads, with_arrivals, without_uploads
+from indexledger.operators.uploads import contested_keys, flagged, newest_uploads, with_arrivals
 from indexledger.session import measured
 from indexledger.sources.partitioned import PartitionedDataset
 
@@ -37,14 +35,17 @@ class UploadStore:
 
     def load(self, uploads: DataFrame) -> None:
         """Start the store from first-time uploads, replacing whatever it held."""
-        rows = _stored_form(uploads, from_rerun=False)
-        with measured(superseded_uploads(rows)) as superseded:
-            self._dataset.replace_all(without_uploads(rows, superseded))
+        rows = flagged(_stored_form(uploads, from_rerun=False), arrived=True)
+        with measured(contested_keys(rows)) as contested:
+            self._dataset.replace_all(newest_uploads(rows, contested))
 
     def apply_reruns(self, reruns: DataFrame) -> None:
         """Upsert whole uploads: the later `landed_at` wins, and the rerun on a tie."""
         arrived = _stored_form(reruns, from_rerun=True)
-        self._upsert(arrived, lambda stored: with_arrivals(stored, arrived))
+        self._dataset.merge_partitions(
+            self._dataset.partitions_of(arrived),
+            lambda stored: newest_uploads(with_arrivals(stored, arrived)),
+        )
 
     def apply_rerun_batch(self, reruns: DataFrame, stream_id: str, batch_id: int) -> None:
         """Upsert one batch of a stream, in which an upload may be spread over several batches.
@@ -54,18 +55,11 @@ class UploadStore:
         arrived = _stored_form(reruns, from_rerun=True, stream_id=stream_id, batch_id=batch_id)
         this_stream = F.col("stream_id").eqNullSafe(stream_id)
 
-        def candidates(stored: DataFrame) -> DataFrame:
+        def merge(stored: DataFrame) -> DataFrame:
             kept = stored.where(~this_stream | (F.col("batch_id") != batch_id))
-            return kept.unionByName(arrived).withColumn("arrived", this_stream)
-
-        self._upsert(arrived, candidates)
-
-    def _upsert(self, arrived: DataFrame, candidates: Callable[[DataFrame], DataFrame]) -> None:
-        def keep_newest(stored: DataFrame) -> DataFrame:
-            rows = candidates(stored)
-            return without_uploads(rows, superseded_uploads(rows))
+            return newest_uploads(kept.unionByName(arrived).withColumn("arrived", this_stream))
 
-        self._dataset.merge_partitions(self._dataset.partitions_of(arrived), keep_newest)
+        self._dataset.merge_partitions(self._dataset.partitions_of(arrived), merge)
 
 
 def _stored_form(uploads: DataFrame, **origin: object) -> DataFrame:

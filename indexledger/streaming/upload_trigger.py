@@ -5,6 +5,8 @@ Instead of refining once per notification, a batch works out which runs stand an
 in one pass.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,12 +17,15 @@ from indexledger.operators.change import compare_with_baseline
 from indexledger.operators.trigger_runs import standing_runs
 from indexledger.plans.quality import DEFAULT_CHECK, QualityCheck
 from indexledger.plans.refine import publish
-from indexledger.session import persisted
+from indexledger.session import small_frame
 from indexledger.sources.published_table import PublishedTable
 from indexledger.sources.tables import read_uploads
 from indexledger.streaming.runner import Batch, StreamSettings
 
 TRIGGERED_ROWS = schemas.schema_of(*schemas.REFINED, run_at=schemas.TIME)
+_RUN_SIDES = schemas.schema_of(
+    session_date=schemas.DATE, refined_date=schemas.DATE, run_at=schemas.TIME
+)
 
 
 def start_upload_trigger(
@@ -46,25 +51,26 @@ def refine_for_events(
     table: PublishedTable,
     check: QualityCheck = DEFAULT_CHECK,
 ) -> None:
-    """Publish the runs that these notifications mean, unless the table holds later ones."""
-    with persisted(standing_runs(events, uploads)) as candidates:
-        dates = [run.refined_date for run in candidates.collect()]
-        published = (
-            on_sessions(table.read(), dates)
-            .groupBy(F.col("session_date").alias("refined_date"))
-            .agg(F.expr("max(run_at) AS published_at"))
-        )
-        due = candidates.join(published, "refined_date", "left").where(
-            "published_at IS NULL OR published_at < run_at"
-        )
-        sides = due.selectExpr(
-            "refined_date",
-            "run_at",
-            "explode(array_compact(array(refined_date, baseline_date))) AS session_date",
-        )
-        with persisted(sides):
-            compared = sides.collect()
-            rows = dated(on_sessions(uploads, {side.session_date for side in compared}))
-            seen = rows.join(F.broadcast(sides), "session_date").where("landed_at <= run_at")
-            refined_dates = sorted({side.refined_date for side in compared})
-            publish(compare_with_baseline(seen, by=["run_at"]), refined_dates, table, check)
+    """Publish the runs that these notifications mean, unless the table holds later ones.
+
+    At most one run stands per date, so the calendar bounds what is collected and broadcast.
+    """
+    runs = standing_runs(events, uploads).collect()
+    stored = on_sessions(table.read(), [run.refined_date for run in runs])
+    published_at = dict(stored.groupBy("session_date").agg(F.max("run_at")).collect())
+    due = [run for run in runs if run.run_at > published_at.get(run.refined_date, datetime.min)]
+    if not due:
+        return
+    sides = [
+        (day, run.refined_date, run.run_at)
+        for run in due
+        for day in (run.refined_date, run.baseline_date)
+        if day is not None
+    ]
+    seen = (
+        dated(on_sessions(uploads, sorted({day for day, *_ in sides})))
+        .join(F.broadcast(small_frame(uploads.sparkSession, sides, _RUN_SIDES)), "session_date")
+        .where("landed_at <= run_at")
+    )
+    dates = sorted(run.refined_date for run in due)
+    publish(compare_with_baseline(seen, by=["run_at"]), dates, table, check)

@@ -12,6 +12,7 @@ from indexledger.plans import queries, refine
 from indexledger.plans.daily_run import daily_run
 from indexledger.plans.quality import QualityCheck, observations_table
 from indexledger.plans.questions import sector_activity
+from indexledger.session import session_setting
 from indexledger.sources.published_table import BY_DATE, BY_DATE_AND_COMPANY, PublishedTable
 from indexledger.sources.snapshot_store import SnapshotStore
 from tests import brute_force, golden
@@ -26,7 +27,9 @@ def history(spark):
 
 @pytest.fixture(params=[BY_DATE, BY_DATE_AND_COMPANY], ids=["by date", "by company"])
 def any_table(spark, table_name, tmp_path, request):
-    return PublishedTable(spark, table_name, str(tmp_path / "the table's 100%"), request.param)
+    """Each partitioning, at an awkward location, in a session that overwrites dynamically."""
+    with session_setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+        yield PublishedTable(spark, table_name, str(tmp_path / "the table's 100%"), request.param)
 
 
 def published(table):
