@@ -250,6 +250,7 @@ def _apply_reruns(spark: SparkSession, args: Namespace) -> None:
     """Upsert re-collected files, after updating the refined dates that they affect."""
     store, reruns = UploadStore(spark, args.upload_store), read_uploads(spark, args.reruns)
     if args.republish:
+        store.finish_merge()
         refine.republish(store.read(), reruns, PublishedTable(spark, *args.republish))
     store.apply_reruns(reruns)
 

@@ -27,8 +27,9 @@ def _sums_of(observations: pa.ListArray) -> Iterator[pa.RecordBatch]:
         return
 
     numbers = entries.field("value").to_numpy()
-    fits_64_bits = int(np.abs(numbers).max(initial=0)) ** 2 * count < 2**63
-    values, present = np.zeros((2, count, len(series)), np.int64 if fits_64_bits else object)
+    # Doubles multiply fastest and are exact up to 2**53. Beyond that, Python's integers step in.
+    fits_doubles = int(np.abs(numbers).max(initial=0)) ** 2 * count < 2**53
+    values, present = np.zeros((2, count, len(series)), float if fits_doubles else object)
     rows = np.repeat(np.arange(count), observations.value_lengths().to_numpy())
     values[rows, columns], present[rows, columns] = numbers, 1
 
@@ -39,7 +40,7 @@ def _sums_of(observations: pa.ListArray) -> Iterator[pa.RecordBatch]:
         [
             pa.array(series[a], pa.string()),
             pa.array(series[b], pa.string()),
-            *(pa.array(matrix[a, b].tolist(), pa.decimal128(38)) for matrix in matrices),
+            *(pa.array(map(int, matrix[a, b]), pa.decimal128(38)) for matrix in matrices),
         ],
         names=["a", "b", *SUM_NAMES],
     )

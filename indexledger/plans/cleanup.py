@@ -8,6 +8,7 @@ from indexledger.functions.dates import parse_session_date
 from indexledger.operators.calendar import dated
 from indexledger.sources.loose_files import read_loose_files
 from indexledger.sources.partitioned import PartitionedDataset
+from indexledger.sources.paths import require_replaceable
 from indexledger.sources.snapshot_store import SnapshotStore
 
 ACCEPTED_ROWS = schemas.schema_of(*schemas.UPLOADED_ROWS, session_date=schemas.DATE)
@@ -48,7 +49,7 @@ def migrate(
     """Rewrite all loose files under a root as the store's content; bad dates are set aside."""
     rows = read_loose_files(spark, loose_root, index_code)
     undated = rows.where(parse_session_date(F.col("date_text")).isNull())
-    undated.write.parquet(quarantine_location, mode="overwrite")
+    _quarantine(undated, quarantine_location)
     store.replace_all(dated(rows))
 
 
@@ -57,15 +58,13 @@ def validate(uploads: DataFrame, accepted_root: str, quarantine_location: str) -
 
     Accepted rows are stored by their typed date. Quarantined rows stay whole and get a `reason`.
     """
-    spark = uploads.sparkSession
     schemas.check_schema(uploads.schema, schemas.UPLOADED_ROWS, "snapshot rows")
     typed = uploads.withColumn("session_date", parse_session_date(F.col("date_text")))
     checked = typed.withColumn("reason", F.expr(_FIRST_FAULT))
-    accepted = PartitionedDataset(spark, accepted_root, ACCEPTED_ROWS)
+    accepted = PartitionedDataset(uploads.sparkSession, accepted_root, ACCEPTED_ROWS)
     accepted.replace_all(checked.where("reason IS NULL"))
     faulty = schemas.conform(checked.where("reason IS NOT NULL"), QUARANTINED_ROWS)
-    faulty.write.parquet(quarantine_location, mode="overwrite")
-    return spark.read.schema(QUARANTINED_ROWS).parquet(quarantine_location)
+    return _quarantine(faulty, quarantine_location)
 
 
 def one_row_per_holding(uploads: DataFrame) -> DataFrame:
@@ -86,3 +85,10 @@ def deduplicate(uploads: DataFrame, root: str) -> DataFrame:
     cleaned = PartitionedDataset(uploads.sparkSession, root, DEDUPLICATED_ROWS)
     cleaned.replace_all(one_row_per_holding(uploads))
     return cleaned.read()
+
+
+def _quarantine(rows: DataFrame, location: str) -> DataFrame:
+    """Store rejected rows in place of those of an earlier run, and read them back."""
+    require_replaceable(rows.sparkSession, location, "part-")
+    rows.write.parquet(location, mode="overwrite")
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)

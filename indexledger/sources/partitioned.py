@@ -10,11 +10,15 @@ from pyspark.sql.types import StructType
 
 from indexledger.schemas import conform
 from indexledger.session import session_setting
-from indexledger.sources.paths import child_names, flag_is_raised, set_flag
+from indexledger.sources.paths import child_names, flag_is_raised, require_replaceable, set_flag
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+class UnfinishedMergeError(RuntimeError):
+    """A merge is swapping partitions, or stopped while it did, so some may be missing."""
+
+
 @contextmanager
 def clustered_for_write(rows: DataFrame, partition_by: Sequence[str]) -> Iterator[DataFrame]:
     """Arrange rows for a partitioned write: one file for a small partition, many for a hot one.
@@ -51,6 +55,9 @@ class PartitionedDataset:
         self.root = root.rstrip("/")
         self.schema = schema
         self.partition_by = list(partition_by)
+        self._prefix = f"{self.partition_by[0]}="
+        self._merged_rows = f"{self.root}/_merge/rows"
+        self._merge_pending = f"{self.root}/_merge/pending"
 
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """Read everything, or list and read only the given values of the leading column.
@@ -89,24 +96,24 @@ class PartitionedDataset:
         The stored rows exist nowhere else, and a stop in the middle of a swap would lose them.
         So the merged rows are first written aside, and the next merge completes such a swap.
         """
-        aside, pending = f"{self.root}/_merge/rows", f"{self.root}/_merge/pending"
-
-        def swap_in() -> None:
-            self.replace_partitions(self.spark.read.schema(self.schema).parquet(aside))
-            set_flag(self.spark, pending, False)
-
-        if flag_is_raised(self.spark, pending):
-            swap_in()
+        self.finish_merge()
         merged = merge(self.read(partitions))
         if not self._folders(partitions):
             self.replace_partitions(merged)
             return
-        conform(merged, self.schema).write.parquet(aside, mode="overwrite")
-        set_flag(self.spark, pending, True)
-        swap_in()
+        conform(merged, self.schema).write.parquet(self._merged_rows, mode="overwrite")
+        set_flag(self.spark, self._merge_pending, True)
+        self.finish_merge()
+
+    def finish_merge(self) -> None:
+        """Swap in the rows that a merge has written aside, if that is still to be done."""
+        if flag_is_raised(self.spark, self._merge_pending):
+            self.replace_partitions(self.spark.read.schema(self.schema).parquet(self._merged_rows))
+            set_flag(self.spark, self._merge_pending, False)
 
     def replace_all(self, rows: DataFrame) -> None:
         """Make `rows` the dataset's whole content. It is empty until the write succeeds."""
+        require_replaceable(self.spark, self.root, self._prefix)
         self._overwrite(rows, "static")
 
     def _overwrite(self, rows: DataFrame, mode: str) -> None:
@@ -117,11 +124,12 @@ class PartitionedDataset:
 
     def _folders(self, partitions: Iterable[object] | None = None) -> dict[str, str]:
         """The existing folders of all or some values of the leading column, by the value's text."""
-        prefix = f"{self.partition_by[0]}="
+        if flag_is_raised(self.spark, self._merge_pending):
+            raise UnfinishedMergeError(f"{self.root}: wait for its merge to end, or run that again")
         folders = {
-            unquote(name.removeprefix(prefix)): f"{self.root}/{name}"
+            unquote(name.removeprefix(self._prefix)): f"{self.root}/{name}"
             for name in child_names(self.spark, self.root)
-            if name.startswith(prefix)
+            if name.startswith(self._prefix)
         }
         if partitions is None:
             return folders

@@ -32,6 +32,13 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in file_system.listStatus(path)]
 
 
+def require_replaceable(spark: SparkSession, folder: str, prefix: str) -> None:
+    """Refuse to overwrite a folder unless all its visible entries are named like earlier output."""
+    for name in child_names(spark, folder):
+        if not name.startswith((prefix, "_", ".")):
+            raise FileExistsError(f"{folder} holds other data, such as {name!r}")
+
+
 def set_flag(spark: SparkSession, file: str, raised: bool) -> None:
     """Record a yes or no that outlives the process, as a file of one byte or of none."""
     file_system, path = _resolve(spark, file)

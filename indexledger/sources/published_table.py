@@ -59,10 +59,11 @@ class PublishedTable:
         return self.spark.table(self.name)
 
     def read_whole(self, columns: Sequence[str]) -> DataFrame:
-        """Read all dates by the catalog name. Listing their files up front makes that faster."""
+        """Read all dates by the catalog name, faster than `read` does for many partitions."""
         rows = self.read()
         with batched_listing(self.spark):
-            rows.inputFiles()
+            # Any action lists the files, and the session keeps that listing for the next.
+            rows.isEmpty()
         return rows.selectExpr(*columns)
 
     def dates(self) -> list[date]:

@@ -33,6 +33,10 @@ class UploadStore:
         """Every stored row, and whether it came `from_rerun`."""
         return self._dataset.read().drop("stream_id", "batch_id", "name_date")
 
+    def finish_merge(self) -> None:
+        """Complete an upsert that stopped halfway, so that the store can be read again."""
+        self._dataset.finish_merge()
+
     def load(self, uploads: DataFrame) -> None:
         """Start the store from first-time uploads, replacing whatever it held."""
         rows = flagged(_stored_form(uploads, from_rerun=False), arrived=True)

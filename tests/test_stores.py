@@ -14,7 +14,7 @@ from indexledger.plans import cleanup
 from indexledger.plans.versions import HoldingVersions
 from indexledger.sources.landing import land_snapshots, read_landed
 from indexledger.sources.loose_files import FILE_LABELS, read_loose_files
-from indexledger.sources.partitioned import PartitionedDataset
+from indexledger.sources.partitioned import PartitionedDataset, UnfinishedMergeError
 from indexledger.sources.snapshot_store import SnapshotStore
 from indexledger.sources.tables import read_history
 from indexledger.sources.upload_store import UploadStore
@@ -58,6 +58,17 @@ def test_a_failed_replacement_leaves_the_dataset_as_it_was(spark, tmp_path):
     assert data_files(tmp_path) == before
 
 
+@pytest.mark.parametrize("occupied", ["good", "bad"])
+def test_a_folder_with_other_files_is_not_replaced(spark, tmp_path, occupied):
+    notes = tmp_path / occupied / "notes.txt"
+    notes.parent.mkdir()
+    notes.touch()
+    history = history_of(spark, golden.HISTORY)
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        cleanup.validate(history, str(tmp_path / "good"), str(tmp_path / "bad"))
+    assert notes.exists()
+
+
 def test_reading_some_dates_lists_no_others(spark, tmp_path):
     store = SnapshotStore(spark, str(tmp_path))
     store.replace_all(calendar.dated(history_of(spark, golden.HISTORY)))
@@ -82,6 +93,8 @@ def test_the_newest_upload_of_a_name_wins_whole(spark, tmp_path):
     added = [(ticker, True) for ticker in ("TIED", "NEWEST", "NEWEST", "UNDATED")]
     with stopped_in_the_swap():
         store.apply_reruns(history_of(spark, reruns))
+    with pytest.raises(UnfinishedMergeError):
+        store.read()
     for _ in range(2):
         store.apply_reruns(history_of(spark, reruns))
         assert_rows(store.read().select("ticker", "from_rerun"), kept + added)
