@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from indexledger.schemas import quoted
-from indexledger.session import materialize
+from indexledger.session import materialize, shuffle_tasks
 
 # The largest group that is handed to a single task. Larger ones are split.
 MAX_GROUP_ROWS = 250_000
+# Up to this many partners per row, the size of a join's input says enough about its output.
+_FEW_PARTNERS = 50
 
 
 def join_groups(
@@ -48,6 +50,40 @@ def has_large_group(rows: DataFrame, keys: Sequence[str], max_group_rows: int) -
     return not sizes.where(f"_rows > {max_group_rows}").isEmpty()
 
 
+def join_repeated(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], max_group_rows: int = MAX_GROUP_ROWS
+) -> DataFrame:
+    """An inner join of two sides that may both repeat a key many times.
+
+    Adaptive execution sees only the input of a join, not the product that such a key makes. So
+    where a check finds many repeats, the key's left rows are salted into pieces, each of which
+    meets all its right rows in a task of its own.
+    """
+    keys = list(keys)
+    if not has_large_group(right, keys, _FEW_PARTNERS):
+        return left.join(right, keys)
+
+    tasks = shuffle_tasks(left.sparkSession)
+    hot_keys = materialize(
+        left.groupBy(keys)
+        .agg(F.expr("count(*) AS _left"))
+        .join(right.groupBy(keys).agg(F.expr("count(*) AS _right")), keys)
+        .selectExpr(*keys, f"least(ceil(_left / {max_group_rows} * _right), {tasks}) AS _pieces")
+        .where("_pieces > 1"),
+        "hot-keys",
+    )
+
+    def in_pieces(rows: DataFrame, piece: Column) -> DataFrame:
+        salted = join_groups(rows, hot_keys, keys, "left").withColumn("_piece", piece)
+        return salted.drop("_pieces").repartition(tasks, *keys, "_piece")
+
+    pieces = F.expr("coalesce(_pieces, 1)")
+    one_piece = F.pmod(F.xxhash64(*left.columns), pieces)
+    every_piece = F.explode(F.sequence(F.lit(0), pieces - 1))
+    joined = in_pieces(left, one_piece).join(in_pieces(right, every_piece), [*keys, "_piece"])
+    return joined.drop("_piece")
+
+
 def running_sums(
     rows: DataFrame,
     keys: Sequence[str],
@@ -64,8 +100,7 @@ def running_sums(
     if not has_large_group(rows, keys, max_group_rows):
         return _windowed_sums(rows, keys, order, sums)
 
-    slice_count = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranges = rows.repartitionByRange(slice_count, *keys, *order)
+    ranges = rows.repartitionByRange(shuffle_tasks(rows.sparkSession), *keys, *order)
     # Range boundaries are sampled, so the slices are stored to keep them fixed across retries.
     sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()), "slices")
     slice_key = [*keys, "_slice"]

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from indexledger import schemas
 from indexledger.operators import calendar, change, views
+from indexledger.session import materialize
 from indexledger.sources.pages import page_body_rows
 from indexledger.sources.tables import read_history, read_table
 
@@ -19,11 +20,8 @@ def _snapshot_by_recency(spark: SparkSession, data_dir: str, recency: int) -> Da
 
 def daily_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshot rows that ingesting the stored pages would store."""
-    pages = read_table(spark, data_dir, "index_pages")
-    return views.join_views(
-        views.ticker_rows(page_body_rows(pages, ["ticker"])),
-        views.sector_rows(page_body_rows(pages, ["sector"])),
-    )
+    body = page_body_rows(read_table(spark, data_dir, "index_pages"))
+    return views.snapshots(materialize(body, "body-rows"))
 
 
 def scan_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from indexledger import schemas
 from indexledger.functions.numbers import parse_decimal_comma, parse_grouped_integer
-from indexledger.operators.groups import top_rows
+from indexledger.operators.groups import join_repeated, top_rows
 
 # Every page ends with the totals of the whole index and with its divisor.
 FOOTER_ROWS = 2
@@ -69,7 +69,7 @@ def sector_rows(body: DataFrame) -> DataFrame:
 
 def join_views(by_ticker: DataFrame, by_sector: DataFrame) -> DataFrame:
     """Give each ticker its sector. Unmatched tickers are lost and repeated pages multiply rows."""
-    return by_ticker.join(by_sector, VIEW_JOIN_KEY).selectExpr(*schemas.SNAPSHOTS.names)
+    return join_repeated(by_ticker, by_sector, VIEW_JOIN_KEY).selectExpr(*schemas.SNAPSHOTS.names)
 
 
 def snapshots(body: DataFrame) -> DataFrame:

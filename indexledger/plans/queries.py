@@ -63,15 +63,7 @@ def land_snapshot_files(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_folder(spark, "landing")
     prefix = F.date_format("session_date", "'raw_data/'yyyy")
     locations = landing.land_snapshots(read_history(spark, data_dir), root, prefix)
-    landed = landing.read_landed(spark, root, locations, schemas.UPLOADED_ROWS)
-    datasets = landed.groupBy("location", "date_text").agg(
-        F.expr("count(*) AS row_count"),
-        F.expr("count(DISTINCT index_code) AS index_count"),
-        F.expr("sum(quantity) AS total_quantity"),
-    )
-    return calendar.dated(datasets).select(
-        "location", "session_date", "row_count", "index_count", "total_quantity"
-    )
+    return landing.describe_landed(spark, root, locations, schemas.UPLOADED_ROWS)
 
 
 def replace_rerun_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

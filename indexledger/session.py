@@ -51,6 +51,11 @@ def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]
             spark.conf.set(key, before)
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """How many tasks the session gives a shuffle before adapting to the data."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def small_frame(spark: SparkSession, rows: Iterable[tuple], schema: StructType) -> DataFrame:
     """A few known rows as a DataFrame. Sent through Arrow, they need no Python worker."""
     named = [dict(zip(schema.names, row, strict=True)) for row in rows]
@@ -88,7 +93,10 @@ def persisted(rows: DataFrame) -> Iterator[DataFrame]:
         return
     # Otherwise the last stage before the cache could neither merge small tasks nor split hot ones.
     adaptive = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
-    with session_setting(rows.sparkSession, adaptive, "true"):
+    # Compressing would take longer than these short-lived caches save.
+    compressed = "spark.sql.inMemoryColumnarStorage.compressed"
+    spark = rows.sparkSession
+    with session_setting(spark, adaptive, "true"), session_setting(spark, compressed, "false"):
         rows.persist()
     try:
         yield rows

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from indexledger.functions.dates import format_session_date
-from indexledger.operators.calendar import date_column, session_dates
+from indexledger.operators.calendar import date_column, dated, session_dates
 from indexledger.schemas import quoted
 from indexledger.session import persisted
 from indexledger.sources.partitioned import batched_listing, clustered_for_write
@@ -43,15 +43,27 @@ def land_snapshots(
     return locations
 
 
-def read_landed(
+def describe_landed(
     spark: SparkSession, root: str, locations: Sequence[str], schema: StructType
 ) -> DataFrame:
-    """Read landed datasets back, each row with the `location` at which it was found."""
+    """Read landed datasets back, and say per location and date what was found there."""
     root = qualified(spark, root)
-    below_root = F.substr(source_file(), F.lit(len(root) + 2))
     with batched_listing(spark):
-        files = spark.read.schema(schema).parquet(*(f"{root}/{place}" for place in locations))
-    return files.withColumn("location", F.regexp_replace(below_root, "/[^/]*$", ""))
+        rows = spark.read.schema(schema).parquet(*(f"{root}/{place}" for place in locations))
+    # Summed per file first, so that a path is taken apart once and not for every row.
+    files = rows.groupBy("_metadata.file_path", date_column(rows), "index_code").agg(
+        F.expr("count(*) AS row_count"), F.expr("sum(quantity) AS quantity")
+    )
+    below_root = F.substr(source_file("file_path"), F.lit(len(root) + 2))
+    return (
+        dated(files)
+        .groupBy(F.regexp_replace(below_root, "/[^/]*$", "").alias("location"), "session_date")
+        .agg(
+            F.expr("sum(row_count) AS row_count"),
+            F.expr("count(DISTINCT index_code) AS index_count"),
+            F.expr("sum(quantity) AS total_quantity"),
+        )
+    )
 
 
 def _write_locations(rows: DataFrame, root: str, locations: Sequence[str]) -> None:

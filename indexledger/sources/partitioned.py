@@ -3,16 +3,20 @@
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from datetime import date
+from math import ceil
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from indexledger.schemas import conform
-from indexledger.session import session_setting
+from indexledger.operators.groups import MAX_GROUP_ROWS, join_groups
+from indexledger.schemas import LONG, conform, schema_of
+from indexledger.session import session_setting, shuffle_tasks, small_frame
 from indexledger.sources.paths import child_names, flag_is_raised, require_replaceable, set_flag
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_HOT_FRACTION = 0.1
 
 
 class UnfinishedMergeError(RuntimeError):
@@ -20,15 +24,40 @@ class UnfinishedMergeError(RuntimeError):
 
 
 @contextmanager
-def clustered_for_write(rows: DataFrame, partition_by: Sequence[str]) -> Iterator[DataFrame]:
+def clustered_for_write(
+    rows: DataFrame, partition_by: Sequence[str], count_first: bool = False
+) -> Iterator[DataFrame]:
     """Arrange rows for a partitioned write: one file for a small partition, many for a hot one.
 
-    Such a write costs more per file than per byte, so for the duration of the block Spark is
-    kept from merging many small partitions into a single task.
+    Spark splits a partition that has too many bytes. That misses the copies that a join multiplies,
+    as they compress to almost nothing. `count_first` finds them, at the price of another pass.
     """
+    if count_first:
+        salted = _salt_hot_values(rows, partition_by[0])
+        clustered = salted.hint("rebalance", *partition_by, "_piece").drop("_piece")
+    else:
+        clustered = rows.hint("rebalance", *partition_by)
+    # Small partitions cost per file rather than per byte, so they must not be merged into one task.
     smallest_task = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
     with session_setting(rows.sparkSession, smallest_task, "1k"):
-        yield rows.hint("rebalance", *partition_by)
+        yield clustered
+
+
+def _salt_hot_values(rows: DataFrame, column: str) -> DataFrame:
+    """Add `_piece`, which divides each hot value of `column` into one task's share of rows."""
+    spark = rows.sparkSession
+    counts = dict(rows.groupBy(column).count().collect())
+    total = sum(counts.values())
+    share = max(total / shuffle_tasks(spark), MAX_GROUP_ROWS)
+    limit = max(share, _HOT_FRACTION * total)
+    hot = [(value, ceil(count / share)) for value, count in counts.items() if count > limit]
+    if not hot:
+        return rows.withColumn("_piece", F.lit(0))
+    pieces = small_frame(spark, hot, schema_of(rows.schema[column], _pieces=LONG))
+    # The source task separates identical rows and, unlike a random salt, is the same on a retry.
+    piece = F.expr("pmod(xxhash64(spark_partition_id(), *), _pieces)")
+    with_pieces = join_groups(rows, F.broadcast(pieces), [column], "left")
+    return with_pieces.withColumn("_piece", piece).drop("_pieces")
 
 
 def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
@@ -41,7 +70,8 @@ class PartitionedDataset:
     """Snappy Parquet under one root, with a declared schema and a single writer at a time.
 
     The leading partition column must have few values, such as dates or a fixed number of
-    buckets: those values, and nothing else, are listed outside Spark's tasks.
+    buckets: those values, and nothing else, are listed outside Spark's tasks. If the dataset is
+    `fed_by_join`, its rows are counted before they are written; see `clustered_for_write`.
     """
 
     def __init__(
@@ -50,11 +80,13 @@ class PartitionedDataset:
         root: str,
         schema: StructType,
         partition_by: Sequence[str] = ("session_date",),
+        fed_by_join: bool = False,
     ) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
         self.partition_by = list(partition_by)
+        self._fed_by_join = fed_by_join
         self._prefix = f"{self.partition_by[0]}="
         self._merged_rows = f"{self.root}/_merge/rows"
         self._merge_pending = f"{self.root}/_merge/pending"
@@ -117,7 +149,8 @@ class PartitionedDataset:
         self._overwrite(rows, "static")
 
     def _overwrite(self, rows: DataFrame, mode: str) -> None:
-        with clustered_for_write(conform(rows, self.schema), self.partition_by) as clustered:
+        rows = conform(rows, self.schema)
+        with clustered_for_write(rows, self.partition_by, self._fed_by_join) as clustered:
             clustered.write.option("partitionOverwriteMode", mode).parquet(
                 self.root, mode="overwrite", partitionBy=self.partition_by, compression="snappy"
             )

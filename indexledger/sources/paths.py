@@ -52,9 +52,9 @@ def flag_is_raised(spark: SparkSession, file: str) -> bool:
     return file_system.exists(path) and file_system.getFileStatus(path).getLen() > 0
 
 
-def source_file() -> Column:
+def source_file(uri: str = "_metadata.file_path") -> Column:
     """The qualified path of the file that a scanned row comes from, without URL escapes."""
-    return F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))")
+    return F.expr(f"url_decode(replace({uri}, '+', '%2B'))")
 
 
 def _resolve(spark: SparkSession, location: str) -> tuple:

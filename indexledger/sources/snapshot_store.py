@@ -19,7 +19,7 @@ class SnapshotStore(PartitionedDataset):
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        super().__init__(spark, root, schemas.SNAPSHOTS)
+        super().__init__(spark, root, schemas.SNAPSHOTS, fed_by_join=True)
 
     def read_newest(self, count: int, as_of: date | None = None) -> DataFrame:
         """Read only the `count` newest dates that are not after `as_of`."""

@@ -20,7 +20,7 @@ class Journal(PartitionedDataset):
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType) -> None:
         with_batch = schemas.schema_of(*schema, batch_id=schemas.LONG)
-        super().__init__(spark, root, with_batch, ["session_date", "batch_id"])
+        super().__init__(spark, root, with_batch, ["session_date", "batch_id"], fed_by_join=True)
 
     def record(self, rows: DataFrame, batch_id: int) -> list[date]:
         """Store a batch's rows and return their dates. A replay overwrites its earlier self."""

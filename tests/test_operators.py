@@ -17,7 +17,7 @@ from indexledger.operators import similarity
 from indexledger.operators.aggregate import AGGREGATE_NAMES, aggregate
 from indexledger.operators.components import connected_components
 from indexledger.operators.correlation import pairwise_correlations
-from indexledger.operators.groups import exact_median, running_sums
+from indexledger.operators.groups import exact_median, join_repeated, running_sums
 from tests.support import assert_rows, frame, history_of, uploaded
 
 WHOLE_OR_SPLIT = pytest.mark.parametrize("max_group_rows", [10_000, 5])
@@ -55,6 +55,17 @@ def test_exact_median(spark, max_group_rows):
     )
 
 
+def test_the_product_of_a_repeated_key_is_whole_and_spread_over_tasks(spark):
+    left = [("hot", n) for n in range(150)] + [("hot", 0), ("cold", 1), ("alone", 2), (None, 3)]
+    right = [("hot", n % 50) for n in range(60)] + [("cold", 1), ("cold", 2), (None, 3)]
+    sides = frame(spark, left, "key string, a int"), frame(spark, right, "key string, b int")
+    joined = join_repeated(*sides, ["key"], max_group_rows=100)
+    expected = [(key, a, b) for key, a in left for other, b in right if key and key == other]
+    assert_rows(joined, expected)
+    task_sizes = joined.groupBy(F.spark_partition_id()).count().collect()
+    assert max(size for _, size in task_sizes) < len(expected) / 2
+
+
 def test_aggregates_are_chosen_by_name(spark):
     values = [("a", 1), ("a", 1), ("a", 4), (None, 2**63 - 1), (None, 2**63 - 2)]
     rows = frame(spark, values, "k string, q long").toDF("Setor - Part. (%)", "Qtde. Teórica")

@@ -74,6 +74,14 @@ def test_only_a_date_above_the_advised_task_size_is_written_by_many_tasks(spark,
     assert len(data_files(tmp_path)) == len(hot_files) + 29
 
 
+def test_a_mass_of_identical_rows_is_written_whole_by_several_tasks(spark, tmp_path):
+    copies = spark.range(1_500_000, numPartitions=16).selectExpr("DATE '2025-01-01' session_date")
+    store = SnapshotStore(spark, str(tmp_path))
+    store.replace_all(copies)
+    assert len(data_files(tmp_path)) > 2
+    assert store.read().count() == 1_500_000
+
+
 def test_intermediate_results_go_to_the_shared_checkpoint_folder():
     settings = {"spark.checkpoint.dir": "hdfs://shared/scratch/"}
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

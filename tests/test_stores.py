@@ -12,7 +12,7 @@ from indexledger import schemas
 from indexledger.operators import calendar
 from indexledger.plans import cleanup
 from indexledger.plans.versions import HoldingVersions
-from indexledger.sources.landing import land_snapshots, read_landed
+from indexledger.sources.landing import describe_landed, land_snapshots
 from indexledger.sources.loose_files import FILE_LABELS, read_loose_files
 from indexledger.sources.partitioned import PartitionedDataset, UnfinishedMergeError
 from indexledger.sources.snapshot_store import SnapshotStore
@@ -147,8 +147,8 @@ def test_landing_replaces_its_own_names_only(spark, tmp_path):
 def test_landing_under_a_prefix_and_name(spark, tmp_path):
     history, root = history_of(spark, golden.HISTORY[:2]), str(tmp_path / "a+b")
     locations = land_snapshots(history, root, prefix="raw data/ação/", name="it's 100%")
-    landed = read_landed(spark, root, locations, history.schema)
-    assert_rows(landed.select("location"), [("raw data/ação/it's 100%",)] * 2)
+    landed = describe_landed(spark, root, locations, history.schema)
+    assert_rows(landed, [("raw data/ação/it's 100%", THURSDAY, 2, 1, 100)])
 
 
 @pytest.mark.parametrize("place", [{"prefix": "../up"}, {"name": ""}, {"name": "."}])
