@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from indexledger.operators.calendar import newest_snapshots
 from indexledger.operators.change import change_history
 from indexledger.operators.components import connected_components
-from indexledger.operators.groups import join_groups, with_group_aggregates
+from indexledger.operators.groups import join_groups, join_repeated, with_group_aggregates
 from indexledger.operators.holdings import HAS_TICKER
 from indexledger.operators.similarity import distinct_sets, similar_sets
 from indexledger.session import materialize
@@ -36,10 +36,10 @@ def index_overlap(history: DataFrame, threshold: Fraction = MIN_JACCARD) -> Data
     identical = indexes.where("set_id = original AND copies > 1").selectExpr(
         "set_id AS a", "set_id AS b", "size AS size_a", "size AS size_b", "size AS shared_count"
     )
+    groups = similar.unionByName(identical)
+    ones = groups.join(indexes.selectExpr("original AS a", "set_id AS one"), "a")
     return (
-        similar.unionByName(identical)
-        .join(indexes.selectExpr("original AS a", "set_id AS one"), "a")
-        .join(indexes.selectExpr("original AS b", "set_id AS other"), "b")
+        join_repeated(ones, indexes.selectExpr("original AS b", "set_id AS other"), ["b"])
         .where("a <> b OR one < other")
         .selectExpr(
             "least(one, other) AS index_a",

@@ -5,12 +5,15 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from indexledger.operators.groups import join_groups, running_sums, with_group_aggregates
+from indexledger.operators.groups import (
+    MAX_GROUP_ROWS,
+    join_groups,
+    join_repeated,
+    running_sums,
+    with_group_aggregates,
+)
 from indexledger.session import materialize
 
-# The sets that share a member are compared in blocks of about this many, in separate tasks.
-_BLOCK_SETS = 1_000
-
 
 def distinct_sets(members: DataFrame) -> DataFrame:
     """Each `set_id` with its `size`, its `original` and the number of `copies` of that.
@@ -38,7 +41,9 @@ def distinct_sets(members: DataFrame) -> DataFrame:
     return materialize(grouped.drop("high", "low"), "distinct-sets")
 
 
-def similar_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
+def similar_sets(
+    members: DataFrame, threshold: Fraction, max_group_rows: int = MAX_GROUP_ROWS
+) -> DataFrame:
     """All pairs of sets whose Jaccard similarity is at least `threshold`.
 
     Returns `a`, `b`, `size_a`, `size_b` and `shared_count`, each pair once. This is the prefix
@@ -55,7 +60,8 @@ def similar_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
         ["set_id"],
         ["frequency", "member"],
         {"position": F.lit(1)},
-    ).selectExpr("*", "size - position + 1 AS rest", f"ceil(frequency / {_BLOCK_SETS}) AS blocks")
+        max_group_rows,
+    ).selectExpr("*", "size - position + 1 AS rest")
 
     def suffices(shared: str, size_a: str, size_b: str) -> str:
         union = f"{size_a} + {size_b} - {shared}"
@@ -64,22 +70,14 @@ def similar_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
     # At best a set shares a member and all after it: with a partner of its own size if it is the
     # smaller of the two, and with one that holds nothing else if it is the larger.
     smaller = ranked.where(suffices("rest", "size", "size")).selectExpr(
-        "member",
-        "explode(sequence(0, blocks - 1)) AS block",
-        "set_id AS a",
-        "size AS size_a",
-        "rest AS rest_a",
+        "member", "set_id AS a", "size AS size_a", "rest AS rest_a"
     )
     larger = ranked.where(suffices("rest", "rest", "size")).selectExpr(
-        "member",
-        "pmod(xxhash64(set_id), blocks) AS block",
-        "set_id AS b",
-        "size AS size_b",
-        "rest AS rest_b",
+        "member", "set_id AS b", "size AS size_b", "rest AS rest_b"
     )
     pair = ["a", "b", "size_a", "size_b"]
     candidates = (
-        smaller.join(larger, ["member", "block"])
+        join_repeated(smaller, larger, ["member"], max_group_rows)
         .where("size_a < size_b OR (size_a = size_b AND a < b)")
         .where(suffices("least(rest_a, rest_b)", "size_a", "size_b"))
         .select(pair)

@@ -112,8 +112,7 @@ def test_a_ticker_is_never_the_name_that_it_spells(spark):
 
 
 @pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(1, 5), Fraction(4, 5), Fraction(1)])
-def test_no_similar_pair_is_missed(spark, monkeypatch, threshold):
-    monkeypatch.setattr(similarity, "_BLOCK_SETS", 7)
+def test_no_similar_pair_is_missed(spark, threshold):
     dice = random.Random(0)
     sets = [{0, *dice.sample(range(14), dice.randint(0, 11))} for _ in range(150)]
     by_size = sorted(enumerate(sets), key=lambda entry: len(entry[1]))
@@ -123,7 +122,7 @@ def test_no_similar_pair_is_missed(spark, monkeypatch, threshold):
         for (a, one), (b, other) in combinations(by_size, 2)
         if len(one & other) >= threshold * len(one | other)
     ]
-    assert_rows(similarity.similar_sets(members, threshold), expected)
+    assert_rows(similarity.similar_sets(members, threshold, max_group_rows=7), expected)
 
 
 def test_identical_indexes_are_linked_with_each_other_and_their_neighbours(spark):
