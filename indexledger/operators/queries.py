@@ -1,4 +1,4 @@
-"""The stages of ingesting and refining, one at a time on a data folder, without writing.
+"""The stages of ingesting and refining, one at a time on a data folder, without publishing.
 
 They serve as dry runs, and for tracing a published number back to its rows.
 """
