@@ -131,11 +131,11 @@ def test_sectors_are_inferred_without_the_tickers_own_label(spark, sample_dir):
 
 
 def test_a_ticker_that_never_moves_gets_the_commonest_other_sector(spark):
-    labels = {"A3": "Rare", "B3": "Usual", "C3": "Usual", "D3": None}
+    labels = {"AA3": "Rare", "BB3": "Usual", "CC3": "Usual", "DD3": None}
     history = history_of(spark, [uploaded("03-02-2025", t, sector=s) for t, s in labels.items()])
     assert_rows(
         infer_sectors(history, min_sessions=1).select("ticker", "predicted_sector"),
-        [("A3", "Usual"), ("B3", "Rare"), ("C3", "Rare"), ("D3", "Usual")],
+        [("AA3", "Usual"), ("BB3", "Rare"), ("CC3", "Rare"), ("DD3", "Usual")],
     )
 
 
