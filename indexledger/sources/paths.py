@@ -24,6 +24,13 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(path)
 
 
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file another name."""
+    file_system, path = _resolve(spark, source)
+    if not file_system.rename(path, _resolve(spark, target)[1]):
+        raise OSError(f"could not rename {source} to {target}")
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if it does not exist."""
     file_system, path = _resolve(spark, folder)
