@@ -6,17 +6,22 @@ returns texts, ids or files, the report gives their digests.
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from indexledger.llm.decontamination import find_contamination
 from indexledger.llm.documents import text_bytes
+from indexledger.llm.language_id import identify_languages, train_language_model
 from indexledger.llm.line_dedup import apply_bitmaps, keep_bitmaps
+from indexledger.llm.lm_scoring import score_documents
 from indexledger.llm.packing import pack_pieces
 from indexledger.llm.quality_rules import judge_quality
 from indexledger.llm.sharding import assign_shards
 from indexledger.llm.simhash import near_duplicate_groups
+from indexledger.llm.substring_dedup import remove_repeats
 from indexledger.llm.tokenization import token_pieces
+from indexledger.llm.warc import read_archives, resolve_revisits, write_archives
+from indexledger.session import materialize, scratch_folder
 from indexledger.sources.tables import table_location
 
 SEQUENCE_TOKENS = 2048
@@ -41,6 +46,18 @@ def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_contamination(read_corpus_table(spark, data_dir), benchmark)
 
 
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bytes that each document loses to repeats of 400 bytes, and a digest of the rest."""
+    return remove_repeats(read_corpus_table(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+        "spans",
+    )
+
+
 def shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines each document loses as boilerplate, which, and a digest of the rest."""
     docs = read_corpus_table(spark, data_dir).select("doc_id", "text")
@@ -92,7 +109,37 @@ def mixed_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model that has not seen the third that is `held_out`."""
+    docs, held_out = read_corpus_table(spark, data_dir), _in_fold(1, folds=3)
+    predicted = identify_languages(docs, train_language_model(docs.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under models that have not seen the seventh that is `held_out`."""
+    scored = score_documents(read_corpus_table(spark, data_dir), training=~_in_fold(2, folds=7))
+    return scored.withColumn("training", ~F.col("training")).withColumnRenamed("training", "held_out")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the pages to WARC files in scratch space, and report what reading them back finds."""
+    location = scratch_folder(spark, "archives")
+    write_archives(read_corpus_table(spark, data_dir, "pages"), location)
+    digests = {"payload_bytes": F.length("payload").cast("long"), "payload_digest": F.sha1("payload")}
+    records = read_archives(spark, location).withColumns(digests)
+    index = records.select("record_id", "record_type", "page_id", "refers_to", "problem", *digests)
+    return resolve_revisits(materialize(index, "archive-index"), list(digests)).select(
+        "page_id", *digests, "record_type", F.col("original_page_id").alias("refers_to"), "problem"
+    )
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash in hexadecimal, and the smallest id of its group of near copies."""
     groups = near_duplicate_groups(read_corpus_table(spark, data_dir))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def _in_fold(fold: int, folds: int) -> Column:
+    """Whether the CRC-32 of a document's id leaves that remainder. A null id is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
