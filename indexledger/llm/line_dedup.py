@@ -30,14 +30,14 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -> Dat
     """
     lines = materialize(_hashed_lines(docs, min_chars), "line-hashes")
     run = [*_HASH, "piece"]
-    newest_first = [F.desc_nulls_last("doc_id"), F.col("line_no")]
+    largest_first = F.desc_nulls_last("doc_id")
     # Both windows ride on this one sort; neither shuffles again.
     ordered = (
         _split_hot_lines(lines, min_docs)
         .repartitionByRange(*run)
-        .sortWithinPartitions(*run, *newest_first)
+        .sortWithinPartitions(*run, largest_first, "line_no")
     )
-    stream = Window.partitionBy(*run).orderBy(*newest_first)
+    stream = Window.partitionBy(*run).orderBy(largest_first)
     holder_no = F.when(F.col("doc_id").isNotNull(), F.dense_rank().over(stream))
     dropped = (
         ordered.withColumns({"first_id": F.first("doc_id").over(stream), "holder_no": holder_no})
