@@ -1,11 +1,13 @@
 """Loose snapshot files that still carry the column labels of the pages they came from."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from indexledger import schemas
-from indexledger.sources.paths import source_file
+from indexledger.sources.checked_files import read_checked
 
 # The label under which collectors write each snapshot column.
 FILE_LABELS = {
@@ -19,8 +21,12 @@ FILE_LABELS = {
     "sector_weight_pct": "Setor - Part. (%)",
     "sector_cum_weight_pct": "Setor - Part. (%)Acum.",
 }
-# Stands in for a column that a file lacks. Every column type can hold it exactly.
-_ABSENT = -(2**52) + 1
+
+
+def labelled_schema(labels: Mapping[str, str]) -> T.StructType:
+    """The schema of files that have these snapshot columns under these labels."""
+    types = {label: schemas.UPLOADED_ROWS[name].dataType for name, label in labels.items()}
+    return schemas.schema_of(**types)
 
 
 def read_loose_files(spark: SparkSession, root: str, index_code: str | None = None) -> DataFrame:
@@ -30,35 +36,10 @@ def read_loose_files(spark: SparkSession, root: str, index_code: str | None = No
     Raises a `SchemaError` if any one file lacks an expected label.
     """
     labels = FILE_LABELS if index_code else {"index_code": "index_code", **FILE_LABELS}
-    schema = T.StructType(
-        [T.StructField(label, schemas.UPLOADED_ROWS[n].dataType) for n, label in labels.items()]
-    )
-    _require_labels(spark, root, schema)
-    rows = _scan(spark, root, schema).toDF(*labels)
+    rows = read_checked(spark, labelled_schema(labels), root).toDF(*labels)
     return rows.select(F.lit(index_code).alias("index_code"), "*") if index_code else rows
 
 
 def with_file_labels(rows: DataFrame) -> DataFrame:
     """Rename snapshot columns to the collectors' labels, for consumers that still expect them."""
     return rows.withColumnsRenamed(FILE_LABELS)
-
-
-def _scan(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(root, recursiveFileLookup=True)
-
-
-def _require_labels(spark: SparkSession, root: str, schema: T.StructType) -> None:
-    """Check the files one by one; a declared schema alone would read a missing label as null.
-
-    With a column default, such a file shows a marker instead. The filter on the marker lets the
-    scan skip intact files by their statistics, and only suspects have their schema inspected.
-    """
-    marked, suspect = T.StructType(), []
-    for field in schema:
-        marker = f"CAST('{_ABSENT}' AS {field.dataType.simpleString()})"
-        default = {"EXISTS_DEFAULT": marker, "CURRENT_DEFAULT": marker}
-        marked.add(field.name, field.dataType, metadata=default)
-        suspect.append(f"{schemas.quoted(field.name)} = {marker}")
-    suspects = _scan(spark, root, marked).where(" OR ".join(suspect)).select(source_file())
-    for (file,) in suspects.distinct().toLocalIterator():
-        schemas.check_schema(spark.read.parquet(file).schema, schema, file)

@@ -1,5 +1,6 @@
 """Locations on any file system that Spark can reach."""
 
+import re
 from contextlib import closing
 
 from pyspark.sql import Column, SparkSession
@@ -18,6 +19,17 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def literal_pattern(location: str) -> str:
+    """The location as a reader's pattern that matches nothing else."""
+    return re.sub(r"([\\{}\[\]*?])", r"\\\1", location)
+
+
+def matches_anything(spark: SparkSession, pattern: str) -> bool:
+    """Whether a file or folder fits a pattern with wildcards."""
+    file_system, path = _resolve(spark, pattern)
+    return bool(file_system.globStatus(path))
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents, unless they exist."""
     file_system, path = _resolve(spark, folder)
@@ -46,11 +58,25 @@ def require_replaceable(spark: SparkSession, folder: str, prefix: str) -> None:
             raise FileExistsError(f"{folder} holds other data, such as {name!r}")
 
 
-def set_flag(spark: SparkSession, file: str, raised: bool) -> None:
-    """Record a yes or no that outlives the process, as a file of one byte or of none."""
+def write_text(spark: SparkSession, file: str, text: str) -> None:
+    """Write a small file, in place of any of that name."""
     file_system, path = _resolve(spark, file)
     with closing(file_system.create(path, True)) as stream:
-        stream.write(b"1" if raised else b"")
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, file: str) -> str:
+    """The content of a small file; empty if there is none."""
+    file_system, path = _resolve(spark, file)
+    if not file_system.exists(path):
+        return ""
+    with closing(file_system.open(path)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def set_flag(spark: SparkSession, file: str, raised: bool) -> None:
+    """Record a yes or no that outlives the process, as a file of one byte or of none."""
+    write_text(spark, file, "1" if raised else "")
 
 
 def flag_is_raised(spark: SparkSession, file: str) -> bool:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from indexledger import schemas
+from indexledger.sources.checked_files import read_checked
 
 TABLE_SCHEMAS = {
     "snapshot_rows": schemas.UPLOADED_ROWS,
@@ -30,5 +31,5 @@ def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_uploads(spark: SparkSession, location: str) -> DataFrame:
-    """Read uploaded snapshot files from anywhere, in folders of any depth."""
-    return spark.read.schema(schemas.UPLOADED_ROWS).parquet(location, recursiveFileLookup=True)
+    """Read uploaded snapshot files in folders of any depth. Other files raise a `SchemaError`."""
+    return read_checked(spark, schemas.UPLOADED_ROWS, location)

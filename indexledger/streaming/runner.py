@@ -1,7 +1,6 @@
 """What all streams share: a file source, a trigger, a checkpoint and a batch handler."""
 
 import logging
-import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -9,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from indexledger.sources.paths import exists
+from indexledger.sources.checked_files import failing_on_markers, read_checked, with_markers
+from indexledger.sources.paths import exists, literal_pattern
 
 log = logging.getLogger(__name__)
 
@@ -36,18 +36,23 @@ class StreamSettings:
     max_files_per_batch: int | None = None
 
     def read(self, spark: SparkSession, location: str, schema: StructType) -> DataFrame:
-        """Stream the Parquet files at a location: a single file, or a folder of any depth."""
+        """Stream the Parquet files at a location: a single file, or a folder of any depth.
+
+        A file that lacks a column keeps a new stream from starting, or fails the batch it is in.
+        """
         if not exists(spark, location):
             log.warning("nothing exists at %s yet", location)
-        reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+        elif not exists(spark, f"{self.state}/checkpoint"):
+            read_checked(spark, schema, literal_pattern(location))
+        reader = spark.readStream.schema(with_markers(schema)).option("recursiveFileLookup", True)
         # By default a file is skipped if it arrives with a modification time over a week old.
         reader = reader.option("maxFileAge", "36500d")
         if self.max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
         # As a pattern, the location may also be a single file or not exist yet.
         parent, slash, name = location.rstrip("/").rpartition("/")
-        literal = re.sub(r"([\\{}\[\]*?,])", r"\\\1", name)
-        return reader.parquet(f"{parent}{slash}{{{literal}}}")
+        literal = literal_pattern(name).replace(",", r"\,")
+        return failing_on_markers(reader.parquet(f"{parent}{slash}{{{literal}}}"), schema)
 
     def start(
         self, stream: DataFrame, handle: Callable[[Batch], None], output_mode: str = "append"

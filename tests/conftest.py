@@ -1,11 +1,12 @@
 import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from indexledger.registry import named_queries
 from indexledger.session import build_session
 from indexledger.sources.published_table import PublishedTable
 from tests.odd_tables import odd_tables, write_tables
@@ -47,6 +48,17 @@ def data_dir(request: pytest.FixtureRequest) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def answer(spark: SparkSession, tmp_path: Path) -> Callable[..., DataFrame]:
+    """Run a query by name on a data folder of the given rows."""
+
+    def run(name: str, snapshot_rows: list[dict] | None = None, **tables: list[dict]) -> DataFrame:
+        data_dir = write_tables(tmp_path, snapshot_rows=snapshot_rows or [], **tables)
+        return named_queries()[name](spark, data_dir)
+
+    return run
+
+
 @pytest.fixture
 def table_name() -> str:
     return f"refined_{uuid.uuid4().hex}"

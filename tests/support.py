@@ -1,8 +1,9 @@
 """Helpers for building small inputs and comparing results."""
 
 import math
-from collections.abc import Iterable, Sequence
-from datetime import datetime
+import uuid
+from collections.abc import Callable, Iterable, Sequence
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import duckdb
@@ -13,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from indexledger import schemas
+from indexledger.sources.loose_files import FILE_LABELS, labelled_schema
 
 
 def write_parquet(path: Path, rows: Sequence[dict], schema: StructType) -> None:
@@ -21,6 +23,13 @@ def write_parquet(path: Path, rows: Sequence[dict], schema: StructType) -> None:
     pq.write_table(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), path)
 
 
+def write_loose_file(path: Path, rows: Sequence[dict], without: str | None = None) -> None:
+    """Write uploaded rows under the collector's labels, perhaps without one column."""
+    labels = {name: label for name, label in FILE_LABELS.items() if name != without}
+    labelled = [{label: row.get(name) for name, label in labels.items()} for row in rows]
+    write_parquet(path, labelled, labelled_schema(labels))
+
+
 def read_parquet(data_dir: str, name: str) -> list[dict]:
     """The rows of one table of a data folder."""
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
@@ -51,6 +60,16 @@ def uploaded(date_text: str | None, ticker: str | None = "ALFA3", **values: obje
     }
 
 
+def march(day: int) -> date:
+    """A day of March 2025, which began on a Saturday. Days beyond 1 to 31 lie in other months."""
+    return date(2025, 3, 1) + timedelta(day - 1)
+
+
+def held(day: int, ticker: str | None = "ALFA3", **values: object) -> dict:
+    """An uploaded row of a day of `march`."""
+    return uploaded(f"{march(day):%d-%m-%Y}", ticker, **values)
+
+
 def history_of(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
     """A DataFrame of uploaded snapshot rows."""
     return frame(spark, rows, schemas.UPLOADED_ROWS)
@@ -62,6 +81,18 @@ def data_files(folder: Path | str) -> set[str]:
     return {str(path.relative_to(root)) for path in root.rglob("part-*.parquet")}
 
 
+def jobs_run_by(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many Spark jobs an action starts."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
 def assert_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) -> None:
     """Compare as multisets. Doubles may differ by rounding error, and NaN equals NaN."""
     found, wanted = _ordered(actual), _ordered(expected)
