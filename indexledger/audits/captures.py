@@ -8,7 +8,7 @@ from indexledger.operators import views
 from indexledger.operators.groups import with_group_aggregates
 from indexledger.operators.holdings import SNAPSHOT
 from indexledger.session import materialize
-from indexledger.sources.pages import VIEW_LABELS, page_tables
+from indexledger.sources.pages import VIEW_LABELS, column_labels, page_tables
 
 _JOIN_PROBLEM = """
     CASE
@@ -66,6 +66,7 @@ def header_layouts(pages: DataFrame) -> DataFrame:
     """
     layouts = (
         page_tables(pages, SNAPSHOT)
+        .withColumn("labels", column_labels())
         .groupBy("view_name", F.array_join("labels", "|", "").alias("layout"))
         .agg(
             F.expr("count(*) AS page_count"),

@@ -6,7 +6,9 @@ this step runs in Python. It yields only text; labels, footers and numbers are l
 
 import re
 from collections.abc import Iterable, Iterator
+from decimal import Decimal
 from html import unescape
+from typing import NamedTuple
 
 import pyarrow as pa
 
@@ -14,6 +16,8 @@ import pyarrow as pa
 _Token = tuple[str, str, str, str]
 # Attributes and pieces of text.
 _Cell = tuple[str, list[str]]
+# The first column that a cell covers, the one after its last, and its text.
+_Placed = tuple[int, int, str | None]
 
 _TOKEN = re.compile(
     r"""
@@ -29,13 +33,23 @@ _TOKEN = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _DISPLAY_NONE = re.compile(r"display\s*:\s*none", re.IGNORECASE)
-_SPAN = re.compile(r"\s*0*([1-9][0-9]{0,8})")
+_SPAN = re.compile(r"\s*0*([1-9][0-9]*)")
 
 # How deep each part of a table stands. A part ends where one of the same depth or less begins.
 _DEPTH = {"table": 0, "thead": 1, "tbody": 1, "tfoot": 1, "tr": 2, "td": 3, "th": 3}
-# From the HTML standard: the elements that have no content, and the widest span of a cell.
+# From the HTML standard: the elements that have no content.
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
-_MAX_COLSPAN = 1000
+
+
+class Grid(NamedTuple):
+    """A table in runs of neighbouring columns within which no cell starts or ends.
+
+    Run `n` covers the columns from `edges[n]` up to `edges[n + 1]`, and each row has one text per
+    run. So a grid takes no more room for a span of a billion columns than for one of two.
+    """
+
+    edges: list[int]
+    rows: list[list[str | None]]
 
 
 def _attribute(attributes: str, wanted: str) -> str:
@@ -47,7 +61,8 @@ def _attribute(attributes: str, wanted: str) -> str:
 
 def _span(attributes: str, name: str) -> int:
     number = _SPAN.match(_attribute(attributes, name))
-    return int(number[1]) if number else 1
+    # Unlike `int`, `Decimal` reads any number of digits.
+    return int(Decimal(number[1])) if number else 1
 
 
 def _visible(tokens: Iterable[_Token]) -> Iterator[_Token]:
@@ -105,37 +120,58 @@ def _table_rows(tokens: Iterable[_Token]) -> list[list[_Cell]]:
     return [row for rows in sections.values() for row in rows]
 
 
-def table_grid(html: str | None) -> list[list[str | None]]:
+def _place(rows: list[list[_Cell]]) -> list[list[_Placed]]:
+    """For each row, the cells that cover it. Each starts in the first column that is still free."""
+    placed: list[list[_Placed]] = [[] for _ in rows]
+    for row_no, (cells, covering) in enumerate(zip(rows, placed)):
+        from_above = sorted((cell[:2] for cell in covering), reverse=True)
+        column = 0
+        for attributes, pieces in cells:
+            while from_above and from_above[-1][0] <= column:
+                column = max(column, from_above.pop()[1])
+            text = " ".join("".join(pieces).split()) or None
+            cell = column, column + 1, text
+            if "span" in attributes.lower():
+                cell = column, column + _span(attributes, "colspan"), text
+                for below in placed[row_no + 1 : row_no + _span(attributes, "rowspan")]:
+                    below.append(cell)
+            covering.append(cell)
+            column = cell[1]
+    return placed
+
+
+def table_grid(html: str | None) -> Grid:
     """Return the page's first table as rows of equal width, or no rows if it has no table.
 
-    A spanning cell repeats in every position it covers. Text has its tags removed, its entities
-    decoded and its white space collapsed; empty and missing cells are `None`.
+    A spanning cell repeats in every run it covers; where two overlap, the earlier shows. Text has
+    its tags removed, its entities decoded and its white space collapsed; empty and missing cells
+    are `None`.
     """
-    if not html:
-        return []
+    html = html or ""
     # A cell ends where the next begins, so that end tag says nothing. It is every third tag.
     tokens = _TOKEN.findall(html.replace("</td><td", "<td"))
-    rows = _table_rows(_visible(tokens) if _DISPLAY_NONE.search(html) else tokens)
-    placed: list[dict[int, str | None]] = [{} for _ in rows]
-    for row_no, (cells, taken) in enumerate(zip(rows, placed)):
-        column = 0
-        for attributes, pieces in cells:
-            text = " ".join("".join(pieces).split()) or None
-            while column in taken:
-                column += 1
-            taken[column] = text
-            if "span" in attributes.lower():
-                width = min(_span(attributes, "colspan"), _MAX_COLSPAN)
-                for covered in placed[row_no : row_no + _span(attributes, "rowspan")]:
-                    for position in range(column, column + width):
-                        covered.setdefault(position, text)
-    columns = range(max((max(row) + 1 for row in placed if row), default=0))
-    return [[row.get(column) for column in columns] for row in placed]
+    placed = _place(_table_rows(_visible(tokens) if _DISPLAY_NONE.search(html) else tokens))
+    edges = sorted({0, *(end for cells in placed for _, end, _ in cells)})
+    run_at = {edge: run for run, edge in enumerate(edges)}
+    rows = [[None] * (len(edges) - 1) for _ in placed]
+    for row, cells in zip(rows, placed):
+        for start, end, text in reversed(cells):
+            for run in range(run_at[start], run_at[end]):
+                row[run] = text
+    return Grid(edges, rows)
 
 
 def replace_html_with_grid(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Swap the `html` column of each batch for a last column, `grid`."""
+    """Swap the `html` column of each batch for two last columns, `edges` and `grid`.
+
+    An edge that does not fit 32 bits is null.
+    """
     for batch in batches:
         grids = [table_grid(page.as_py()) for page in batch.column("html")]
-        column = pa.array(grids, pa.list_(pa.list_(pa.string())))
-        yield batch.drop_columns("html").append_column("grid", column)
+        edges = [[edge if edge < 2**31 else None for edge in grid.edges] for grid in grids]
+        rows = [grid.rows for grid in grids]
+        yield (
+            batch.drop_columns("html")
+            .append_column("edges", pa.array(edges, pa.list_(pa.int32())))
+            .append_column("grid", pa.array(rows, pa.list_(pa.list_(pa.string()))))
+        )

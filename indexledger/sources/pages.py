@@ -13,6 +13,7 @@ from indexledger.operators.calendar import stamp_session
 from indexledger.operators.views import FOOTER_ROWS
 from indexledger.session import spread_over_cores
 from indexledger.sources import html_grid
+from indexledger.sources.checked_files import read_checked
 from indexledger.sources.paths import source_file
 
 # The page reader travels with each task, so executors need no copy of this package.
@@ -34,11 +35,13 @@ VIEW_LABELS = {
         "cum_weight_text": "Part. (%)Acum.",
     },
 }
+# A wide run is numbered in parts of this many columns, so that no array has to hold them all.
+_COLUMNS_AT_ONCE = 10_000
 
 
 def read_pages(spark: SparkSession, location: str) -> DataFrame:
-    """Read stored pages with their declared schema."""
-    return spark.read.schema(schemas.PAGES).parquet(location)
+    """Read stored pages with their declared schema, which every file must have."""
+    return read_checked(spark, schemas.PAGES, location, recursive=False)
 
 
 def read_html_files(spark: SparkSession, root: str, day: date | None = None) -> DataFrame:
@@ -68,27 +71,53 @@ def page_tables(pages: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per page: `view_name`, the `keep` columns, and its table's `labels` and `rows`.
 
     The sector view has two header rows and every other view one. `labels` is null for a page
-    without a table or without all its header rows.
+    without a table or without all its header rows. Labels and cells stand for runs of columns,
+    which `run_edge` places.
     """
     needed = spread_over_cores(pages.select("view_name", *keep, "html"))
-    schema = schemas.schema_of(*needed.schema[:-1], grid=T.ArrayType(T.ArrayType(schemas.TEXT)))
+    schema = schemas.schema_of(
+        *needed.schema[:-1],
+        edges=T.ArrayType(schemas.INT),
+        grid=T.ArrayType(T.ArrayType(schemas.TEXT)),
+    )
     header_rows = F.expr("if(view_name = 'sector', 2, 1)")
     return needed.mapInArrow(html_grid.replace_html_with_grid, schema).select(
         "view_name",
         *keep,
+        "edges",
         flatten_header(F.get("grid", 0), F.get("grid", header_rows - 1)).alias("labels"),
         F.slice("grid", header_rows + 1, F.size("grid")).alias("rows"),
     )
 
 
+def run_edge(run_no: Column) -> Column:
+    """In `page_tables`, the first column of a run. A table too wide to number fails the job."""
+    too_wide = F.raise_error("a table has more columns than 32 bits can number")
+    return F.coalesce(F.get("edges", run_no), too_wide)
+
+
+def column_labels() -> Column:
+    """In `page_tables`, the label of each single column."""
+
+    def repeated(label: Column, run_no: Column) -> Column:
+        return F.array_repeat(label, run_edge(run_no + 1) - run_edge(run_no))
+
+    return F.flatten(F.transform("labels", repeated))
+
+
 def page_cells(pages: DataFrame) -> DataFrame:
     """Every cell below the header with its label, footers and unknown columns included."""
+    run_no, part = F.col("run_no"), F.col("part")
+    last = run_edge(run_no + 1) - 1
+    last_of_part = part + F.least(last - part, F.lit(_COLUMNS_AT_ONCE - 1))
     return (
         page_tables(pages, ["page_id"])
         .selectExpr("*", "size(rows) AS row_count", "posexplode(rows) AS (row_no, cells)")
-        .selectExpr("*", "posexplode(cells) AS (col_no, cell_text)")
+        .selectExpr("*", "posexplode(cells) AS (run_no, cell_text)")
+        .withColumn("part", F.explode(F.sequence(run_edge(run_no), last, F.lit(_COLUMNS_AT_ONCE))))
+        .withColumn("col_no", F.explode(F.sequence(part, last_of_part)))
         .selectExpr(
-            "page_id", "row_no", "col_no", "row_count", "labels[col_no] AS label", "cell_text"
+            "page_id", "row_no", "col_no", "row_count", "labels[run_no] AS label", "cell_text"
         )
     )
 

@@ -1,6 +1,7 @@
 """The page reader. The markup here is made up, and much of it deliberately malformed."""
 
 import time
+from itertools import pairwise
 
 import pytest
 from hypothesis import given, settings
@@ -54,10 +55,16 @@ CASES = {
 }
 
 
+def cells_of(html):
+    edges, rows = table_grid(html)
+    widths = [end - start for start, end in pairwise(edges)]
+    return [[text for text, width in zip(row, widths) for _ in range(width)] for row in rows]
+
+
 @pytest.mark.parametrize("name", CASES)
 def test_known_markup(name):
     html, expected = CASES[name]
-    assert table_grid(html) == expected
+    assert cells_of(html) == expected
 
 
 def element(tags, attributes, content, optional_end=False):
@@ -87,7 +94,7 @@ TABLE = tables(INLINE | INLINE | tables(TEXT))
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
 @given(st.lists(TABLE | element(["div"], [], TABLE) | TEXT, min_size=1, max_size=3).map("".join))
 def test_agrees_with_a_tree_built_by_the_standard_library(html):
-    assert table_grid(html) == brute_force.grid(html)
+    assert cells_of(html) == brute_force.grid(html)
 
 
 @pytest.mark.parametrize("piece", ["<a ", "<", "<!--", '<a b="', "<script>", "</b>", "<a b= ", "&"])
