@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from indexledger import schemas
 from indexledger.operators.quality import DEFAULT_RULES, Rule, evaluate_rules, observe_columns
+from indexledger.session import small_frame
 from indexledger.sources.partitioned import PartitionedDataset
 
 log = logging.getLogger(__name__)
@@ -52,12 +53,14 @@ class QualityCheck:
                 self._store_observations(rows)
 
     def _report_rules(self, rows: DataFrame) -> None:
-        outcomes = evaluate_rules(rows, self.rules)
-        for name, observed, passed in outcomes.collect():
+        evaluated = evaluate_rules(rows, self.rules)
+        outcomes = evaluated.collect()
+        for name, observed, passed in outcomes:
             level, verdict = (logging.INFO, "passed") if passed else (logging.WARNING, "failed")
             log.log(level, "%s: rule %s %s at %s", self.context_name, name, verdict, observed)
         if self.results_location:
-            stamped = self._in_context(outcomes).withColumn("checked_at", F.current_timestamp())
+            known = small_frame(rows.sparkSession, outcomes, evaluated.schema).coalesce(1)
+            stamped = self._in_context(known).withColumn("checked_at", F.current_timestamp())
             stamped.write.parquet(self.results_location, mode="append")
 
     def _store_observations(self, rows: DataFrame) -> None:

@@ -1,6 +1,6 @@
 """A Parquet dataset whose partitions are read and replaced one by one."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from datetime import date
 from math import ceil
@@ -15,9 +15,12 @@ from indexledger.schemas import LONG, conform, schema_of
 from indexledger.session import session_setting, shuffle_tasks, small_frame
 from indexledger.sources.paths import child_names, flag_is_raised, require_replaceable, set_flag
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _HOT_FRACTION = 0.1
 
+# The number of rows for each value of a leading partition column.
+Counts = Mapping[object, int]
+
 
 class UnfinishedMergeError(RuntimeError):
     """A merge is swapping partitions, or stopped while it did, so some may be missing."""
@@ -25,15 +28,15 @@ class UnfinishedMergeError(RuntimeError):
 
 @contextmanager
 def clustered_for_write(
-    rows: DataFrame, partition_by: Sequence[str], count_first: bool = False
+    rows: DataFrame, partition_by: Sequence[str], counts: Counts | None = None
 ) -> Iterator[DataFrame]:
     """Arrange rows for a partitioned write: one file for a small partition, many for a hot one.
 
     Spark splits a partition that has too many bytes. That misses the copies that a join multiplies,
-    as they compress to almost nothing. `count_first` finds them, at the price of another pass.
+    as they compress to almost nothing. For rows from a join, pass their `counts`.
     """
-    if count_first:
-        salted = _salt_hot_values(rows, partition_by[0])
+    if counts:
+        salted = _salt_hot_values(rows, partition_by[0], counts)
         clustered = salted.hint("rebalance", *partition_by, "_piece").drop("_piece")
     else:
         clustered = rows.hint("rebalance", *partition_by)
@@ -43,10 +46,9 @@ def clustered_for_write(
         yield clustered
 
 
-def _salt_hot_values(rows: DataFrame, column: str) -> DataFrame:
+def _salt_hot_values(rows: DataFrame, column: str, counts: Counts) -> DataFrame:
     """Add `_piece`, which divides each hot value of `column` into one task's share of rows."""
     spark = rows.sparkSession
-    counts = dict(rows.groupBy(column).count().collect())
     total = sum(counts.values())
     share = max(total / shuffle_tasks(spark), MAX_GROUP_ROWS)
     limit = max(share, _HOT_FRACTION * total)
@@ -69,9 +71,8 @@ def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
 class PartitionedDataset:
     """Snappy Parquet under one root, with a declared schema and a single writer at a time.
 
-    The leading partition column must have few values, such as dates or a fixed number of
-    buckets: those values, and nothing else, are listed outside Spark's tasks. If the dataset is
-    `fed_by_join`, its rows are counted before they are written; see `clustered_for_write`.
+    The leading partition column must have few values, such as dates: those values, and nothing
+    else, are listed outside Spark's tasks. For the `counts` of a write, see `clustered_for_write`.
     """
 
     def __init__(
@@ -80,13 +81,11 @@ class PartitionedDataset:
         root: str,
         schema: StructType,
         partition_by: Sequence[str] = ("session_date",),
-        fed_by_join: bool = False,
     ) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
         self.partition_by = list(partition_by)
-        self._fed_by_join = fed_by_join
         self._prefix = f"{self.partition_by[0]}="
         self._merged_rows = f"{self.root}/_merge/rows"
         self._merge_pending = f"{self.root}/_merge/pending"
@@ -106,22 +105,29 @@ class PartitionedDataset:
 
     def dates(self) -> list[date]:
         """The stored dates, oldest first, taken from folder names without opening a file."""
-        return sorted(map(date.fromisoformat, self._folders().keys() - {_NULL_PARTITION}))
+        return sorted(map(date.fromisoformat, self._folders().keys() - {NULL_PARTITION}))
 
     def partitions_of(self, rows: DataFrame) -> list:
         """The values of the leading partition column that occur in `rows`."""
         return [row[0] for row in rows.select(self.partition_by[0]).distinct().collect()]
 
-    def replace_partitions(self, rows: DataFrame) -> None:
+    def count_partitions(self, rows: DataFrame) -> Counts:
+        """The same values, each with its number of rows."""
+        return dict(rows.groupBy(self.partition_by[0]).count().collect())
+
+    def replace_partitions(self, rows: DataFrame, counts: Counts | None = None) -> None:
         """Replace the partitions that occur in `rows` and keep all others.
 
         The new files are staged and swapped in only after every task has succeeded, so no
         partition is ever half-written.
         """
-        self._overwrite(rows, "dynamic")
+        self._overwrite(rows, "dynamic", counts)
 
     def merge_partitions(
-        self, partitions: Sequence[object], merge: Callable[[DataFrame], DataFrame]
+        self,
+        partitions: Sequence[object],
+        merge: Callable[[DataFrame], DataFrame],
+        counts: Counts | None = None,
     ) -> None:
         """Replace some partitions with what `merge` makes of their stored rows.
 
@@ -131,16 +137,17 @@ class PartitionedDataset:
         self.finish_merge()
         merged = merge(self.read(partitions))
         if not self._folders(partitions):
-            self.replace_partitions(merged)
+            self.replace_partitions(merged, counts)
             return
         conform(merged, self.schema).write.parquet(self._merged_rows, mode="overwrite")
         set_flag(self.spark, self._merge_pending, True)
-        self.finish_merge()
+        self.finish_merge(counts)
 
-    def finish_merge(self) -> None:
+    def finish_merge(self, counts: Counts | None = None) -> None:
         """Swap in the rows that a merge has written aside, if that is still to be done."""
         if flag_is_raised(self.spark, self._merge_pending):
-            self.replace_partitions(self.spark.read.schema(self.schema).parquet(self._merged_rows))
+            merged = self.spark.read.schema(self.schema).parquet(self._merged_rows)
+            self.replace_partitions(merged, counts)
             set_flag(self.spark, self._merge_pending, False)
 
     def replace_all(self, rows: DataFrame) -> None:
@@ -148,9 +155,9 @@ class PartitionedDataset:
         require_replaceable(self.spark, self.root, self._prefix)
         self._overwrite(rows, "static")
 
-    def _overwrite(self, rows: DataFrame, mode: str) -> None:
+    def _overwrite(self, rows: DataFrame, mode: str, counts: Counts | None = None) -> None:
         rows = conform(rows, self.schema)
-        with clustered_for_write(rows, self.partition_by, self._fed_by_join) as clustered:
+        with clustered_for_write(rows, self.partition_by, counts) as clustered:
             clustered.write.option("partitionOverwriteMode", mode).parquet(
                 self.root, mode="overwrite", partitionBy=self.partition_by, compression="snappy"
             )
@@ -166,5 +173,5 @@ class PartitionedDataset:
         }
         if partitions is None:
             return folders
-        wanted = {_NULL_PARTITION if value is None else str(value) for value in partitions}
+        wanted = {NULL_PARTITION if value is None else str(value) for value in partitions}
         return {value: folder for value, folder in folders.items() if value in wanted}

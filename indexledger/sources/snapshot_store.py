@@ -19,20 +19,24 @@ class SnapshotStore(PartitionedDataset):
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        super().__init__(spark, root, schemas.SNAPSHOTS, fed_by_join=True)
+        super().__init__(spark, root, schemas.SNAPSHOTS)
 
     def read_newest(self, count: int, as_of: date | None = None) -> DataFrame:
         """Read only the `count` newest dates that are not after `as_of`."""
         return self.read([day for day in self.dates() if day <= (as_of or date.max)][-count:])
 
     def replace_snapshots(self, snapshots: DataFrame) -> list[date]:
-        """Replace the given indexes on the given dates, keep all else, and return those dates."""
+        """Replace the given indexes on the given dates, keep all else, and return those dates.
+
+        Only rows replace rows. A collection run that brought none for an index, say because one
+        of its views was missing, does not erase the snapshot that an earlier run stored.
+        """
         replaced = snapshots.select(SNAPSHOT).distinct()
 
         def merge(stored: DataFrame) -> DataFrame:
             return join_groups(stored, replaced, SNAPSHOT, "left_anti").unionByName(snapshots)
 
         with persisted(snapshots):
-            dates = sorted(self.partitions_of(snapshots))
-            self.merge_partitions(dates, merge)
-        return dates
+            counts = self.count_partitions(snapshots)
+            self.merge_partitions(list(counts), merge, counts)
+        return sorted(counts)

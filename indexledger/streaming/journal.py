@@ -20,10 +20,11 @@ class Journal(PartitionedDataset):
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType) -> None:
         with_batch = schemas.schema_of(*schema, batch_id=schemas.LONG)
-        super().__init__(spark, root, with_batch, ["session_date", "batch_id"], fed_by_join=True)
+        super().__init__(spark, root, with_batch, ["session_date", "batch_id"])
 
     def record(self, rows: DataFrame, batch_id: int) -> list[date]:
         """Store a batch's rows and return their dates. A replay overwrites its earlier self."""
         with persisted(rows):
-            self.replace_partitions(rows.withColumn("batch_id", F.lit(batch_id)))
-            return self.partitions_of(rows)
+            counts = self.count_partitions(rows)
+            self.replace_partitions(rows.withColumn("batch_id", F.lit(batch_id)), counts)
+        return list(counts)

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from indexledger import schemas
 from indexledger.analytics.queries import top_movers
 from indexledger.operators import calendar, change
 from indexledger.operators.groups import with_group_aggregates
@@ -77,7 +78,7 @@ def test_only_a_date_above_the_advised_task_size_is_written_by_many_tasks(spark,
 def test_a_mass_of_identical_rows_is_written_whole_by_several_tasks(spark, tmp_path):
     copies = spark.range(1_500_000, numPartitions=16).selectExpr("DATE '2025-01-01' session_date")
     store = SnapshotStore(spark, str(tmp_path))
-    store.replace_all(copies)
+    store.replace_snapshots(schemas.conform(copies, schemas.SNAPSHOTS))
     assert len(data_files(tmp_path)) > 2
     assert store.read().count() == 1_500_000
 

@@ -6,7 +6,6 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from indexledger import schemas
 from indexledger.operators import calendar
@@ -20,23 +19,16 @@ from indexledger.sources.tables import read_history
 from indexledger.sources.upload_store import UploadStore
 from tests import golden
 from tests.golden import FRIDAY, MONDAY, THURSDAY
-from tests.support import assert_rows, data_files, history_of, uploaded, write_parquet
+from tests.support import assert_rows, data_files, history_of, uploaded, write_loose_file
 
 EARLY, NOON, LATE = (datetime(2025, 3, 1, hour) for hour in (9, 12, 18))
 
 
-def write_loose_file(path, rows, without=None):
-    labels = {name: label for name, label in FILE_LABELS.items() if name != without}
-    fields = [StructField(label, schemas.UPLOADED_ROWS[n].dataType) for n, label in labels.items()]
-    labelled = [{label: row.get(name) for name, label in labels.items()} for row in rows]
-    write_parquet(path, labelled, StructType(fields))
-
-
 @contextmanager
 def stopped_in_the_swap():
     """Stop a write at its worst moment: an old partition is gone and the new one not yet there."""
 
-    def lose_a_partition(dataset, rows):
+    def lose_a_partition(dataset, rows, counts):
         value = min(dataset.partitions_of(rows), key=str)
         folder = Path(dataset.root) / f"{dataset.partition_by[0]}={value}"
         lost = folder if folder.exists() else next(Path(dataset.root).glob("*=__*"))
