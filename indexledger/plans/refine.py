@@ -54,7 +54,10 @@ def backfill(
     holds are withdrawn.
     """
     sessions = calendar.list_sessions(history)
-    return refresh_dates(history, sessions, [*sessions, *table.dates()], table, check)
+    with persisted(change.change_on_dates(history, sessions, sessions)) as refined:
+        check.report(refined)
+        table.replace_all(refined, sessions)
+    return sessions
 
 
 def refresh_dates(

@@ -1,18 +1,25 @@
 """A dated Parquet table in the session's catalog, kept in step with its files."""
 
-import hashlib
+import json
 from collections.abc import Iterable, Sequence
 from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from indexledger.operators.calendar import list_sessions, on_sessions
+from indexledger.operators.calendar import list_sessions
 from indexledger.schemas import SchemaError, conform, quoted
-from indexledger.session import persisted
-from indexledger.sources.partitioned import PartitionedDataset, batched_listing, clustered_for_write
-from indexledger.sources.paths import child_names, make_folder, qualified
+from indexledger.session import persisted, session_setting
+from indexledger.sources import paths
+from indexledger.sources.partition_folders import (
+    FULL_VALUE,
+    Partition,
+    list_partitions,
+    stored_stand_ins,
+    with_stand_ins,
+)
+from indexledger.sources.partitioned import NULL_PARTITION, PartitionedDataset, batched_listing
 
 BY_DATE = ("session_date",)
 BY_DATE_AND_COMPANY = ("session_date", "company")
@@ -22,10 +29,8 @@ _WIDENINGS = (
     (T.ByteType(), T.ShortType(), T.IntegerType(), T.LongType()),
     (T.FloatType(), T.DoubleType()),
 )
-# The longest name that common file systems accept, and the characters that Spark escapes as
-# three bytes in the name of a partition folder.
-_MAX_FOLDER_BYTES = 255
-_ESCAPED_IN_FOLDERS = r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]"""
+_SCHEMA_FILE = "_schema.json"
+_PARTITIONS_PER_STATEMENT = 1000
 
 
 class PublishedTable:
@@ -33,6 +38,7 @@ class PublishedTable:
 
     The first write creates the catalog entry with the given partitioning; a table or a location
     that already holds data keeps its own. Later writes add new columns and widen numeric ones.
+    All that the entry says is stored with the data too, so a new catalog can take the table over.
     """
 
     def __init__(
@@ -41,21 +47,31 @@ class PublishedTable:
         if spark.catalog.tableExists(name):
             partition_by = _existing_partitioning(spark, name, location)
         elif stored := _first_filled_date(spark, location):
-            finer = {child.split("=")[0] for child in child_names(spark, stored) if "=" in child}
+            finer = {child.split("=")[0] for child in paths.child_names(spark, stored) if "=" in child}
             partition_by = (*BY_DATE, *finer)
         if tuple(partition_by[:1]) != BY_DATE or len(partition_by) > 2:
             raise SchemaError(f"{name}: partition by session_date and at most one more column")
         self.spark = spark
         self.name = name
-        self.location = qualified(spark, location)
+        self.location = paths.qualified(spark, location)
         self.partition_by = tuple(partition_by)
 
     def exists(self) -> bool:
         """Whether the catalog knows the table."""
         return self.spark.catalog.tableExists(self.name)
 
+    def attach(self) -> bool:
+        """Enter a table that an earlier session published. Returns whether there now is one."""
+        if self.exists():
+            return True
+        stored = paths.read_text(self.spark, f"{self.location}/{_SCHEMA_FILE}")
+        if stored:
+            self._register(_types(T.StructType.fromJson(json.loads(stored))))
+        return bool(stored)
+
     def read(self) -> DataFrame:
         """Read the table by its catalog name."""
+        self.attach()
         return self.spark.table(self.name)
 
     def read_whole(self, columns: Sequence[str]) -> DataFrame:
@@ -68,94 +84,144 @@ class PublishedTable:
 
     def dates(self) -> list[date]:
         """The published dates, oldest first."""
-        if not self.exists():
+        if not self.attach():
             return []
         day = "CAST(regexp_extract(partition, '^session_date=([0-9-]+)') AS DATE) AS session_date"
         return list_sessions(self._sql("SHOW PARTITIONS IDENTIFIER(:table)").selectExpr(day))
 
     def prepare(self, incoming: T.StructType) -> T.StructType:
         """Make the catalog entry able to hold rows of `incoming`, and return its schema."""
-        types = {field.name: field.dataType for field in incoming}
-        if not self.exists():
+        types = _types(incoming)
+        if not self.attach():
+            self._refuse_other_data(types)
             self._register(types)
-            return self.read().schema
-        current = {field.name: field.dataType for field in self.read().schema}
+            return self._store_schema()
+        schema = self.spark.table(self.name).schema
+        current = _types(schema)
         widened = {name: _wider(name, old, types.get(name, old)) for name, old in current.items()}
         added = {name: new for name, new in types.items() if name not in current}
         if widened != current:
-            # The catalog cannot retype a Parquet column. Dropping an external table keeps its data.
-            self._sql("DROP TABLE IDENTIFIER(:table)")
-            self._register(widened | added)
+            self._retype(current, widened | added)
         elif added:
             self._sql(f"ALTER TABLE IDENTIFIER(:table) ADD COLUMNS ({_column_list(added)})")
-        return self.read().schema
+        else:
+            return schema
+        return self._store_schema()
 
     def replace_dates(self, rows: DataFrame, dates: Sequence[date]) -> None:
         """Publish `rows`, which cover exactly `dates`, in place of all that those dates held."""
-        rows = conform(rows, self.prepare(rows.schema))
-        if not dates:
-            return
-        if self.partition_by == BY_DATE:
-            PartitionedDataset(self.spark, self.location, rows.schema).replace_partitions(rows)
-            partitions = " ".join(map(_partition_of, dates))
-            self._sql(f"ALTER TABLE IDENTIFIER(:table) ADD IF NOT EXISTS {partitions}")
-        else:
-            with persisted(rows):
-                for day in dates:
-                    self._place_long_values(on_sessions(rows, [day]), day)
-                    self._overwrite_date(on_sessions(rows, [day]), day)
-        self.spark.catalog.refreshTable(self.name)
+        self._replace(conform(rows, self.prepare(rows.schema)), dates, whole=False)
+
+    def replace_all(self, rows: DataFrame, dates: Sequence[date]) -> None:
+        """Publish `rows`, which cover exactly `dates`, in place of all that the table held."""
+        self._replace(conform(rows, self.prepare(rows.schema)), dates, whole=True)
 
     def drop_dates(self, dates: Iterable[date]) -> None:
         """Withdraw dates: overwrite them with no rows and take them out of the catalog."""
-        unwanted = set(dates)
-        if not unwanted:
-            return
-        for day in sorted(unwanted.intersection(self.dates())):
-            self._overwrite_date(conform(self.spark.range(0), self.read().schema), day)
+        if unwanted := set(dates):
+            self._clear(sorted(unwanted.intersection(self.dates())), whole=False)
+
+    def _replace(self, rows: DataFrame, dates: Sequence[date], whole: bool) -> None:
+        """Write all dates in one job. It swaps each partition that it has rows for.
+
+        Stored partitions that get no rows are cleared before, but after the rows are computed.
+        """
+        with persisted(rows):
+            filled = self.dates() if _first_filled_date(self.spark, self.location) else []
+            outdated = set(filled).difference(dates) if whole else set()
             if self.partition_by == BY_DATE:
-                self._sql(f"ALTER TABLE IDENTIFIER(:table) DROP IF EXISTS {_partition_of(day)}")
+                clauses = list(map(_partition_of, dates))
+            else:
+                rows = with_stand_ins(rows, self.partition_by[1])
+                partitions = list(list_partitions(rows, self.partition_by[1]))
+                if not any(partition.stand_in for partition in partitions):
+                    rows = rows.drop(FULL_VALUE)
+                clauses = list(map(self._clause, partitions))
+                written = {partition[:2] for partition in partitions}
+                revisited = set(filled).intersection(dates)
+                outdated |= {day for day in revisited if not self._stored_on(day) <= written}
+            if outdated:
+                rows.count()
+                self._clear(sorted(outdated), whole)
+            if dates:
+                files = PartitionedDataset(self.spark, self.location, rows.schema, self.partition_by)
+                files.replace_partitions(rows)
+        self._alter_partitions("ADD IF NOT EXISTS", clauses)
+        self.spark.catalog.refreshTable(self.name)
 
-    def _overwrite_date(self, rows: DataFrame, day: date) -> None:
-        """A static overwrite also clears the date's sub-partitions that receive no rows."""
-        partition = _partition_of(day, *map(quoted, self.partition_by[1:]))
-        statement = f"INSERT OVERWRITE IDENTIFIER(:table) {partition} TABLE {{rows}}"
-        with clustered_for_write(rows, self.partition_by) as clustered:
-            content = clustered.drop("session_date")
-            rows.sparkSession.sql(statement, {"table": self.name}, rows=content)
+    def _stored_on(self, day: date) -> set[tuple[date, str | None]]:
+        """The date with each value of the second partition column that the catalog has for it."""
+        shown = self._sql(f"SHOW PARTITIONS IDENTIFIER(:table) {_partition_of(day)}").collect()
+        values = (unquote(row.partition.rpartition("=")[2]) for row in shown)
+        return {(day, None if value == NULL_PARTITION else value) for value in values}
 
-    def _place_long_values(self, rows: DataFrame, day: date) -> None:
-        """Register a short folder for each partition value that is too long to name one.
+    def _clear(self, dates: Sequence[date], whole: bool) -> None:
+        """Overwrite each of the dates with no rows, or in one step the `whole` table."""
+        nothing = conform(self.spark.range(0), self.read().schema)
+        statement = "INSERT OVERWRITE IDENTIFIER(:table) %s TABLE {rows}"
+        if whole:
+            paths.require_replaceable(self.spark, self.location, "session_date=")
+            self.spark.sql(statement % "", {"table": self.name}, rows=nothing)
+            self._store_schema()
+            return
+        for day in dates:
+            partition = _partition_of(day, *map(quoted, self.partition_by[1:]))
+            undated = nothing.drop("session_date")
+            self.spark.sql(statement % partition, {"table": self.name}, rows=undated)
+        if self.partition_by == BY_DATE:
+            self._alter_partitions("DROP IF EXISTS", list(map(_partition_of, dates)), ", ")
 
-        Only the catalog then knows the full value, so such rows need a catalog that lasts.
-        """
+    def _clause(self, partition: Partition) -> str:
+        """Name a partition of the finer layout, with its folder if the value does not imply it."""
+        day, value, stand_in = partition
         column = self.partition_by[1]
-        escaped = F.regexp_count(column, F.lit(_ESCAPED_IN_FOLDERS))
-        folder_bytes = len(f"{column}=") + F.octet_length(column) + 2 * escaped
-        too_long = rows.where(folder_bytes > _MAX_FOLDER_BYTES).select(column).distinct()
-        for (value,) in too_long.toLocalIterator():
-            digest = hashlib.sha256(value.encode()).hexdigest()
-            partition = _partition_of(day, f"{quoted(column)} = :value")
-            self._sql(
-                f"ALTER TABLE IDENTIFIER(:table) ADD IF NOT EXISTS {partition} LOCATION :folder",
-                value=value,
-                folder=f"{self.location}/session_date={day}/{column}={digest}",
-            )
+        clause = _partition_of(day, f"{quoted(column)} = {_literal(value)}")
+        folder = f"{self.location}/session_date={day}/{column}={stand_in}"
+        return f"{clause} LOCATION {_literal(folder)}" if stand_in else clause
+
+    def _alter_partitions(self, action: str, clauses: Sequence[str], separator: str = " ") -> None:
+        with session_setting(self.spark, "spark.sql.parser.escapedStringLiterals", "false"):
+            for start in range(0, len(clauses), _PARTITIONS_PER_STATEMENT):
+                some = separator.join(clauses[start : start + _PARTITIONS_PER_STATEMENT])
+                self.spark.sql(f"ALTER TABLE IDENTIFIER({_literal(self.name)}) {action} {some}")
+
+    def _refuse_other_data(self, types: dict[str, T.DataType]) -> None:
+        if stored := _first_filled_date(self.spark, self.location):
+            if foreign := set(self.spark.read.parquet(stored).columns) - {*types, FULL_VALUE}:
+                raise SchemaError(f"{self.location} holds other data, such as {sorted(foreign)}")
 
     def _register(self, types: dict[str, T.DataType]) -> None:
         """Create the catalog entry, taking over any partitions that the location holds."""
-        stored = _first_filled_date(self.spark, self.location)
-        if stored and (foreign := set(self.spark.read.parquet(stored).columns) - set(types)):
-            raise SchemaError(f"{self.location} holds other data, with columns {sorted(foreign)}")
-        make_folder(self.spark, self.location)
+        paths.make_folder(self.spark, self.location)
         self._sql(
             f"CREATE TABLE IDENTIFIER(:table) ({_column_list(types)}) USING parquet "
             "OPTIONS (compression 'snappy', partitionOverwriteMode 'static') "
             f"PARTITIONED BY ({', '.join(map(quoted, self.partition_by))}) LOCATION :location",
             location=self.location,
         )
-        if stored:
-            self.spark.catalog.recoverPartitions(self.name)
+        if not _first_filled_date(self.spark, self.location):
+            return
+        self.spark.catalog.recoverPartitions(self.name)
+        for column in self.partition_by[1:]:
+            restored = stored_stand_ins(self.spark, self.location, column)
+            misnamed = [Partition(day, stand_in, None) for day, _, stand_in in restored]
+            self._alter_partitions("DROP IF EXISTS", list(map(self._clause, misnamed)), ", ")
+            self._alter_partitions("ADD IF NOT EXISTS", list(map(self._clause, restored)))
+
+    def _retype(self, old: dict[str, T.DataType], new: dict[str, T.DataType]) -> None:
+        """The catalog cannot retype a Parquet column. Dropping an external table keeps its data."""
+        self._sql("DROP TABLE IDENTIFIER(:table)")
+        try:
+            self._register(new)
+        except Exception:
+            self._sql("DROP TABLE IF EXISTS IDENTIFIER(:table)")
+            self._register(old)
+            raise
+
+    def _store_schema(self) -> T.StructType:
+        schema = self.spark.table(self.name).schema
+        paths.write_text(self.spark, f"{self.location}/{_SCHEMA_FILE}", schema.json())
+        return schema
 
     def _sql(self, statement: str, **values: str) -> DataFrame:
         return self.spark.sql(statement, {"table": self.name, **values})
@@ -167,7 +233,7 @@ def _existing_partitioning(spark: SparkSession, name: str, location: str) -> lis
     details = {row.col_name: row.data_type for row in described.collect()}
     if details["Type"] != "EXTERNAL":
         raise SchemaError(f"{name} exists and is not an external table")
-    if qualified(spark, details["Location"]) != qualified(spark, location):
+    if paths.qualified(spark, details["Location"]) != paths.qualified(spark, location):
         raise SchemaError(f"{name} is stored at {details['Location']}, not at {location}")
     return [column.name for column in spark.catalog.listColumns(name) if column.isPartition]
 
@@ -176,7 +242,7 @@ def _first_filled_date(spark: SparkSession, location: str) -> str | None:
     """The folder of the oldest date with data, such as an earlier catalog may have left."""
     for day in PartitionedDataset(spark, location, T.StructType()).dates():
         folder = f"{location}/session_date={day}"
-        if child_names(spark, folder):
+        if paths.child_names(spark, folder):
             return folder
     return None
 
@@ -185,6 +251,16 @@ def _partition_of(day: date, *finer: str) -> str:
     return "PARTITION (" + ", ".join([f"session_date = '{day}'", *finer]) + ")"
 
 
+def _literal(text: str | None) -> str:
+    """A SQL string, with all that could end it or be taken for a variable written as an escape."""
+    escapes = {ord(character): f"\\u{ord(character):04x}" for character in "'\\$"}
+    return "NULL" if text is None else f"'{text.translate(escapes)}'"
+
+
+def _types(schema: T.StructType) -> dict[str, T.DataType]:
+    return {field.name: field.dataType for field in schema}
+
+
 def _column_list(types: dict[str, T.DataType]) -> str:
     return ", ".join(f"{quoted(name)} {kind.simpleString()}" for name, kind in types.items())
 

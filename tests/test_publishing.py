@@ -17,7 +17,15 @@ from indexledger.sources.published_table import BY_DATE, BY_DATE_AND_COMPANY, Pu
 from indexledger.sources.snapshot_store import SnapshotStore
 from tests import brute_force, golden
 from tests.golden import FRIDAY, MONDAY, THURSDAY
-from tests.support import assert_rows, data_files, frame, history_of, read_parquet, uploaded
+from tests.support import (
+    assert_rows,
+    data_files,
+    frame,
+    history_of,
+    jobs_run_by,
+    read_parquet,
+    uploaded,
+)
 
 
 @pytest.fixture
@@ -36,6 +44,11 @@ def published(table):
     return table.read().select(schemas.REFINED.names)
 
 
+def in_a_new_catalog(table):
+    table.spark.sql(f"DROP TABLE {table.name}")
+    return PublishedTable(table.spark, table.name, table.location)
+
+
 def files_of(table, day):
     return data_files(f"{table.location}/session_date={day}")
 
@@ -64,6 +77,7 @@ def test_a_rerun_replaces_its_whole_date_and_keeps_the_others(history, any_table
 def test_awkward_company_names_survive_as_partitions(spark, table_name, tmp_path):
     names = ["007", "7", "A/B", "100%", "%41", "D'Á", "É", "É", "a ", "A", "a", "..", "{x}"]
     names += ["Ç" * 124, "Ç" * 124 + "'\\", "/" * 83, "x" * 247, "x" * 248, "null", None]
+    names += ["${env:HOME}", "a=b", "~sha256-0"]
     table = PublishedTable(spark, table_name, str(tmp_path), BY_DATE_AND_COMPANY)
     for kept in (names, names, names[:3]):
         rows = [uploaded("03-02-2025", company=name) for name in kept]
@@ -81,6 +95,62 @@ def test_backfill_replaces_whatever_the_table_held(history, any_table):
     assert files_of(any_table, FRIDAY) == set()
 
 
+def test_a_backfill_in_a_new_catalog_withdraws_stale_dates(history, any_table):
+    refine.backfill(history, any_table)
+    shorter = history.where("date_text <> '31-01-2025'")
+    refine.backfill(shorter, in_a_new_catalog(any_table))
+    assert_rows(published(in_a_new_catalog(any_table)), change.change_history(shorter))
+    assert in_a_new_catalog(any_table).dates() == [THURSDAY, MONDAY]
+
+
+def test_long_names_survive_a_new_catalog_and_a_widening(spark, table_name, tmp_path):
+    names = ["Ç" * 124, "Ç" * 125, "short"]
+    days = ["30-01-2025", "31-01-2025"]
+    history = history_of(spark, [uploaded(day, company=name) for day in days for name in names])
+    table = PublishedTable(spark, table_name, str(tmp_path / "a b"), BY_DATE_AND_COMPANY)
+    table.replace_dates(refine.without_baseline(change.latest_change(history, THURSDAY)), [THURSDAY])
+    refine.refine_latest(history, in_a_new_catalog(table))
+    assert_rows(published(table), change.change_history(history))
+    assert_rows(published(in_a_new_catalog(table)), change.change_history(history))
+
+
+def test_a_backfill_by_company_takes_no_more_jobs_for_more_dates(spark, table_name, tmp_path):
+    def jobs(dates):
+        days = [f"{day + 1:02}-01-2025" for day in range(dates)]
+        history = history_of(spark, [uploaded(day, company=c) for day in days for c in "AB"])
+        folder = tmp_path / str(dates)
+        table = PublishedTable(spark, f"{table_name}_{dates}", str(folder), BY_DATE_AND_COMPANY)
+        first = jobs_run_by(spark, lambda: refine.backfill(history, table))
+        again = jobs_run_by(spark, lambda: refine.backfill(history.where("company = 'A'"), table))
+        assert_rows(table.read().select("company"), [("A",)] * dates)
+        assert len(data_files(folder)) == dates
+        return first, again
+
+    assert jobs(3) == jobs(30)
+
+
+def test_a_failed_widening_restores_the_catalog_entry(history, table, monkeypatch):
+    table.replace_dates(refine.without_baseline(change.latest_change(history)), [MONDAY])
+    register = table._register
+
+    def refuse_the_wider_table(types):
+        if "previous_quantity" in types:
+            raise InterruptedError
+        register(types)
+
+    monkeypatch.setattr(table, "_register", refuse_the_wider_table)
+    with pytest.raises(InterruptedError):
+        refine.refine_latest(history, table)
+    assert table.spark.table(table.name).count() == len(golden.REFINED_MONDAY)
+
+
+def test_a_date_that_loses_all_its_rows_is_withdrawn(history, any_table):
+    refine.backfill(history, any_table)
+    shorter = history.where("date_text <> '31-01-2025'")
+    refine.refresh_dates(shorter, [THURSDAY, MONDAY], [FRIDAY], any_table)
+    assert_rows(published(any_table), change.change_history(shorter))
+
+
 def test_a_failed_backfill_leaves_the_table_as_it_was(history, any_table):
     refine.backfill(history, any_table)
     broken = history.withColumn("quantity", F.lit(2**63 - 1))
