@@ -18,6 +18,7 @@ from indexledger.plans.questions import create_labelled_view
 from indexledger.plans.versions import HoldingVersions
 from indexledger.registry import named_queries
 from indexledger.session import build_session
+from indexledger.sources.checked_files import read_checked
 from indexledger.sources.landing import land_snapshots
 from indexledger.sources.loose_files import read_loose_files
 from indexledger.sources.pages import read_html_files, read_pages
@@ -55,6 +56,7 @@ _ARGUMENTS = {
     **{name: {"help": meaning} for name, meaning in _LOCATIONS.items()},
     "table": {"help": "catalog name of the refined table"},
     "query": {"help": "one of: %(choices)s", "choices": list(named_queries()), "metavar": "query"},
+    "statement": {"help": "a SQL query"},
     "data_dir": {"help": "folder that holds the input tables"},
     "--layout": {
         "help": "a typed store (the default), uploaded rows, or loose labelled files",
@@ -71,6 +73,8 @@ _ARGUMENTS = {
     "--merge": {"help": "merge only this day instead of rebuilding", "type": date.fromisoformat},
     "--strict": {"help": "fail before writing if a number is unreadable", "action": "store_true"},
     "--by-date-only": {"help": "do not partition a new table by company", "action": "store_true"},
+    "--by-company": {"help": "partition a new table by company as well", "action": "store_true"},
+    "--labelled": {"help": "the uploads have the source's column labels", "action": "store_true"},
     "--labelled-view": {"help": "also create a view of this name with Portuguese column names"},
     "--context": {"help": "name under which quality is reported; default the command's"},
     "--all-rules": {"help": "also check rows, keys and totals", "action": "store_true"},
@@ -157,6 +161,18 @@ def _check(args: Namespace) -> QualityCheck:
     )
 
 
+def _table(spark: SparkSession, args: Namespace) -> PublishedTable:
+    partition_by = BY_DATE_AND_COMPANY if args.by_company else BY_DATE
+    return PublishedTable(spark, args.table, args.output, partition_by)
+
+
+def _deliver(result: DataFrame, args: Namespace) -> None:
+    if args.save:
+        result.write.parquet(args.save)
+    else:
+        result.show()
+
+
 def _settings(args: Namespace) -> StreamSettings:
     return StreamSettings(args.state, None if args.once else args.interval, args.max_files)
 
@@ -170,8 +186,8 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
 @_command("ingest-cells", "ticker_cells sector_cells store --strict")
 def _ingest_cells(spark: SparkSession, args: Namespace) -> None:
     """Turn tables of cell texts into dated snapshots."""
-    by_ticker = spark.read.schema(schemas.TICKER_CELLS).parquet(args.ticker_cells)
-    by_sector = spark.read.schema(schemas.SECTOR_CELLS).parquet(args.sector_cells)
+    by_ticker = read_checked(spark, schemas.TICKER_CELLS, args.ticker_cells, recursive=False)
+    by_sector = read_checked(spark, schemas.SECTOR_CELLS, args.sector_cells, recursive=False)
     ingest.ingest_cells(by_ticker, by_sector, SnapshotStore(spark, args.store), args.strict)
 
 
@@ -189,18 +205,27 @@ def _refine(spark: SparkSession, args: Namespace) -> None:
         create_labelled_view(spark, args.table, args.labelled_view)
 
 
-@_command("backfill", f"{_HISTORY} {_TABLE}")
+@_command("backfill", f"{_HISTORY} {_TABLE} --by-company")
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the refined table from the whole history."""
-    table = PublishedTable(spark, args.table, args.output)
-    refine.backfill(_history(spark, args), table, _check(args))
+    refine.backfill(_history(spark, args), _table(spark, args), _check(args))
 
 
-@_command("daily-run", f"{_PAGES} store {_TABLE}")
+@_command("daily-run", f"{_PAGES} store {_TABLE} --by-company")
 def _daily_run(spark: SparkSession, args: Namespace) -> None:
     """Ingest the waiting pages, then refine and publish their dates."""
-    store, table = SnapshotStore(spark, args.store), PublishedTable(spark, args.table, args.output)
-    daily_run(_pages(spark, args), store, table, _check(args), args.strict)
+    store = SnapshotStore(spark, args.store)
+    daily_run(_pages(spark, args), store, _table(spark, args), _check(args), args.strict)
+
+
+@_command("sql", "output table statement --labelled-view --save")
+def _sql(spark: SparkSession, args: Namespace) -> None:
+    """Query a refined table that an earlier command published at output."""
+    if not PublishedTable(spark, args.table, args.output).attach():
+        raise FileNotFoundError(f"no table is published at {args.output}")
+    if args.labelled_view:
+        create_labelled_view(spark, args.table, args.labelled_view)
+    _deliver(spark.sql(args.statement), args)
 
 
 @_command("land", f"{_HISTORY} output --prefix --name")
@@ -269,18 +294,18 @@ def _stream_join(spark: SparkSession, args: Namespace) -> StreamingQuery:
     return start_view_join(spark, *cells, args.output, _settings(args))
 
 
-@_command("stream-refresh", f"uploads {_TABLE} {_STREAM}")
+@_command("stream-refresh", f"uploads {_TABLE} {_STREAM} --by-company --labelled")
 def _stream_refresh(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Keep the refined table complete as files land, late ones included."""
-    table = PublishedTable(spark, args.table, args.output)
-    return start_refresh(spark, args.uploads, table, _settings(args), _check(args))
+    publishing = _table(spark, args), _settings(args), _check(args)
+    return start_refresh(spark, args.uploads, *publishing, args.labelled)
 
 
-@_command("stream-trigger", f"events uploads {_TABLE} {_STREAM}")
+@_command("stream-trigger", f"events uploads {_TABLE} {_STREAM} --by-company --labelled")
 def _stream_trigger(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Refine the newest stored date on every upload notification."""
-    table, settings = PublishedTable(spark, args.table, args.output), _settings(args)
-    return start_upload_trigger(spark, args.events, args.uploads, table, settings, _check(args))
+    publishing = _table(spark, args), _settings(args), _check(args)
+    return start_upload_trigger(spark, args.events, args.uploads, *publishing, args.labelled)
 
 
 @_command("stream-reruns", f"reruns upload_store {_STREAM}")
@@ -312,8 +337,4 @@ def _stream_capture_runs(spark: SparkSession, args: Namespace) -> StreamingQuery
 @_command("query", "query data_dir --save")
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run an audit, report, model or trial job on the tables of a data folder."""
-    result = named_queries()[args.query](spark, args.data_dir)
-    if args.save:
-        result.write.parquet(args.save)
-    else:
-        result.show()
+    _deliver(named_queries()[args.query](spark, args.data_dir), args)

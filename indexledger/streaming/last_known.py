@@ -8,12 +8,13 @@ from indexledger import schemas
 from indexledger.operators.calendar import dated
 from indexledger.operators.groups import join_groups
 from indexledger.operators.holdings import HAS_TICKER, HOLDING
-from indexledger.session import persisted
 from indexledger.sources.partitioned import PartitionedDataset
+from indexledger.sources.paths import require_replaceable
 from indexledger.streaming.runner import Batch, StreamSettings
 
-# Part of the stored layout: a table must be read with the number that it was written with.
-_BUCKETS = 32
+# The deltas are folded into the base once they have this many times its rows, or files.
+_DELTA_ROWS_FACTOR = 4
+_DELTA_FILES_FACTOR = 100
 _LOOKUP = schemas.schema_of(
     index_code=schemas.TEXT,
     ticker=schemas.TEXT,
@@ -21,47 +22,54 @@ _LOOKUP = schemas.schema_of(
     last_date=schemas.DATE,
     company=schemas.TEXT,
     quantity=schemas.LONG,
-    is_member=schemas.BOOLEAN,
-    bucket=schemas.INT,
+    layer=schemas.TEXT,
 )
 
 
 class LastKnownHoldings:
-    """One row per index and ticker ever seen together, in hash buckets of whole indexes.
+    """One row per index and ticker ever seen together, stored as a base and later deltas.
 
     Every value is a minimum or a maximum over dated rows. Late rows therefore cannot overwrite
-    newer ones, and absorbing the same rows again changes nothing.
+    newer ones, and neither absorbing the same rows again nor folding a delta twice changes anything.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self._dataset = PartitionedDataset(spark, root, _LOOKUP, ["bucket"])
+        require_replaceable(spark, root, "layer=")
+        self._dataset = PartitionedDataset(spark, root, _LOOKUP, ["layer"])
+        self._deltas = f"{self._dataset.root}/layer=deltas"
 
     def read(self) -> DataFrame:
         """The table. `is_member` marks the tickers that an index holds on its newest date."""
-        return self._dataset.read().drop("bucket")
+        stored = self._dataset.read()
+        newest = stored.groupBy("index_code").agg(F.expr("max(last_date) AS newest_date"))
+        return join_groups(_last_known(stored), newest, ["index_code"]).selectExpr(
+            "* EXCEPT (newest_date)", "last_date = newest_date AS is_member"
+        )
 
     def absorb(self, history: DataFrame) -> None:
-        """Fold snapshot rows in, rewriting only the buckets of their indexes."""
+        """Add snapshot rows as a delta. The base is rewritten only after deltas have outgrown it."""
+        self._dataset.finish_merge()
         sightings = dated(history.where(HAS_TICKER)).selectExpr(
-            "*",
-            "session_date AS first_date",
-            "session_date AS last_date",
-            f"pmod(hash(index_code), {_BUCKETS}) AS bucket",
+            "*", "session_date AS first_date", "session_date AS last_date"
         )
-        with persisted(_last_known(sightings)) as seen:
+        _last_known(sightings).write.parquet(self._deltas, mode="append")
+        base, deltas = self._dataset.read(["base"]), self._dataset.read(["deltas"])
+        if (
+            len(deltas.inputFiles()) > _DELTA_FILES_FACTOR * len(base.inputFiles())
+            or deltas.count() > _DELTA_ROWS_FACTOR * base.count()
+        ):
+            self._fold(deltas)
 
-            def merge(stored: DataFrame) -> DataFrame:
-                known = stored.drop("is_member").unionByName(seen)
-                newest = known.groupBy("index_code").agg(F.expr("max(last_date) AS newest_date"))
-                return join_groups(_last_known(known), newest, ["index_code"]).withColumn(
-                    "is_member", F.expr("last_date = newest_date")
-                )
+    def _fold(self, deltas: DataFrame) -> None:
+        def merge(base: DataFrame) -> DataFrame:
+            return _last_known(base.unionByName(deltas)).withColumn("layer", F.lit("base"))
 
-            self._dataset.merge_partitions(self._dataset.partitions_of(seen), merge)
+        self._dataset.merge_partitions(["base"], merge)
+        self._dataset.read([]).drop("layer").write.parquet(self._deltas, mode="overwrite")
 
 
 def _last_known(sightings: DataFrame) -> DataFrame:
-    return sightings.groupBy(*HOLDING, "bucket").agg(
+    return sightings.groupBy(*HOLDING).agg(
         F.expr("min(first_date) AS first_date"),
         F.expr("max(last_date) AS last_date"),
         F.expr("max(struct(last_date, company)).company AS company"),

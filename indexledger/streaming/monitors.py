@@ -4,19 +4,27 @@ Both aggregate in Spark's state store and emit only the groups that a batch has
 """
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from indexledger import schemas
-from indexledger.session import persisted
+from indexledger.session import persisted, session_setting
 from indexledger.sources.partitioned import PartitionedDataset
 from indexledger.streaming.runner import Batch, StreamSettings
 
 # A longer pause between two pages of an index starts a new collection run.
 RUN_GAP = "10 minutes"
 
+# Input may be arbitrarily late, so the state never expires and must be able to outgrow the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 _HOURLY_COUNTS = schemas.schema_of(
     hour_start=schemas.TIME,
     event_name=schemas.TEXT,
@@ -126,4 +134,9 @@ def _start_upserts(
                 lambda stored: stored.join(changed, list(key), "left_anti").unionByName(changed),
             )
 
-    return settings.start(groups, upsert, output_mode="update")
+    # A stream keeps the settings that it starts with. Those that the caller has chosen stand.
+    with ExitStack() as changed:
+        for name, value in _STATE_ON_DISK.items():
+            if groups.sparkSession.conf.get(name, None) is None:
+                changed.enter_context(session_setting(groups.sparkSession, name, value))
+        return settings.start(groups, upsert, output_mode="update")

@@ -7,6 +7,7 @@ from indexledger import schemas
 from indexledger.operators.change import session_totals
 from indexledger.plans.quality import DEFAULT_CHECK, QualityCheck
 from indexledger.plans.refine import dates_read_by_refresh, refresh_dates
+from indexledger.sources.loose_files import FILE_LABELS, labelled_schema
 from indexledger.sources.published_table import PublishedTable
 from indexledger.streaming.journal import Journal
 from indexledger.streaming.runner import Batch, StreamSettings
@@ -22,12 +23,19 @@ def start_refresh(
     table: PublishedTable,
     settings: StreamSettings,
     check: QualityCheck = DEFAULT_CHECK,
+    labelled: bool = False,
 ) -> StreamingQuery:
     """After each batch, replace the dates that arrived and the date following each.
 
     A batch is reduced to company totals at once, and dates are refined from those. So a raw
-    file is read a single time, however often its date is corrected afterwards.
+    file is read a single time, however often its date is corrected afterwards. `labelled` files
+    have the collector's column labels instead of the columns of uploaded rows.
     """
+    if labelled:
+        rows = settings.read(spark, uploads_location, labelled_schema(FILE_LABELS))
+        rows = rows.toDF(*FILE_LABELS)
+    else:
+        rows = settings.read(spark, uploads_location, schemas.UPLOADED_ROWS)
     totals = Journal(spark, f"{settings.state}/totals", _PARTIAL_TOTALS)
     table.prepare(schemas.REFINED)
 
@@ -38,4 +46,4 @@ def start_refresh(
         history = totals.read(dates_read_by_refresh(sessions, arrived))
         refresh_dates(history, sessions, arrived, table, check)
 
-    return settings.start(settings.read(spark, uploads_location, schemas.UPLOADED_ROWS), refresh)
+    return settings.start(rows, refresh)

@@ -19,7 +19,7 @@ from indexledger.plans.quality import DEFAULT_CHECK, QualityCheck
 from indexledger.plans.refine import publish
 from indexledger.session import small_frame
 from indexledger.sources.published_table import PublishedTable
-from indexledger.sources.tables import read_uploads
+from indexledger.streaming.landings import LandingIndex
 from indexledger.streaming.runner import Batch, StreamSettings
 
 TRIGGERED_ROWS = schemas.schema_of(*schemas.REFINED, run_at=schemas.TIME)
@@ -35,19 +35,27 @@ def start_upload_trigger(
     table: PublishedTable,
     settings: StreamSettings,
     check: QualityCheck = DEFAULT_CHECK,
+    labelled: bool = False,
 ) -> StreamingQuery:
-    """Follow the store's notifications, and publish a date whenever a later run has it."""
+    """Follow the store's notifications, and publish a date whenever a later run has it.
+
+    A batch reads the files that are new and those of the dates it refines. For `labelled` files,
+    see `LandingIndex`.
+    """
+    events = settings.read(spark, events_location, schemas.UPLOAD_EVENTS)
+    uploads = LandingIndex(spark, uploads_location, f"{settings.state}/landings", labelled)
     table.prepare(TRIGGERED_ROWS)
 
     def trigger(batch: Batch) -> None:
-        refine_for_events(batch.rows, read_uploads(spark, uploads_location), table, check)
+        if not batch.rows.where("event_name = 'created'").isEmpty():
+            refine_for_events(batch.rows, uploads, table, check)
 
-    return settings.start(settings.read(spark, events_location, schemas.UPLOAD_EVENTS), trigger)
+    return settings.start(events, trigger)
 
 
 def refine_for_events(
     events: DataFrame,
-    uploads: DataFrame,
+    uploads: LandingIndex,
     table: PublishedTable,
     check: QualityCheck = DEFAULT_CHECK,
 ) -> None:
@@ -55,7 +63,8 @@ def refine_for_events(
 
     At most one run stands per date, so the calendar bounds what is collected and broadcast.
     """
-    runs = standing_runs(events, uploads).collect()
+    landings = uploads.update()
+    runs = standing_runs(events, landings).collect()
     stored = on_sessions(table.read(), [run.refined_date for run in runs])
     published_at = dict(stored.groupBy("session_date").agg(F.max("run_at")).collect())
     due = [run for run in runs if run.run_at > published_at.get(run.refined_date, datetime.min)]
@@ -68,8 +77,8 @@ def refine_for_events(
         if day is not None
     ]
     seen = (
-        dated(on_sessions(uploads, sorted({day for day, *_ in sides})))
-        .join(F.broadcast(small_frame(uploads.sparkSession, sides, _RUN_SIDES)), "session_date")
+        dated(uploads.read_dates(landings, sorted({day for day, *_ in sides})))
+        .join(F.broadcast(small_frame(table.spark, sides, _RUN_SIDES)), "session_date")
         .where("landed_at <= run_at")
     )
     dates = sorted(run.refined_date for run in due)

@@ -5,7 +5,7 @@ from indexledger.cli import main
 from indexledger.sources.snapshot_store import SnapshotStore
 from indexledger.sources.tables import table_location
 from tests import golden
-from tests.support import assert_rows, data_files, frame, history_of, uploaded
+from tests.support import assert_rows, data_files, frame, history_of, uploaded, write_loose_file
 
 
 @pytest.fixture
@@ -44,6 +44,25 @@ def test_reruns_reach_the_store_and_the_table(spark, run, tmp_path, table_name):
     assert_rows(monday.select("company", "total_quantity"), [("ALFA", 7)])
 
 
+def test_a_later_session_queries_what_was_published(spark, run, tmp_path, table_name, capsys):
+    history_of(spark, golden.HISTORY).write.parquet(str(tmp_path / "uploads"))
+    run("backfill ~uploads ~refined TABLE --layout uploads --by-company")
+    assert all("/company=" in file for file in data_files(tmp_path / "refined"))
+    spark.sql(f"DROP TABLE {table_name}")
+    view = f"{table_name}_labelled"
+    statement = f"SELECT sum(diff_quantidade) FROM {view} WHERE empresa = 'BETA'"
+    main(["sql", str(tmp_path / "refined"), table_name, statement, "--labelled-view", view], spark)
+    assert "-1000" in capsys.readouterr().out
+
+
+def test_files_of_another_layout_do_not_empty_the_table(spark, run, tmp_path, table_name):
+    write_loose_file(tmp_path / "loose" / "day.parquet", golden.HISTORY)
+    run("backfill ~loose ~refined TABLE --layout loose --index-code IDX")
+    with pytest.raises(schemas.SchemaError, match="'date_text' is missing"):
+        run("backfill ~loose ~refined TABLE --layout uploads")
+    assert spark.table(table_name).count() == 15
+
+
 def test_a_missing_history_is_an_error(run):
     with pytest.raises(FileNotFoundError):
         run("backfill ~mistyped ~refined TABLE")

@@ -1,8 +1,10 @@
 """Each stream gets its rows shuffled into parts, is restarted after each, and replays a batch."""
 
 import json
+import os
 import random
 from collections.abc import Callable
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -10,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 
 from indexledger import schemas
 from indexledger.expected_sql import expected_statements
+from indexledger.operators.change import change_history
 from indexledger.operators.uploads import upload_summaries
 from indexledger.sources.snapshot_store import SnapshotStore
 from indexledger.sources.tables import TABLE_SCHEMAS, read_history, table_location
@@ -25,8 +28,10 @@ from tests.support import (
     assert_matches_sql,
     assert_rows,
     data_files,
+    history_of,
     read_parquet,
     uploaded,
+    write_loose_file,
     write_parquet,
 )
 
@@ -175,3 +180,96 @@ def test_a_stream_with_an_interval_picks_up_files_while_it_runs(spark, output, t
         assert stream.isActive and lookup.read().count() == 2
     finally:
         stream.stop()
+
+
+def notify(folder: Path, event_id: int, day: int, name: str = "created") -> str:
+    event = {"event_id": event_id, "event_time": datetime(2025, 3, day, 23), "event_name": name}
+    write_parquet(folder / "events" / f"{event_id}.parquet", [event], schemas.UPLOAD_EVENTS)
+    return str(folder / "events")
+
+
+def test_a_trigger_batch_reads_no_file_of_an_unrelated_date(spark, table, tmp_path):
+    def land(day, quantity):
+        row = uploaded(f"0{day}-03-2025", quantity=quantity, landed_at=datetime(2025, 3, day))
+        write_parquet(tmp_path / "uploads" / f"[{day}].parquet", [row], schemas.UPLOADED_ROWS)
+
+    def run(events):
+        uploads, settings = str(tmp_path / "uploads"), StreamSettings(str(tmp_path / "state"))
+        start_upload_trigger(spark, events, uploads, table, settings).awaitTermination()
+        return table.read().selectExpr("day(session_date)", "quantity_change")
+
+    land(1, 10)
+    land(2, 11)
+    assert_rows(run(notify(tmp_path, 1, day=2)), [(2, 1)])
+
+    # Deliberately corrupted, with its size and time unchanged: reading it again would fail.
+    oldest = tmp_path / "uploads" / "[1].parquet"
+    before = oldest.stat()
+    oldest.write_bytes(bytes(before.st_size))
+    os.utime(oldest, ns=(before.st_atime_ns, before.st_mtime_ns))
+    land(2, 20)
+    land(3, 25)
+    assert_rows(run(notify(tmp_path, 2, day=3, name="test")), [(2, 1)])
+    assert_rows(run(notify(tmp_path, 3, day=3)), [(2, 1), (3, 5)])
+
+
+def test_a_small_batch_leaves_the_lookups_base_alone_until_deltas_pile_up(spark, output):
+    lookup = LastKnownHoldings(spark, output)
+    lookup.absorb(history_of(spark, [uploaded("01-02-2025", ticker) for ticker in "AB"]))
+    base = data_files(output)
+    for day in range(2, 6):
+        assert base <= data_files(output)
+        lookup.absorb(history_of(spark, [uploaded(f"0{day}-02-2025", t, quantity=day) for t in "BC"]))
+    lookup.absorb(history_of(spark, [uploaded("03-02-2025", "B")]))
+    assert not base & data_files(output)
+    assert spark.read.parquet(output).count() == 3
+    found = lookup.read().selectExpr("ticker", "day(first_date)", "quantity", "is_member")
+    assert_rows(found, [("A", 1, 1, False), ("B", 1, 5, True), ("C", 2, 5, True)])
+
+
+def test_a_monitor_keeps_its_state_on_disk_and_the_session_as_it_was(spark, output, tmp_path):
+    settings = StreamSettings(str(tmp_path / "state"))
+    stream = monitors.start_upload_counts(spark, notify(tmp_path, 1, day=1), output, settings)
+    stream.awaitTermination()
+    assert "rocksdb" in stream.lastProgress.json
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_labelled_files_feed_the_refresh(spark, table, tmp_path):
+    write_loose_file(tmp_path / "loose" / "day.parquet", golden.HISTORY)
+    settings = StreamSettings(str(tmp_path / "state"))
+    start_refresh(spark, str(tmp_path / "loose"), table, settings, labelled=True).awaitTermination()
+    expected = change_history(history_of(spark, golden.HISTORY))
+    assert_rows(table.read().select(schemas.REFINED.names), expected)
+
+
+def test_labelled_files_feed_the_trigger(spark, table, tmp_path):
+    write_loose_file(tmp_path / "loose" / "landed.parquet", golden.HISTORY)
+    write_loose_file(tmp_path / "loose" / "later.parquet", [uploaded("04-02-2025")])
+    os.utime(tmp_path / "loose" / "landed.parquet", (0, datetime(2025, 3, 1).timestamp()))
+    events, settings = notify(tmp_path, 1, day=2), StreamSettings(str(tmp_path / "state"))
+    loose = str(tmp_path / "loose")
+    start_upload_trigger(spark, events, loose, table, settings, labelled=True).awaitTermination()
+    assert_rows(table.read().select(schemas.REFINED.names), golden.REFINED_MONDAY)
+
+
+def test_files_of_another_kind_keep_a_stream_from_starting(spark, table, tmp_path):
+    write_loose_file(tmp_path / "inbox" / "day.parquet", golden.HISTORY)
+    with pytest.raises(schemas.SchemaError, match="'date_text' is missing"):
+        start_refresh(spark, str(tmp_path / "inbox"), table, StreamSettings(str(tmp_path / "state")))
+    assert not (tmp_path / "state").exists() and not table.exists()
+
+
+def test_a_later_file_of_another_kind_fails_its_batch(spark, table, tmp_path):
+    def run():
+        settings = StreamSettings(str(tmp_path / "state"))
+        start_refresh(spark, str(tmp_path / "inbox"), table, settings).awaitTermination()
+
+    write_parquet(tmp_path / "inbox" / "a.parquet", golden.HISTORY[:2], schemas.UPLOADED_ROWS)
+    run()
+    write_loose_file(tmp_path / "inbox" / "b.parquet", golden.HISTORY[2:])
+    with pytest.raises(StreamingQueryException, match="b.parquet lacks one of the columns"):
+        run()
+    write_parquet(tmp_path / "inbox" / "b.parquet", golden.HISTORY[2:], schemas.UPLOADED_ROWS)
+    run()
+    assert table.dates() == [golden.THURSDAY, golden.FRIDAY, golden.MONDAY]
