@@ -58,8 +58,10 @@ def top_movers(refined: DataFrame, count: int = 10) -> DataFrame:
 def like_for_like_changes(history: DataFrame) -> DataFrame:
     """Split each company's change between two sessions into what happened and what did not.
 
-    `duplicate_effect` comes from pages captured twice, and `coverage_effect` from indexes that
-    were collected on only one of the two dates. The rest of the `reported_change` is the
+    `duplicate_effect` comes from rows that were captured twice, and `coverage_effect` from indexes
+    that were collected on only one of the two dates. `presence_effect` comes from the other
+    indexes' holdings that were seen on only one: a skipped page looks just like an entry or an
+    exit. The rest of the `reported_change`, that of the holdings seen on both dates, is the
     `like_for_like_change`. An absent company counts as 0, and rows of all zeros are left out.
     """
     rows = history.where(_COUNTS_FOR_TOTAL)
@@ -71,23 +73,33 @@ def like_for_like_changes(history: DataFrame) -> DataFrame:
         *SNAPSHOT,
         """stack(
             2,
-            nvl2(previous_date, session_date, NULL), 1, own_previous <=> previous_date,
-            next_date, -1, own_next <=> next_date
-        ) AS (change_date, sign, on_both_dates)""",
+            nvl2(previous_date, session_date, NULL), 1, previous_date, own_previous,
+            next_date, -1, next_date, own_next
+        ) AS (change_date, sign, other_date, own_other)""",
     )
+    series = over_time("index_code", "ticker", "company")
+    collected, held = "own_other <=> other_date", "(other_date IN (last_held, next_held)) IS TRUE"
+    effects = {
+        "duplicate_effect": "reported - once",
+        "coverage_effect": f"if({collected}, 0, once)",
+        "presence_effect": f"if({collected} AND NOT {held}, once, 0)",
+        "like_for_like_change": f"if({held}, once, 0)",
+    }
     return (
         dated(rows)
+        .groupBy(*SNAPSHOT, "ticker", "company", "sector", "quantity")
+        .agg(F.expr("count(*) AS copies"))
         .groupBy(*SNAPSHOT, "ticker", "company")
-        .agg(F.expr("sum(quantity) AS reported"), F.expr("max(quantity) AS once"))
+        .agg(F.expr("sum(quantity * copies) AS reported"), F.expr("sum(quantity) AS once"))
+        .withColumn("last_held", F.lag("session_date").over(series))
+        .withColumn("next_held", F.lead("session_date").over(series))
         .join(roles.where("change_date IS NOT NULL"), SNAPSHOT)
         .groupBy(F.col("change_date").alias("session_date"), "company")
         .agg(
             F.expr("sum(sign * reported) AS reported_change"),
-            F.expr("sum(sign * (reported - once)) AS duplicate_effect"),
-            F.expr("sum(if(on_both_dates, 0, sign * once)) AS coverage_effect"),
-            F.expr("sum(if(on_both_dates, sign * once, 0)) AS like_for_like_change"),
+            *(F.expr(f"sum(sign * ({amount})) AS {name}") for name, amount in effects.items()),
         )
-        .where("duplicate_effect <> 0 OR coverage_effect <> 0 OR like_for_like_change <> 0")
+        .where(" OR ".join(f"{name} <> 0" for name in effects))
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from indexledger.operators.calendar import newest_snapshots
-from indexledger.operators.change import change_history
+from indexledger.operators.change import change_history, session_totals
 from indexledger.operators.components import connected_components
 from indexledger.operators.groups import join_groups, join_repeated, with_group_aggregates
 from indexledger.operators.holdings import HAS_TICKER
@@ -78,7 +78,14 @@ def index_families(history: DataFrame, threshold: Fraction = MIN_JACCARD) -> Dat
 
 def issuer_lineage(history: DataFrame) -> DataFrame:
     """Group tickers into issuers: those that ever shared a company name, through any chain."""
-    named = history.where("ticker <> '' AND company <> ''").select("ticker", "company").distinct()
+    return _issuers_of(_ticker_names(history))
+
+
+def _ticker_names(history: DataFrame) -> DataFrame:
+    return history.where("ticker <> '' AND company <> ''").select("ticker", "company").distinct()
+
+
+def _issuers_of(named: DataFrame) -> DataFrame:
     # Linking each ticker to its name's least ticker connects them all, without forming pairs.
     links = materialize(
         with_group_aggregates(named, ["company"], F.expr("min(ticker) AS b")).selectExpr(
@@ -100,7 +107,15 @@ def issuer_lineage(history: DataFrame) -> DataFrame:
 def issuer_changes(history: DataFrame) -> DataFrame:
     """Refine every date per issuer, so that a new name or sector does not lose its baseline.
 
-    Rows that belong to no issuer are totalled under a null `issuer_id`.
+    A row belongs to the issuer of its ticker, or else to that of its company name. Rows with
+    neither are totalled under a null `issuer_id`.
     """
-    issuers = materialize(issuer_lineage(history).select("ticker", "issuer_id"), "issuers")
-    return change_history(join_groups(history, issuers, ["ticker"], "left"), ["issuer_id"])
+    named = materialize(_ticker_names(history), "ticker-names")
+    by_ticker = materialize(_issuers_of(named).select("ticker", "issuer_id"), "issuers")
+    by_name = named.join(by_ticker, "ticker").selectExpr("company", "issuer_id AS of_name").distinct()
+    totals = session_totals(history, ["ticker", "company"])
+    matched = join_groups(totals, by_ticker, ["ticker"], "left")
+    owned = join_groups(matched, by_name, ["company"], "left").selectExpr(
+        "session_date", "coalesce(issuer_id, of_name) AS issuer_id", "total_quantity AS quantity"
+    )
+    return change_history(materialize(owned, "issuer-totals"), ["issuer_id"])

@@ -1,6 +1,6 @@
 WITH amounts AS (
-    SELECT index_code, session_date AS held_on, ticker, company,
-           sum(quantity) AS reported, max(quantity) AS once
+    SELECT index_code, session_date AS held_on, ticker, company, sector,
+           quantity AS once, sum(quantity) AS reported
     FROM history WHERE company IS NOT NULL AND quantity IS NOT NULL GROUP BY ALL
 ),
 steps AS (
@@ -9,13 +9,17 @@ steps AS (
 ),
 sides AS (
     SELECT *, if(held_on = session_date, 1, -1) AS side,
-           count(DISTINCT held_on) OVER (PARTITION BY session_date, index_code) AS collected_dates
+           count(DISTINCT held_on) OVER (PARTITION BY session_date, index_code) AS collected_dates,
+           count(DISTINCT held_on) OVER (PARTITION BY session_date, index_code, ticker, company)
+               AS held_dates
     FROM (SELECT session_date, unnest([session_date, previous_date]) AS held_on FROM steps)
     JOIN amounts USING (held_on)
 )
 SELECT session_date, company, sum(side * reported)::BIGINT AS reported_change,
        reported_change - sum(side * once)::BIGINT AS duplicate_effect,
        sum(if(collected_dates = 1, side * once, 0))::BIGINT AS coverage_effect,
-       reported_change - duplicate_effect - coverage_effect AS like_for_like_change
+       sum(if(held_dates < collected_dates, side * once, 0))::BIGINT AS presence_effect,
+       reported_change - duplicate_effect - coverage_effect - presence_effect
+           AS like_for_like_change
 FROM sides GROUP BY 1, 2
-HAVING duplicate_effect <> 0 OR coverage_effect <> 0 OR like_for_like_change <> 0
+HAVING (duplicate_effect, coverage_effect, presence_effect, like_for_like_change) <> (0, 0, 0, 0)

@@ -1,7 +1,13 @@
-WITH issuer_totals AS (
-    SELECT session_date, issuer_id, sum(quantity)::BIGINT AS quantity
-    FROM history
-    LEFT JOIN (SELECT ticker, min(kin) AS issuer_id FROM related_tickers GROUP BY 1) USING (ticker)
+WITH issuers AS (
+    SELECT ticker, min(kin) AS of_ticker FROM related_tickers GROUP BY 1
+),
+names AS (
+    SELECT DISTINCT company, of_ticker AS of_name FROM ticker_names JOIN issuers USING (ticker)
+),
+issuer_totals AS (
+    SELECT session_date, coalesce(of_ticker, of_name) AS issuer_id,
+           sum(quantity)::BIGINT AS quantity
+    FROM history LEFT JOIN issuers USING (ticker) LEFT JOIN names USING (company)
     GROUP BY ALL
 )
 SELECT t.session_date, t.issuer_id, t.quantity AS total_quantity, p.quantity AS previous_quantity,
