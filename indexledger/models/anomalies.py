@@ -10,6 +10,9 @@ from indexledger.operators.holdings import over_time
 _NORMAL_SCALE = 1.4826
 # A count that has been steady is still allowed to move by this share, or by one row.
 _MIN_RELATIVE_SPREAD = 0.02
+# Rebalancings differ in size, so the jump of a month's first session may vary by this share.
+_JUMP_SPREAD = 0.1
+_JUMPS_REMEMBERED = 12
 
 
 def quality_anomalies(
@@ -21,6 +24,9 @@ def quality_anomalies(
     median over the last `lookback` dates, and `score` is the distance from that in robust
     standard deviations. So the bounds follow slow growth, and earlier faults do not widen them.
     On the first `min_history` dates nothing is expected and nothing is flagged.
+
+    Indexes are rebalanced on a month's first session. That is expected to depart from the dates
+    before it as the earlier first sessions did, and is not judged until there has been one.
     """
     metrics = observations.selectExpr(
         "session_date",
@@ -33,12 +39,25 @@ def quality_anomalies(
     ).distinct()
     earlier = over_time("metric").rowsBetween(-lookback, -1)
     recent, expected, spread = F.col("recent"), F.col("expected"), F.col("spread")
-    deviation = _NORMAL_SCALE * median_deviation(recent, expected)
+    level, jumps = F.col("level"), F.col("jumps")
+    month_before = F.trunc(F.lag("session_date").over(over_time("metric")), "month")
+    earlier_starts = over_time("metric", "starts_month").rowsBetween(-_JUMPS_REMEMBERED, -1)
+    earlier_jumps = F.collect_list(F.col("observed") - level).over(earlier_starts)
+    spreads = (
+        _NORMAL_SCALE * median_deviation(recent, level),
+        _NORMAL_SCALE * median_deviation(jumps, expected - level),
+        _JUMP_SPREAD * F.abs(expected - level),
+        _MIN_RELATIVE_SPREAD * expected,
+        F.lit(1.0),
+    )
     score = (F.col("observed") - expected) / spread
     return (
         metrics.withColumn("recent", F.collect_list("observed").over(earlier))
-        .withColumn("expected", F.when(F.size(recent) >= min_history, array_median(recent)))
-        .withColumn("spread", F.greatest(deviation, _MIN_RELATIVE_SPREAD * expected, F.lit(1.0)))
+        .withColumn("starts_month", (month_before < F.trunc("session_date", "month")))
+        .withColumn("level", F.when(F.size(recent) >= min_history, array_median(recent)))
+        .withColumn("jumps", F.when(F.col("starts_month"), earlier_jumps).otherwise(F.lit([0.0])))
+        .withColumn("expected", level + array_median(jumps))
+        .withColumn("spread", F.greatest(*spreads))
         .select(
             "session_date",
             "metric",

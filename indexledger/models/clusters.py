@@ -4,17 +4,16 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from indexledger.operators.calendar import newest_snapshots
-from indexledger.operators.groups import join_groups, with_group_aggregates
+from indexledger.operators.groups import join_groups, running_sums, with_group_aggregates
 from indexledger.operators.holdings import HAS_POSITIVE_WEIGHT, SNAPSHOT, grouped_weights
+from indexledger.schemas import schema_of
 from indexledger.session import materialize
 
-# Bounds the size of the cluster centres. Any further sectors share these dimensions by hash.
-MAX_DIMENSIONS = 1024
 _STARTS = 4
 _MAX_STARTS = 40
 
@@ -40,21 +39,24 @@ def cluster_indexes(history: DataFrame, clusters: int = 8, seed: int = 0) -> Dat
 
 
 def _mix_vectors(mixes: DataFrame) -> DataFrame:
-    sectors = mixes.select("sector").distinct().orderBy("sector").limit(MAX_DIMENSIONS)
-    names = [row.sector for row in sectors.collect()]
-    position = F.array_position(F.lit(names).cast("array<string>"), F.col("sector"))
-    shared = F.pmod(F.hash("sector"), MAX_DIMENSIONS)
-    dimension = F.when(position > 0, position - 1).otherwise(shared)
-    dense = f"transform(sequence(0L, {len(names) - 1}), at -> coalesce(shares[at], 0)) AS mix"
+    """Each index's sparse `mix`, in which every sector has a `dimension` of its own."""
+    sectors = running_sums(mixes.select("sector").distinct(), [], ["sector"], {"number": F.lit(1)})
+    entry = "named_struct('dimension', int(number - 1), 'share', share)"
     return (
-        mixes.groupBy("index_code", dimension.alias("dimension"))
-        .agg(F.expr("sum(share) AS share"))
+        join_groups(mixes.where("share > 0"), sectors, ["sector"])
         .groupBy("index_code")
-        .agg(F.expr("map_from_entries(collect_list((dimension, share))) AS shares"))
-        .selectExpr("index_code", dense)
+        .agg(F.expr(f"sort_array(collect_list({entry})) AS mix"))
     )
 
 
+def _with_features(vectors: DataFrame) -> DataFrame:
+    """Add each mix as a sparse vector. Its JSON form is the only way to one that needs no UDF."""
+    size = vectors.agg(F.expr("max(element_at(mix, -1).dimension) + 1")).first()[0]
+    sparse = f"struct(0 AS type, {size} AS size, mix.dimension AS indices, mix.share AS `values`)"
+    text = F.expr(f"to_json(named_struct('features', {sparse}))")
+    return vectors.withColumn("features", F.from_json(text, schema_of(features=VectorUDT())).features)
+
+
 def _assign(vectors: DataFrame, clusters: int, seed: int) -> DataFrame:
     """Each index's `cluster_id`. No cluster is empty, and equal mixes share theirs."""
     few = vectors.select("mix").distinct().limit(clusters + 1)
@@ -63,7 +65,7 @@ def _assign(vectors: DataFrame, clusters: int, seed: int) -> DataFrame:
         position = F.array_position(ordered, F.col("mix"))
         return vectors.select("index_code", (position - 1).cast("int").alias("cluster_id"))
 
-    points = vectors.withColumn("features", array_to_vector(F.col("mix")))
+    points = materialize(_with_features(vectors).drop("mix"), "mix-points")
     return _best_fit(points, clusters, seed).transform(points).select("index_code", "cluster_id")
 
 

@@ -14,6 +14,7 @@ LOOKBACK = 20
 _MEDIAN_LENGTHS = (3, 5, 7)
 # Used when the history is too short to learn from.
 _DEFAULT_WIDTH = 3.0
+_GRID_STEPS = 200
 
 
 def forecast_totals(history: DataFrame, test_dates: int = 10, coverage: float = 0.9) -> DataFrame:
@@ -51,11 +52,12 @@ def _calibrate(past: DataFrame, coverage: float) -> tuple[int, float]:
         f"error_{length}": F.abs(F.col("total_quantity") - _median_of_last(length))
         for length in _MEDIAN_LENGTHS
     }
-    # On a bounded grid the quantile is exact and repeatable, yet needs little memory.
+    # On a logarithmic grid the quantile is repeatable and needs little memory, however large it is.
+    on_grid = f"expm1(ceil(log1p(%s / unrest) * {_GRID_STEPS}) / {_GRID_STEPS})"
     fits = [
         F.struct(
             F.zeroifnull(F.sum(name)),
-            F.percentile(F.expr(f"rint(least({name} / unrest, 100) * 100) / 100"), coverage),
+            F.percentile(F.expr(on_grid % name), coverage),
         )
         for name in errors
     ]

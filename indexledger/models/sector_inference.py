@@ -1,25 +1,33 @@
 """Infer a ticker's sector from how its weights move, to fill gaps and question odd labels."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from indexledger.operators.calendar import dated, session_dates
-from indexledger.operators.groups import join_groups, most_common
+from indexledger.operators.calendar import dated, session_calendar, session_dates
+from indexledger.operators.groups import most_common, running_sums
 from indexledger.operators.holdings import HAS_WEIGHT, HOLDING, holdings, over_time
 from indexledger.session import materialize
 
-# A larger daily change of a log weight is a data fault or a rebalancing, not a price move.
-_MAX_MOVE = 0.25
+# Daily changes of a log weight well beyond this are mostly data faults or rebalancings. They are
+# damped smoothly, so that they count by their direction without drowning the price moves.
+_USUAL_MOVE = 0.03
 # Profiles are integer vectors of this length, so that sums of them can be undone exactly.
 _PROFILE_LENGTH = 10_000
 
 
-def infer_sectors(history: DataFrame, min_sessions: int = 40) -> DataFrame:
+def infer_sectors(
+    history: DataFrame, min_sessions: int = 40, block_cells: int = 1_000_000
+) -> DataFrame:
     """Each well-observed ticker's `known_sector` and the one that its price moves suggest.
 
     Prices within a sector move together. A ticker is given the sector whose summed profile has
     the greatest cosine with its own. Its own profile is taken out of that sum first, so a
     ticker's label has no influence on its prediction.
+
+    A profile is one row, which the calendar bounds. The sectors' sums are sent to the tickers in
+    blocks of about `block_cells` numbers, so nothing is shuffled per pair of ticker and sector.
     """
     rows = history.where(HAS_WEIGHT)
     tickers = materialize(
@@ -30,14 +38,18 @@ def infer_sectors(history: DataFrame, min_sessions: int = 40) -> DataFrame:
         .join(most_common(dated(rows), ["ticker"], "sector", "known_sector"), "ticker", "left"),
         "ticker-labels",
     )
-    # A dateless zero lets every ticker meet every sector, even with no move in common.
-    profiles = materialize(
+    sessions = session_calendar(rows).select("session_date", "session_no")
+    moves = (
         move_profiles(rows)
-        .join(tickers, "ticker")
-        .unionByName(tickers.withColumn("move", F.lit(0)), allowMissingColumns=True),
-        "move-profiles",
+        .join(F.broadcast(sessions), "session_date")
+        .groupBy("ticker")
+        .agg(
+            F.expr("collect_list(struct(session_no, move)) AS moves"),
+            F.expr("sum(move * move) AS own_square"),
+        )
     )
-    return tickers.join(_nearest_other_sector(profiles), "ticker", "left")
+    profiles = materialize(tickers.join(moves, "ticker", "left"), "move-profiles")
+    return tickers.join(_nearest_other_sector(profiles, block_cells), "ticker", "left")
 
 
 def move_profiles(history: DataFrame) -> DataFrame:
@@ -48,8 +60,7 @@ def move_profiles(history: DataFrame) -> DataFrame:
     length = F.sqrt(F.sum(F.expr("move * move")).over(Window.partitionBy("ticker")))
     return (
         holdings(history, "weight_pct", "quantity")
-        .withColumn("move", F.when(same_quantity, log_change))
-        .where(F.abs("move") < _MAX_MOVE)
+        .withColumn("move", F.when(same_quantity, F.atan(log_change / _USUAL_MOVE)))
         .groupBy("ticker", "session_date")
         .agg(F.expr("avg(move) AS move"))
         .where("move <> 0")
@@ -57,37 +68,57 @@ def move_profiles(history: DataFrame) -> DataFrame:
     )
 
 
-def _nearest_other_sector(profiles: DataFrame) -> DataFrame:
+def _nearest_other_sector(profiles: DataFrame, block_cells: int) -> DataFrame:
     """Leave-one-out nearest centroid. Ties go to the larger sector, then the smaller name."""
-    centroids = materialize(
-        profiles.where("known_sector IS NOT NULL")
-        .groupBy(F.col("known_sector").alias("sector"), "session_date")
-        .agg(F.expr("sum(move) AS sector_move"), F.expr("count(*) AS members")),
-        "sector-centroids",
-    )
-    sectors = centroids.groupBy("sector").agg(
-        F.expr("sum(CAST(sector_move AS DECIMAL(18)) * sector_move) AS square"),
-        F.expr("max(members) AS members"),
-    )
-    products = (
-        join_groups(profiles, centroids, ["session_date"])
-        .groupBy("ticker", "sector")
+    sizes = {"cells": F.size("sums") + 1}
+    centroids = running_sums(_centroids(profiles), [], ["sector"], sizes)
+    centroids = materialize(centroids.selectExpr("*", f"cells DIV {block_cells} AS block"), "centroids")
+    blocks = [row.block for row in centroids.select("block").distinct().collect()] or [0]
+    nearest = [
+        materialize(_nearest_in_block(profiles, centroids.where(f"block = {block}")), "nearest")
+        for block in blocks
+    ]
+    best = F.expr("min(nearest).sector AS predicted_sector")
+    return reduce(DataFrame.unionByName, nearest).groupBy("ticker").agg(best)
+
+
+def _centroids(profiles: DataFrame) -> DataFrame:
+    """Per `sector` its `members`, the `sums` of their moves by session, and that vector's `square`."""
+    labelled = profiles.where("known_sector IS NOT NULL").withColumnRenamed("known_sector", "sector")
+    dense = "transform(sequence(0, last_no), at -> zeroifnull(by_session[at]))"
+    sums = (
+        labelled.selectExpr("sector", "inline(moves)")
+        .groupBy("sector", "session_no")
+        .agg(F.expr("sum(move) AS move"))
+        .groupBy("sector")
         .agg(
-            F.expr("sum(move * sector_move) AS product"),
-            F.expr("sum(move * move) AS own_square"),
-            F.expr("max(int(sector <=> known_sector)) AS own"),
+            F.expr("map_from_entries(collect_list((session_no, move))) AS by_session"),
+            F.expr("max(session_no) AS last_no"),
+            F.expr("sum(CAST(move AS DECIMAL(18)) * move) AS square"),
         )
     )
-    without_own = products.join(sectors, "sector").selectExpr(
-        "ticker",
-        "sector",
-        "members - own AS members",
-        "product - own * own_square AS product",
-        "square - own * (2 * product - own_square) AS square",
-    )
     return (
-        without_own.where("members > 0")
-        .selectExpr("*", "coalesce(try_divide(product, sqrt(square)), 0) AS likeness")
-        .groupBy("ticker")
-        .agg(F.expr("min_by(sector, (-likeness, -members, sector)) AS predicted_sector"))
+        labelled.groupBy("sector")
+        .agg(F.expr("count(*) AS members"))
+        .join(sums, "sector", "left")
+        .selectExpr("sector", "members", "square", f"coalesce({dense}, array()) AS sums")
     )
+
+
+def _nearest_in_block(profiles: DataFrame, centroids: DataFrame) -> DataFrame:
+    """Each ticker's `nearest` of these sectors, as a struct by which the best comes first."""
+    block = centroids.agg(F.expr("collect_list(struct(sector, members, square, sums))")).scalar()
+    own = "int(c.sector <=> known_sector)"
+    likeness = f"""zeroifnull(try_divide(
+        product - {own} * own_square, sqrt(c.square - {own} * (2 * product - own_square))
+    ))"""
+    nearest = f"""array_min(transform(
+        filter(block, c -> c.members > {own}),
+        c -> aggregate(
+            coalesce(moves, array()),
+            0L,
+            (product, m) -> product + m.move * zeroifnull(get(c.sums, m.session_no)),
+            product -> struct(0 - {likeness}, {own} - c.members, c.sector AS sector)
+        )
+    ))"""
+    return profiles.withColumn("block", block).selectExpr("ticker", f"{nearest} AS nearest")

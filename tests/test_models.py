@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 from indexledger.expected_sql import with_shared_views
 from indexledger.functions.dates import date_as_text
 from indexledger.models import queries
+from indexledger.models.anomalies import quality_anomalies
 from indexledger.models.clusters import cluster_indexes
 from indexledger.models.exits import exit_scores
 from indexledger.models.forecast import forecast_totals
-from indexledger.models.sector_inference import infer_sectors
+from indexledger.models.sector_inference import infer_sectors, move_profiles
 from indexledger.sources.tables import read_history
 from tests.odd_tables import write_tables
-from tests.support import assert_matches_sql, assert_rows, history_of, run_sql, uploaded
+from tests.support import assert_matches_sql, assert_rows, frame, history_of, run_sql, uploaded
 
 EXIT_EXAMPLES = """
     WITH members AS (
@@ -111,6 +112,19 @@ def test_forecasts_ignore_their_own_date(spark, sample_dir):
     assert_rows(*(forecast_totals(rows).drop("total_quantity") for rows in (history, altered)))
 
 
+def test_bounds_widen_for_flat_series_with_large_jumps(spark):
+    dice, start = random.Random(0), date(2025, 1, 1)
+    rows = []
+    for company in range(1200):
+        days = [start + timedelta(company % 20 + offset) for offset in range(21)]
+        last = dice.randrange(10_000, 900_000) if dice.random() < 0.25 else 100
+        for day, quantity in zip(days, [*[100] * 20, last]):
+            rows.append(uploaded(date_as_text(day), company=f"C{company}", quantity=quantity))
+    found = forecast_totals(history_of(spark, rows)).toPandas()
+    assert len(found) == 600
+    assert 0.85 <= found.total_quantity.between(found.lower_bound, found.upper_bound).mean() <= 0.95
+
+
 def test_every_well_observed_ticker_gets_a_known_sector_label(spark, data_dir):
     inferred = queries.infer_ticker_sector(spark, data_dir)
     given = inferred.drop("predicted_sector")
@@ -139,6 +153,30 @@ def test_a_ticker_that_never_moves_gets_the_commonest_other_sector(spark):
     )
 
 
+def test_sectors_in_several_blocks_give_the_same_prediction(spark, sample_dir):
+    history = read_history(spark, sample_dir)
+    assert_rows(infer_sectors(history, block_cells=800), infer_sectors(history))
+
+
+def test_a_move_of_any_size_is_kept(spark):
+    weights = [1.0, 1.01, 90.0, 0.001]
+    rows = [uploaded(f"0{day}-02-2025", weight_pct=weight) for day, weight in enumerate(weights, 1)]
+    profile = move_profiles(history_of(spark, rows)).orderBy("session_date").collect()
+    small, rise, fall = (row.move for row in profile)
+    assert 0 < small < rise < -fall
+
+
+def test_mixes_over_thousands_of_sectors_stay_distinct(spark):
+    sectors = {"WIDE": [f"A{n}" for n in range(1100)], **{f"I{n}": [f"Z{n}"] for n in range(80)}}
+    rows = [
+        uploaded("03-02-2025", sector, index_code=index, sector=sector)
+        for index, own in sectors.items()
+        for sector in own
+    ]
+    found = cluster_indexes(history_of(spark, rows), clusters=100)
+    assert_rows(found.select("cluster_id", "distance"), [(n, 0.0) for n in range(81)])
+
+
 def test_clusters_are_a_fixed_point_of_k_means(spark, data_dir):
     rows = queries.cluster_indexes(spark, data_dir).toPandas().set_index("index_code").sort_index()
     tickers = expected(data_dir, SECTOR_WEIGHTS)
@@ -182,3 +220,12 @@ def test_planted_faults_are_the_only_anomalies(spark, tmp_path):
         ),
         [(lost_pages, "row_count"), (lost_sectors, "sector.null_count")],
     )
+
+
+def test_a_month_start_is_judged_against_earlier_month_starts(spark):
+    days = [date(2025, 1, 1) + timedelta(offset) for offset in range(160)]
+    changes = {2: 400, 3: 380, 4: 430, 5: 900, 6: 410}
+    rows = [(day, "change", 1000, 0, changes.get(day.month, 20) if day.day == 1 else 20) for day in days]
+    columns = "session_date date, column_name string, row_count long, null_count long"
+    scored = quality_anomalies(frame(spark, rows, f"{columns}, distinct_count long"))
+    assert_rows(scored.where("is_anomaly").select("session_date"), [(date(2025, 5, 1),)])
