@@ -14,6 +14,7 @@ from indexledger.operators.holdings import (
     holdings,
     over_time,
 )
+from indexledger.session import materialize
 
 
 def change_bridge(history: DataFrame) -> DataFrame:
@@ -112,6 +113,7 @@ def weight_correlations(history: DataFrame, min_observations: int = 30) -> DataF
         )
         .where("value IS NOT NULL")
     )
+    moves = materialize(moves, "sector-moves")
     # A sector with too few moves of its own cannot have enough in common with another.
     frequent = with_group_aggregates(moves, ["series"], F.expr("count(*) AS move_count")).where(
         F.col("move_count") >= min_observations

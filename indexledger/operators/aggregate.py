@@ -5,6 +5,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StructField
 
 from indexledger.operators.groups import exact_median, join_groups, most_common
 from indexledger.schemas import quoted
@@ -59,7 +60,7 @@ def aggregate(rows: DataFrame, keys: Sequence[str], aggregates: Sequence[tuple])
     results = {f"result_{position}": entry for position, entry in enumerate(wanted)}
 
     single_pass = [
-        _expression(entry.function, F.col(plain[entry.column])).alias(name)
+        _expression(entry.function, rows.schema[plain[entry.column]]).alias(name)
         for name, entry in results.items()
         if entry.function not in _DISTRIBUTED
     ]
@@ -75,7 +76,12 @@ def aggregate(rows: DataFrame, keys: Sequence[str], aggregates: Sequence[tuple])
     return groups.select(*group, *results).toDF(*keys, *(entry.name for entry in wanted))
 
 
-def _expression(function: str, values: Column) -> Column:
+def _expression(function: str, column: StructField) -> Column:
+    values = F.col(column.name)
+    exact_sum = F.sum(values.cast("decimal(38,0)"))
     if function == "exact_sum":
-        return F.sum(values.cast("decimal(38,0)"))
+        return exact_sum
+    # Spark's own mean adds in doubles, in which large integers swallow small ones.
+    if function in ("avg", "mean", "try_avg") and isinstance(column.dataType, IntegralType):
+        return F.try_divide(exact_sum.cast("double"), F.count(values))
     return getattr(F, function)(values)

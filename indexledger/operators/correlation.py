@@ -1,6 +1,7 @@
 """Pearson correlations among sparse series, each pair over the observations that it shares."""
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -11,17 +12,35 @@ from indexledger.operators import moments
 cloudpickle.register_pickle_by_value(moments)
 
 
-def pairwise_correlations(rows: DataFrame, observation: Sequence[str]) -> DataFrame:
+def pairwise_correlations(
+    rows: DataFrame, observation: Sequence[str], block_series: int = 400
+) -> DataFrame:
     """Correlate the text `series` of `rows`, which have one integer `value` per observation.
 
     Returns `a` < `b`, `observation_count` and `correlation`, which is null for a constant series.
     An observation travels as one vector, never as pairs: each task multiplies its vectors out
     into a single set of sums. Those are exact integers, so the partitioning has no effect.
-    A vector has one entry per series, so it stays far smaller than the result, which has their
-    square.
+
+    The series are dealt into blocks so that the widest observation has about `block_series` in
+    each, and a vector holds two blocks. `rows` is read twice and should be stored.
     """
-    vectors = rows.groupBy(*observation).agg(
-        F.expr("collect_list(struct(series, bigint(value) AS value)) AS entries")
+    widest = rows.groupBy(*observation).count().agg(F.max("count")).first()[0] or 1
+    blocks = ceil(widest / block_series)
+    vectors = (
+        rows.withColumn("block", F.pmod(F.xxhash64("series"), blocks))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        .groupBy(
+            *observation,
+            F.expr("least(block, partner) AS low"),
+            F.expr("greatest(block, partner) AS high"),
+        )
+        .agg(
+            F.expr(
+                """collect_list(
+                    struct(series, bigint(value) AS value, int(sign(block - partner)) AS side)
+                ) AS entries"""
+            )
+        )
     )
     schema = ", ".join(["a string", "b string", *(f"{s} decimal(38)" for s in moments.SUM_NAMES)])
     return (

@@ -4,16 +4,24 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 SUM_NAMES = ("n", "sum_a", "sum_b", "sum_aa", "sum_bb", "sum_ab")
+# The powers of a and b whose products each of those sums adds up.
+_POWERS = ((0, 0), (1, 0), (0, 1), (2, 0), (0, 2), (1, 1))
 # Observations are halved until their matrices have at most this many cells.
 _MAX_CELLS = 1_000_000
 
 
 def pairwise_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn lists of (series, integer value) into exact sums per pair of series `a` < `b`."""
+    """Turn lists of (series, integer value, side) into exact sums per pair of series `a` < `b`.
+
+    Within a list, those of side 0 are paired with each other, and those of side -1 with side 1.
+    """
     for batch in batches:
-        yield from _sums_of(batch.column(0))
+        sides = pc.list_element(batch.column(0), 0).field("side")
+        for chosen in (pc.equal(sides, 0), pc.not_equal(sides, 0)):
+            yield from _sums_of(batch.column(0).filter(chosen))
 
 
 def _sums_of(observations: pa.ListArray) -> Iterator[pa.RecordBatch]:
@@ -29,13 +37,23 @@ def _sums_of(observations: pa.ListArray) -> Iterator[pa.RecordBatch]:
     numbers = entries.field("value").to_numpy()
     # Doubles multiply fastest and are exact up to 2**53. Beyond that, Python's integers step in.
     fits_doubles = int(np.abs(numbers).max(initial=0)) ** 2 * count < 2**53
-    values, present = np.zeros((2, count, len(series)), float if fits_doubles else object)
     rows = np.repeat(np.arange(count), observations.value_lengths().to_numpy())
-    values[rows, columns], present[rows, columns] = numbers, 1
+    sides = entries.field("side").to_numpy()
+
+    def powers(chosen: np.ndarray) -> list[np.ndarray]:
+        values, present = np.zeros((2, count, len(series)), float if fits_doubles else object)
+        cells = rows[chosen], columns[chosen]
+        values[cells], present[cells] = numbers[chosen], 1
+        return [present, values, values**2]
+
+    left, right = powers(sides <= 0), powers(sides >= 0)
+
+    def products(power_of_a: int, power_of_b: int) -> np.ndarray:
+        summed = left[power_of_a].T @ right[power_of_b]
+        return summed + right[power_of_a].T @ left[power_of_b] if sides.any() else summed
 
-    together, sums, squares = present.T @ present, values.T @ present, (values**2).T @ present
-    a, b = np.nonzero(np.triu(together, 1))
-    matrices = (together, sums, sums.T, squares, squares.T, values.T @ values)
+    matrices = [products(*pair) for pair in _POWERS]
+    a, b = np.nonzero(np.triu(matrices[0], 1))
     yield pa.record_batch(
         [
             pa.array(series[a], pa.string()),

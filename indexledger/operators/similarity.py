@@ -42,26 +42,33 @@ def distinct_sets(members: DataFrame) -> DataFrame:
 
 
 def similar_sets(
-    members: DataFrame, threshold: Fraction, max_group_rows: int = MAX_GROUP_ROWS
+    members: DataFrame,
+    threshold: Fraction,
+    max_group_rows: int = MAX_GROUP_ROWS,
+    block_members: int = 1000,
 ) -> DataFrame:
     """All pairs of sets whose Jaccard similarity is at least `threshold`.
 
     Returns `a`, `b`, `size_a`, `size_b` and `shared_count`, each pair once. This is the prefix
     and position filter of Xiao et al. (WWW 2008): with members ordered rarest first, two similar
     sets must meet within their first few. Members that nearly every set has come last, and so
-    propose hardly any candidates, yet no pair is missed.
+    propose hardly any candidates, yet no pair is missed. Candidates are verified on arrays of
+    about `block_members` member numbers at most.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must lie above 0 and at most at 1")
-    frequencies = with_group_aggregates(members, ["member"], F.expr("count(*) AS frequency"))
+    counted = members.groupBy("member").agg(F.expr("count(*) AS frequency"))
+    numbered = materialize(counted.withColumn("number", F.monotonically_increasing_id()), "numbers")
     sizes = members.groupBy("set_id").agg(F.expr("count(*) AS size"))
+    described = join_groups(join_groups(members, numbered, ["member"]), sizes, ["set_id"])
     ranked = running_sums(
-        join_groups(frequencies, sizes, ["set_id"]),
+        described.selectExpr("set_id", "size", "frequency", "number AS member"),
         ["set_id"],
         ["frequency", "member"],
         {"position": F.lit(1)},
         max_group_rows,
-    ).selectExpr("*", "size - position + 1 AS rest")
+    )
+    ranked = materialize(ranked.selectExpr("*", "size - position + 1 AS rest"), "ranked-members")
 
     def suffices(shared: str, size_a: str, size_b: str) -> str:
         union = f"{size_a} + {size_b} - {shared}"
@@ -83,10 +90,24 @@ def similar_sets(
         .select(pair)
         .distinct()
     )
+
+    def level(size: str) -> str:
+        """A pair's sets are both cut into 2 ** level blocks, by the size of the larger."""
+        return f"int(greatest(ceil(log2({size} / {block_members})), 0))"
+
+    largest_partner = f"(size * {threshold.denominator} DIV {threshold.numerator})"
+    levels = f"explode(sequence({level('size')}, {level(largest_partner)})) AS level"
+    blocks = materialize(
+        ranked.selectExpr("set_id", "member", levels)
+        .groupBy("set_id", "level", F.expr("pmod(xxhash64(member), shiftleft(1L, level)) AS block"))
+        .agg(F.collect_list("member").alias("members")),
+        "member-blocks",
+    )
+    pairs = candidates.withColumn("level", F.expr(level("size_b")))
+    pairs = join_groups(pairs, blocks.toDF("a", "level", "block", "of_a"), ["a", "level"])
+    pairs = join_groups(pairs, blocks.toDF("b", "level", "block", "of_b"), ["b", "level", "block"])
     return (
-        candidates.join(ranked.selectExpr("set_id AS a", "member"), "a")
-        .join(ranked.selectExpr("set_id AS b", "member"), ["b", "member"])
-        .groupBy(pair)
-        .agg(F.expr("count(*) AS shared_count"))
+        pairs.groupBy(pair)
+        .agg(F.expr("sum(size(array_intersect(of_a, of_b))) AS shared_count"))
         .where(suffices("shared_count", "size_a", "size_b"))
     )

@@ -122,7 +122,8 @@ def test_no_similar_pair_is_missed(spark, threshold):
         for (a, one), (b, other) in combinations(by_size, 2)
         if len(one & other) >= threshold * len(one | other)
     ]
-    assert_rows(similarity.similar_sets(members, threshold, max_group_rows=7), expected)
+    found = similarity.similar_sets(members, threshold, max_group_rows=7, block_members=3)
+    assert_rows(found, expected)
 
 
 def test_identical_indexes_are_linked_with_each_other_and_their_neighbours(spark):
@@ -152,7 +153,13 @@ def test_pairwise_correlations(spark, series_count, scale):
         correlation = float(np.corrcoef(points, rowvar=False)[0, 1]) if varies else None
         expected.append((*pair, len(points), correlation))
     observations = frame(spark, rows, "id int, series string, value long")
-    assert_rows(pairwise_correlations(observations, ["id"]), expected)
+    for block_series in (1, 400):
+        assert_rows(pairwise_correlations(observations, ["id"], block_series), expected)
+
+
+def test_the_mean_of_large_integers_is_exact(spark):
+    rows = frame(spark, [(2**62,), (3,), (-(2**62),)], "quantity long").coalesce(1)
+    assert_rows(aggregate(rows, [], [("quantity", "avg")]), [(1.0,)])
 
 
 def test_capping_passes_the_excess_on_until_none_is_left(spark):
