@@ -1,4 +1,4 @@
-"""Count the features of texts, and score texts by a table of weights that is too large to broadcast.
+"""Count the features of texts, and score texts by a table of weights too large to broadcast.
 
 A feature is a 64-bit number, such as a word's hash or a few bytes in a row. Their frequencies are
 very skewed, which both steps use: counts are added up within a task before they are shuffled, and

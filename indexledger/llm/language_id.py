@@ -36,7 +36,7 @@ _CLUSTERING_ROUNDS = 8
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The IDF weights, a column of `centroids` per entry of `labels`, and each language's radius."""
+    """IDF weights, a column of `centroids` per entry of `labels`, and each language's radius."""
 
     idf: np.ndarray
     centroids: np.ndarray
@@ -52,9 +52,9 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn from the `text` and `lang` of the rows that have a language and a letter.
 
-    The centroids are fitted by spherical k-means to at most `sample_per_language` distinct texts
-    of each language, those with the least hashes. Document frequencies and radii come from all rows:
-    a language's radius is the distance within which `accepted_share` of the rows nearest to it lie.
+    The centroids are fitted by spherical k-means to at most `sample_per_language` distinct texts of
+    each language, those with the least hashes. Document frequencies and radii come from all rows: a
+    language's radius is the distance within which `accepted_share` of the rows nearest to it lie.
     """
     labelled = docs.where(F.col("lang").isNotNull() & _has_letter())
     labelled = labelled.select(F.col("lang").cast("string"), text_bytes().alias("text"))
@@ -73,10 +73,10 @@ def train_language_model(
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Per document its `doc_id`, the nearest language `lang_pred`, its `score`, and `rejected`.
 
-    The score is the cosine to the nearest centroid; on a tie the first language by name wins. A text
-    is rejected if it lies beyond that language's radius, as those of unknown languages do. If the
-    text is null or has no letter, or the model knows no language, it is `und`, with score 0, and
-    rejected. Nothing but the text is used.
+    The score is the cosine to the nearest centroid; on a tie the first language by name wins. A
+    text is rejected if it lies beyond that language's radius, as those of unknown languages do. If
+    the text is null or has no letter, or the model knows no language, it is `und`, with score 0,
+    and rejected. Nothing but the text is used.
     """
     texts = spread_over_cores(docs.select("doc_id", "text"))
     nearest = _nearest(texts, model, F.when(_has_letter(), text_bytes()))
@@ -138,8 +138,8 @@ def _sample(labelled: DataFrame, size: int, max_languages: int) -> DataFrame:
 
 def _fit_centroids(sample: DataFrame, idf: np.ndarray, per_language: int) -> LanguageModel:
     def cluster(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("draw")
-        parts = ([row.values.to_numpy() for row in rows[name]] for name in ("dimensions", "weights"))
+        columns = rows.sort_by("draw").select(["dimensions", "weights"]).columns
+        parts = ([row.values.to_numpy() for row in column] for column in columns)
         centroids = _spherical_k_means(list(zip(*parts)), per_language)
         return pa.table({"lang": rows["lang"][:1], "centroids": [centroids.ravel()]})
 
@@ -170,7 +170,7 @@ def _spherical_k_means(vectors: list[tuple], clusters: int) -> np.ndarray:
             sums[cluster, dimensions] += weights
         sums = sums[sums.any(axis=1)]
         centroids = sums / np.linalg.norm(sums, axis=1, keepdims=True)
-        assigned = [np.argmax(centroids[:, dimensions] @ weights) for dimensions, weights in vectors]
+        assigned = [np.argmax(centroids[:, held] @ weights) for held, weights in vectors]
     return centroids
 
 

@@ -27,7 +27,8 @@ def score_documents(
       contexts of `order` bytes, and `bits_per_byte`, the same as a code length.
     - `base_score`: the log10 probability of its `n_tokens` tokens under a unigram model with
       add-one smoothing. Tokens are the words between ASCII white space, told apart by a 64-bit
-      hash, and one end. `n_known` of them occur among the `train_tokens` tokens of the training texts.
+      hash, and one end. `n_known` of them occur among the `train_tokens` tokens of the training
+      texts.
 
     A null or empty text is an end alone. A repeated row is learned from as often as it comes.
     Without training texts, all bytes are equally likely. Neither model is pruned: `max_broadcast`

@@ -2,7 +2,8 @@
 
 Best-fit decreasing treats all pieces of one length alike, so it can run on the histogram of lengths
 (Krell et al., 2021). The histogram and the plan are bounded by the sequence length, however many
-documents there are. The pieces then take the planned slots by their rank among those of equal length.
+documents there are. The pieces then take the planned slots by their rank among those of equal
+length.
 """
 
 from bisect import bisect_left, insort
@@ -70,9 +71,9 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """Add to each piece its `sequence_id` and its `offset` there, both gapless from 0.
 
     `pieces` has a `doc_key`, a `piece` and a `length` of 1 to `capacity`, as `token_pieces` gives
-    them. Its other columns are carried along, but any called `sequence_id` or `offset` are replaced.
-    Pieces of equal length take their slots in a pseudo-random order that does not depend on the
-    partitioning, and each repeat of a row gets a slot of its own.
+    them. Its other columns are carried along, but any called `sequence_id` or `offset` are
+    replaced. Pieces of equal length take their slots in a pseudo-random order that does not depend
+    on the partitioning, and each repeat of a row gets a slot of its own.
     """
     stored = materialize(
         pieces.drop("sequence_id", "offset").select(
@@ -99,12 +100,13 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """Per `sequence_id` its `ids`, and its pieces' `offsets` and `doc_ids` for attention masks."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_key.doc_id", "ids")))
+    joined = F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return (
         packed.groupBy("sequence_id")
         .agg(parts.alias("parts"))
         .select(
             "sequence_id",
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            joined.alias("ids"),
             F.col("parts.offset").alias("offsets"),
             F.col("parts.doc_id").alias("doc_ids"),
         )

@@ -5,9 +5,10 @@ escapes to the next shorter one, with a weight equal to the number of different
 Those bytes are then excluded, as the longer context would have coded them. After the empty context,
 all bytes that are left are equally likely.
 
-The counts form a trie of contexts read backwards. A gram, a context and its next byte, is one number
-with that byte lowest, so masking off its highest byte leads to the parent node. The two top levels
-are broadcast. Each subtree below them, at most 256 to the power of order - 1 grams, goes to one task.
+The counts form a trie of contexts read backwards. A gram, a context and its next byte, is one
+number with that byte lowest, so masking off its highest byte leads to the parent node. The two top
+levels are broadcast. Each subtree below them, at most 256 to the power of order - 1 grams, goes to
+one task.
 """
 
 import numpy as np

@@ -117,16 +117,20 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's probability under models that have not seen the seventh that is `held_out`."""
+    """Each document's probability under models that have not seen the `held_out` seventh."""
     scored = score_documents(read_corpus_table(spark, data_dir), training=~_in_fold(2, folds=7))
-    return scored.withColumn("training", ~F.col("training")).withColumnRenamed("training", "held_out")
+    renamed = scored.withColumnRenamed("training", "held_out")
+    return renamed.withColumn("held_out", ~F.col("held_out"))
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the pages to WARC files in scratch space, and report what reading them back finds."""
     location = scratch_folder(spark, "archives")
     write_archives(read_corpus_table(spark, data_dir, "pages"), location)
-    digests = {"payload_bytes": F.length("payload").cast("long"), "payload_digest": F.sha1("payload")}
+    digests = {
+        "payload_bytes": F.length("payload").cast("long"),
+        "payload_digest": F.sha1("payload"),
+    }
     records = read_archives(spark, location).withColumns(digests)
     index = records.select("record_id", "record_type", "page_id", "refers_to", "problem", *digests)
     return resolve_revisits(materialize(index, "archive-index"), list(digests)).select(

@@ -48,7 +48,8 @@ def assign_shards(
 def write_shards(docs: DataFrame, location: str, shards: int, seed: int = 0) -> None:
     """Write `slot`, `doc_id`, `source` and `text` to a new folder, with a subfolder per shard.
 
-    A shard is written by as many tasks as its size calls for. Its files, by name, are in slot order.
+    A shard is written by as many tasks as its size calls for. Its files, by name, are in slot
+    order.
     """
     texts = docs.select(doc_key(), "text").dropDuplicates(["doc_key"])
     placed = assign_shards(docs, shards, seed).join(texts, "doc_key")

@@ -3,7 +3,8 @@
 This is DC3 (Kärkkäinen, Sanders and Burkhardt, JACM 2006) in its distributed form (Kulla and
 Sanders, 2007). The triples at positions 1 and 2 modulo 3, the sample, are sorted and named. The
 strings of these names are sorted recursively, which ranks the sampled suffixes. Any two suffixes
-reach the sample together within two symbols, so all can then be merged by constant-time comparisons.
+reach the sample together within two symbols, so all can then be merged by constant-time
+comparisons.
 """
 
 import math
@@ -19,7 +20,7 @@ from indexledger.session import materialize, shuffle_tasks
 # Follows every string, and may also stand within one. No common prefix reaches over it.
 END = 0
 
-# A suffix as a row of numbers: where it is, the sample ranks 0, 1 and 2 places on, its first symbols.
+# A suffix as a row of numbers: its place, the sample ranks 0, 1 and 2 places on, its first symbols.
 _STRING, _POSITION, _RANKS, _SYMBOLS = 0, 1, 2, 5
 # By their positions modulo 3, how far two suffixes must move on until both are in the sample.
 _SHIFT = np.array([[1, 1, 2], [1, 0, 0], [2, 0, 0]])
@@ -105,7 +106,8 @@ def _merge(strings: DataFrame, compared: int) -> DataFrame:
     def merge_range(key: tuple, rows: pa.Table) -> pa.Table:
         number = key[0].as_py()
         borders = splitters.value[max(number - 1, 0) : number + 2]
-        return _rank_range(number, _matrix(rows["suffix"].combine_chunks(), width), borders, compared)
+        own = _matrix(rows["suffix"].combine_chunks(), width)
+        return _rank_range(number, own, borders, compared)
 
     return (
         positions.select(suffix)

@@ -194,7 +194,7 @@ def _labelled(sha1: bytes) -> str:
 
 
 def _records(path: str, content: bytes, segmented: bool) -> Iterator[tuple[dict, dict, bytes]]:
-    """The header columns, all fields and the block of a file's segments, or of its other records."""
+    """The header columns, fields and block of a file's segments, or of its other records."""
     try:
         for fields, block in parse_records(content):
             if ("warc-segment-number" in fields) == segmented:
@@ -211,8 +211,8 @@ def _unsegmented(path: str, content: bytes) -> Iterator[tuple]:
 def _segments(path: str, content: bytes) -> Iterator[tuple]:
     for header, fields, block in _records(path, content, segmented=True):
         origin = fields.get("warc-segment-origin-id", header["record_id"])
-        total = fields.get("warc-segment-total-length")
-        yield origin, header, int(fields["warc-segment-number"]), int(total) if total else None, block
+        number, total = fields["warc-segment-number"], fields.get("warc-segment-total-length")
+        yield origin, header, int(number), int(total) if total else None, block
 
 
 def _reassembled(origin: str, header: dict, copies: int, parts: list[dict]) -> list[tuple]:

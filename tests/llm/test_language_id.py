@@ -38,7 +38,7 @@ def test_labels_and_sources_of_held_out_rows_have_no_effect(spark, tmp_path):
     misleading = [row | wrong if held_out(row["doc_id"]) else row for row in rows]
     for name, table in (("right", rows), ("wrong", misleading)):
         write_parquet(tmp_path / name / "documents.parquet", table, DOCUMENTS)
-    assert_rows(*(queries.predicted_languages(spark, tmp_path / name) for name in ("right", "wrong")))
+    assert_rows(*(queries.predicted_languages(spark, folder) for folder in tmp_path.iterdir()))
 
 
 def test_one_language_can_have_two_styles_and_an_unknown_one_is_rejected(spark):

@@ -62,7 +62,8 @@ def test_a_hot_line_of_too_few_documents_stays(spark):
 def test_bitmaps_are_runs_from_one_range_sort(spark, capsys):
     texts = ["\n".join(["a", "b", *[BOILERPLATE] * 3, "c", BOILERPLATE])] * 5
     bitmaps = keep_bitmaps(documents(spark, texts))
-    assert_rows(bitmaps.select("doc_key.doc_id", "keep_bitmap"), [(n, [2, 5, 6, 7]) for n in range(4)])
+    expected = [(doc_id, [2, 5, 6, 7]) for doc_id in range(4)]
+    assert_rows(bitmaps.select("doc_key.doc_id", "keep_bitmap"), expected)
     bitmaps.explain()
     stream = capsys.readouterr().out.partition("Window")[2].partition("rangepartitioning")[0]
     assert (stream.count("Exchange"), stream.count("Sort ")) == (1, 1)

@@ -36,7 +36,8 @@ def scores(texts: list[str | None], training: list[bool], order: int) -> list[tu
         for start in range(order + 1):
             counts = {b: n for b, n in following[gram[start:-1]].items() if b not in excluded}
             if counts:
-                probability *= counts.get(gram[-1], len(counts)) / (sum(counts.values()) + len(counts))
+                escapes = len(counts)
+                probability *= counts.get(gram[-1], escapes) / (sum(counts.values()) + escapes)
             if gram[-1] in counts:
                 return math.log10(probability)
             excluded.update(counts)
@@ -68,7 +69,8 @@ def test_report_equals_brute_force(spark, corpus_dir, corpus_rows):
 )
 def test_scores_do_not_depend_on_what_is_broadcast(spark, order, max_broadcast, learned):
     texts = [prose(n, 40, lang) for n, lang in enumerate(["en"] * 25 + ["de"] * 5)] + [None]
-    scored = score_documents(documents(spark, texts), F.col("doc_id") < learned, order, max_broadcast)
+    training = F.col("doc_id") < learned
+    scored = score_documents(documents(spark, texts), training, order, max_broadcast)
     expected = scores(texts, [n < learned for n in range(len(texts))], order)
     assert_rows(scored.drop("training", "bits_per_byte"), [(n, *r) for n, r in enumerate(expected)])
 

@@ -54,7 +54,7 @@ def test_verdicts_agree_with_the_labels(spark, sample_dir):
     labels = [row for row in read_parquet(sample_dir, "labels") if row["doc_id"] in kept]
 
     def share_kept(quality, toxic):
-        ids = [row["doc_id"] for row in labels if (row["quality"], row["toxic"]) == (quality, toxic)]
+        ids = [r["doc_id"] for r in labels if (r["quality"], r["toxic"]) == (quality, toxic)]
         return sum(map(kept.get, ids)) / len(ids)
 
     assert share_kept(quality=1, toxic=0) >= 0.98

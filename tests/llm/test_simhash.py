@@ -16,7 +16,7 @@ from tests.support import assert_rows, frame
 
 def simhash(text: str | None) -> int:
     words = re.findall(r"[^\x20\x09-\x0d]+", re.sub("[A-Z]", lambda c: c[0].lower(), text or ""))
-    shingles = [words[start : start + 3] for start in range(max(len(words) - 2, 1))] if words else []
+    shingles = [words[start : start + 3] for start in range(max(len(words) - 2, 1)) if words]
     hashes = [f"{xxhash.xxh64(' '.join(shingle), 42).intdigest():064b}" for shingle in shingles]
     return int("0" + "".join(str(int(2 * bits.count("1") > len(bits))) for bits in zip(*hashes)), 2)
 
@@ -45,7 +45,7 @@ def test_anchors_bring_each_close_pair_together_once(spark, distance):
         values.append(draw.choice(values) ^ sum(1 << bit for bit in set(flipped)))
     signed = {value: value - (value >> 63 << 64) for value in values}
     pairs = close_pairs(frame(spark, zip(signed.values()), "v long"), "v", distance).collect()
-    close = [pair for pair in combinations(signed, 2) if (pair[0] ^ pair[1]).bit_count() <= distance]
+    close = [(a, b) for a, b in combinations(signed, 2) if (a ^ b).bit_count() <= distance]
     assert_rows(map(sorted, pairs), [sorted(map(signed.get, pair)) for pair in close])
 
 

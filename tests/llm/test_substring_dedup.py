@@ -98,5 +98,6 @@ def test_suffixes_are_sorted_and_compared_to_the_depth(spark, depth):
 def test_a_passage_is_cut_alike_at_any_offset_of_a_long_text():
     phrasing, text = Phrasing(400), prose(0, 30_000).encode()
     whole, tail = phrasing.parse(text), phrasing.parse(text[1234:])
-    assert np.array_equal(whole.anchors[whole.anchors > 1634], tail.anchors[tail.anchors > 400] + 1234)
+    shifted = tail.anchors + 1234
+    assert np.array_equal(whole.anchors[whole.anchors > 1634], shifted[shifted > 1634])
     assert 0 < np.diff(whole.anchors).min() <= np.diff(whole.anchors).max() <= phrasing.stretch

@@ -1,4 +1,4 @@
-"""WARC archives: an exact round trip, and hand-written files. All pages and addresses are made up."""
+"""WARC archives: an exact round trip, and hand-written files. All pages and URLs are made up."""
 
 import gzip
 import hashlib
