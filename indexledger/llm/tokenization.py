@@ -1,5 +1,7 @@
 """Turn texts into token ids with a `tokenizers` file, and cut them to a model's context length."""
 
+import re
+import string
 import struct
 from collections.abc import Callable, Iterator
 from pathlib import Path
@@ -13,8 +15,13 @@ from indexledger.llm.documents import doc_key, text_bytes
 from indexledger.session import spread_over_cores
 
 ID_BYTES = 4
-# How many words and pre-tokens a worker remembers the ids of. Only speed depends on it.
-_REMEMBERED = 600_000
+
+# Which words a worker remembers the ids of. Only speed depends on it; frequent words come early.
+_REMEMBERED_WORDS = 1_200_000
+_LONGEST_REMEMBERED = 32
+_FULL_STOP = re.compile(rb"\.(?<=[a-z]\.)")
+_COMMA = re.compile(rb",(?<=[a-z],)")
+_COMBINING_MARK_LEADS = b"\xcc\xcd"
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id: int) -> DataFrame:
@@ -57,28 +64,12 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id:
     )
 
 
-class _Memo(dict):
-    """A function's results by argument. It stops growing when full; frequent words come early."""
-
-    def __init__(self, function: Callable) -> None:
-        self.function = function
-
-    def __missing__(self, argument: bytes | str) -> bytes:
-        result = self.function(argument)
-        if len(self) < _REMEMBERED and len(argument) < 40:
-            self[argument] = result
-        return result
-
-
 def _packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def _encoder(tokenizer: Tokenizer) -> Callable[[bytes], bytes]:
-    """A function from UTF-8 text to packed ids, without added special tokens.
-
-    If the tokenizer drops white space, no token spans it, and each word is looked up once.
-    """
+    """A function from UTF-8 text to packed ids, without added special tokens."""
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
@@ -86,35 +77,55 @@ def _encoder(tokenizer: Tokenizer) -> Callable[[bytes], bytes]:
         encoding = tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
         return _packed(encoding.ids)
 
-    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    if not _works_word_by_word(tokenizer):
+    added = tokenizer.get_added_tokens_decoder().values()
+    if any(token.normalized for token in added) or not _works_word_by_word(tokenizer):
         return encode_whole
+    specials, ids_of = [token.content.encode() for token in added], _WordIds(tokenizer)
+
+    def encode_words(text: bytes) -> bytes:
+        if any(special in text for special in specials):
+            return encode_whole(text)
+        return b"".join(map(ids_of.__getitem__, _plain_words(text)))
+
+    return encode_words
+
 
-    normalize, model = tokenizer.normalizer.normalize_str, tokenizer.model
-    pre_tokenize = tokenizer.pre_tokenizer.pre_tokenize_str
-    pre_tokens = _Memo(lambda pre_token: _packed([t.id for t in model.tokenize(pre_token)]))
+class _WordIds(dict):
+    """The ids of words, worked out on first use. It stops growing when full."""
 
-    def encode_word(word: bytes) -> bytes:
-        text = word.decode(errors="replace")
-        if any(map(text.__contains__, added)):
-            return encode_whole(word)
-        return b"".join([pre_tokens[part] for part, _ in pre_tokenize(normalize(text))])
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self.tokenizer, self.model = tokenizer, tokenizer.model
 
-    words = _Memo(encode_word)
-    return lambda text: b"".join(map(words.__getitem__, text.split()))
+    def __missing__(self, word: bytes) -> bytes:
+        parts = _word_pre_tokens(self.tokenizer, word)
+        ids = _packed([token.id for part in parts for token in self.model.tokenize(part)])
+        if len(self) < _REMEMBERED_WORDS and len(word) <= _LONGEST_REMEMBERED:
+            self[word] = ids
+        return ids
+
+
+def _plain_words(text: bytes) -> list[bytes]:
+    """Split a text so that `Word`, `word,` and `word.` share one entry among the known words."""
+    # A capital and its small letter do not always compose with the same combining marks.
+    if not any(lead in text for lead in _COMBINING_MARK_LEADS):
+        text = text.lower()
+    return _COMMA.sub(b" ,", _FULL_STOP.sub(b" .", text)).split()
+
+
+def _word_pre_tokens(tokenizer: Tokenizer, word: bytes) -> list[str]:
+    text = word.decode(errors="replace")
+    return [text] if word.isalpha() and word.islower() else _pre_tokens(tokenizer, text)
+
+
+def _pre_tokens(tokenizer: Tokenizer, text: str) -> list[str]:
+    normalized = tokenizer.normalizer.normalize_str(text)
+    return [part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normalized)]
 
 
 def _works_word_by_word(tokenizer: Tokenizer) -> bool:
-    """Whether white space only separates pre-tokens, and added tokens are plain single words."""
+    """Whether the tokenizer lower-cases, drops white space and parts words from punctuation."""
     if tokenizer.normalizer is None or tokenizer.pre_tokenizer is None:
         return False
-    added = tokenizer.get_added_tokens_decoder().values()
-    if any(token.normalized or len(token.content.split()) != 1 for token in added):
-        return False
-
-    def pre_tokens(text: str) -> list[str]:
-        normalized = tokenizer.normalizer.normalize_str(text)
-        return [part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normalized)]
-
-    probe = " One two\t3  4\n\n. ,\x0bit 's\x0cé\r\nend "
-    return pre_tokens(probe) == [part for word in probe.split() for part in pre_tokens(word)]
+    probe = f" {string.ascii_letters}, two.\t3  4\n\n. ,\x0bIt's 's...\x0cÉa.5\r\nend,'s "
+    by_word = [_word_pre_tokens(tokenizer, word) for word in _plain_words(probe.encode())]
+    return _pre_tokens(tokenizer, probe) == [part for parts in by_word for part in parts]
