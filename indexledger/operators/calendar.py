@@ -119,6 +119,12 @@ def newest_snapshots(rows: DataFrame) -> DataFrame:
     return on_index_sessions(rows, per_index.agg(newest))
 
 
+def carried_forward(rows: DataFrame, day: date) -> DataFrame:
+    """Each index's newest snapshot up to `day`, dated `day`; `collected_on` keeps its own date."""
+    newest = newest_snapshots(dated(rows).where(f"session_date <= DATE '{day}'"))
+    return stamp_session(newest.withColumn("collected_on", F.col("session_date")), day)
+
+
 def with_preceding(dates: Iterable[date], sessions: Sequence[date]) -> list[date]:
     """Of the sorted `sessions`, those in `dates` and the one before each of `dates`."""
     spans = (

@@ -3,6 +3,8 @@
 They serve as dry runs, and for tracing a published number back to its rows.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from indexledger import schemas
@@ -34,6 +36,13 @@ def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return _snapshot_by_recency(spark, data_dir, 1)
 
 
+def completed_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest date, with the last snapshot of each index that it lacks standing in."""
+    history = read_history(spark, data_dir)
+    day = max(calendar.newest_sessions(history, 1), default=date.min)
+    return calendar.carried_forward(history, day).select(*schemas.SNAPSHOTS.names, "collected_on")
+
+
 def previous_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """All rows of the second newest date, if there is one."""
     return _snapshot_by_recency(spark, data_dir, 2)
