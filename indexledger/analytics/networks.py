@@ -112,10 +112,10 @@ def issuer_changes(history: DataFrame) -> DataFrame:
     """
     named = materialize(_ticker_names(history), "ticker-names")
     by_ticker = materialize(_issuers_of(named).select("ticker", "issuer_id"), "issuers")
-    by_name = named.join(by_ticker, "ticker").selectExpr("company", "issuer_id AS of_name").distinct()
+    by_name = named.join(by_ticker, "ticker").selectExpr("company", "issuer_id AS of_name")
     totals = session_totals(history, ["ticker", "company"])
     matched = join_groups(totals, by_ticker, ["ticker"], "left")
-    owned = join_groups(matched, by_name, ["company"], "left").selectExpr(
+    owned = join_groups(matched, by_name.distinct(), ["company"], "left").selectExpr(
         "session_date", "coalesce(issuer_id, of_name) AS issuer_id", "total_quantity AS quantity"
     )
     return change_history(materialize(owned, "issuer-totals"), ["issuer_id"])

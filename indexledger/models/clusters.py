@@ -54,7 +54,8 @@ def _with_features(vectors: DataFrame) -> DataFrame:
     size = vectors.agg(F.expr("max(element_at(mix, -1).dimension) + 1")).first()[0]
     sparse = f"struct(0 AS type, {size} AS size, mix.dimension AS indices, mix.share AS `values`)"
     text = F.expr(f"to_json(named_struct('features', {sparse}))")
-    return vectors.withColumn("features", F.from_json(text, schema_of(features=VectorUDT())).features)
+    parsed = F.from_json(text, schema_of(features=VectorUDT()))
+    return vectors.withColumn("features", parsed["features"])
 
 
 def _assign(vectors: DataFrame, clusters: int, seed: int) -> DataFrame:

@@ -71,8 +71,8 @@ def move_profiles(history: DataFrame) -> DataFrame:
 def _nearest_other_sector(profiles: DataFrame, block_cells: int) -> DataFrame:
     """Leave-one-out nearest centroid. Ties go to the larger sector, then the smaller name."""
     sizes = {"cells": F.size("sums") + 1}
-    centroids = running_sums(_centroids(profiles), [], ["sector"], sizes)
-    centroids = materialize(centroids.selectExpr("*", f"cells DIV {block_cells} AS block"), "centroids")
+    sized = running_sums(_centroids(profiles), [], ["sector"], sizes)
+    centroids = materialize(sized.selectExpr("*", f"cells DIV {block_cells} AS block"), "centroids")
     blocks = [row.block for row in centroids.select("block").distinct().collect()] or [0]
     nearest = [
         materialize(_nearest_in_block(profiles, centroids.where(f"block = {block}")), "nearest")
@@ -83,8 +83,8 @@ def _nearest_other_sector(profiles: DataFrame, block_cells: int) -> DataFrame:
 
 
 def _centroids(profiles: DataFrame) -> DataFrame:
-    """Per `sector` its `members`, the `sums` of their moves by session, and that vector's `square`."""
-    labelled = profiles.where("known_sector IS NOT NULL").withColumnRenamed("known_sector", "sector")
+    """Per `sector` its `members`, the `sums` of their moves by session, and their `square`."""
+    labelled = profiles.withColumnRenamed("known_sector", "sector").where("sector IS NOT NULL")
     dense = "transform(sequence(0, last_no), at -> zeroifnull(by_session[at]))"
     sums = (
         labelled.selectExpr("sector", "inline(moves)")

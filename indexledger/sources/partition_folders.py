@@ -43,7 +43,8 @@ def with_stand_ins(rows: DataFrame, column: str) -> DataFrame:
 
 def list_partitions(rows: DataFrame, column: str) -> Iterator[Partition]:
     """The partitions that rows `with_stand_ins` fill. The catalog has to be told each of them."""
-    for day, in_folder, full in rows.select("session_date", column, FULL_VALUE).distinct().collect():
+    partitions = rows.select("session_date", column, FULL_VALUE).distinct()
+    for day, in_folder, full in partitions.collect():
         yield Partition(day, full, in_folder) if full else Partition(day, in_folder, None)
 
 

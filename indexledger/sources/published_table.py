@@ -47,7 +47,8 @@ class PublishedTable:
         if spark.catalog.tableExists(name):
             partition_by = _existing_partitioning(spark, name, location)
         elif stored := _first_filled_date(spark, location):
-            finer = {child.split("=")[0] for child in paths.child_names(spark, stored) if "=" in child}
+            children = paths.child_names(spark, stored)
+            finer = {child.split("=")[0] for child in children if "=" in child}
             partition_by = (*BY_DATE, *finer)
         if tuple(partition_by[:1]) != BY_DATE or len(partition_by) > 2:
             raise SchemaError(f"{name}: partition by session_date and at most one more column")
@@ -144,8 +145,8 @@ class PublishedTable:
                 rows.count()
                 self._clear(sorted(outdated), whole)
             if dates:
-                files = PartitionedDataset(self.spark, self.location, rows.schema, self.partition_by)
-                files.replace_partitions(rows)
+                layout = rows.schema, self.partition_by
+                PartitionedDataset(self.spark, self.location, *layout).replace_partitions(rows)
         self._alter_partitions("ADD IF NOT EXISTS", clauses)
         self.spark.catalog.refreshTable(self.name)
 

@@ -13,7 +13,13 @@ from indexledger.sources.loose_files import FILE_LABELS, labelled_schema
 from indexledger.sources.paths import exists, literal_pattern, source_file
 
 _VERSION = ["file", "file_size", "modified_at"]
-_ENTRIES = "file string, file_size long, modified_at long, date_text string, landed_at timestamp_ntz"
+_ENTRIES = schemas.schema_of(
+    file=schemas.TEXT,
+    file_size=schemas.LONG,
+    modified_at=schemas.LONG,
+    date_text=schemas.TEXT,
+    landed_at=schemas.TIME,
+)
 
 
 class LandingIndex:

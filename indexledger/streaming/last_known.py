@@ -30,7 +30,8 @@ class LastKnownHoldings:
     """One row per index and ticker ever seen together, stored as a base and later deltas.
 
     Every value is a minimum or a maximum over dated rows. Late rows therefore cannot overwrite
-    newer ones, and neither absorbing the same rows again nor folding a delta twice changes anything.
+    newer ones, and neither absorbing the same rows again nor folding a delta twice changes
+    anything.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -47,7 +48,7 @@ class LastKnownHoldings:
         )
 
     def absorb(self, history: DataFrame) -> None:
-        """Add snapshot rows as a delta. The base is rewritten only after deltas have outgrown it."""
+        """Add snapshot rows as a delta. The base is rewritten once deltas have outgrown it."""
         self._dataset.finish_merge()
         sightings = dated(history.where(HAS_TICKER)).selectExpr(
             "*", "session_date AS first_date", "session_date AS last_date"

@@ -54,7 +54,11 @@ def test_refine_by_issuer(answer):
     ]
     assert_rows(
         answer("refine_by_issuer", rows),
-        [(march(1), "A3", 150, None, 0), (march(2), "A3", 150, 150, 0), (march(2), None, 7, None, 0)],
+        [
+            (march(1), "A3", 150, None, 0),
+            (march(2), "A3", 150, 150, 0),
+            (march(2), None, 7, None, 0),
+        ],
     )
 
 
@@ -202,9 +206,10 @@ def test_index_concentration(answer):
 
 
 def test_implied_relative_returns(answer):
-    days = [(0, 9.0, 1), (1, 2.0, 1), (2, 8.0, 1), (2, 1.0, 2), (3, 1.0, 1), (4, 6.0, 1), (5, 1.0, 0)]
+    days = [(0, 9.0, 1), (1, 2.0, 1), (2, 8.0, 1), (2, 1.0, 2), (3, 1.0, 1), (4, 6.0, 1)]
     rows = [held(day, weight_pct=weight, quantity=quantity) for day, weight, quantity in days]
-    assert_rows(answer("implied_relative_returns", rows), [("IDX", "ALFA3", march(1), 4, 3.0, 0.25)])
+    found = answer("implied_relative_returns", [*rows, held(5, quantity=0)])
+    assert_rows(found, [("IDX", "ALFA3", march(1), 4, 3.0, 0.25)])
 
 
 def test_sector_change_bridge(answer):

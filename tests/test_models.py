@@ -224,8 +224,8 @@ def test_planted_faults_are_the_only_anomalies(spark, tmp_path):
 
 def test_a_month_start_is_judged_against_earlier_month_starts(spark):
     days = [date(2025, 1, 1) + timedelta(offset) for offset in range(160)]
-    changes = {2: 400, 3: 380, 4: 430, 5: 900, 6: 410}
-    rows = [(day, "change", 1000, 0, changes.get(day.month, 20) if day.day == 1 else 20) for day in days]
+    jumps = {date(2025, month, 1): n for month, n in enumerate([400, 380, 430, 900, 410], 2)}
+    rows = [(day, "change", 1000, 0, jumps.get(day, 20)) for day in days]
     columns = "session_date date, column_name string, row_count long, null_count long"
     scored = quality_anomalies(frame(spark, rows, f"{columns}, distinct_count long"))
     assert_rows(scored.where("is_anomaly").select("session_date"), [(date(2025, 5, 1),)])

@@ -108,7 +108,8 @@ def test_long_names_survive_a_new_catalog_and_a_widening(spark, table_name, tmp_
     days = ["30-01-2025", "31-01-2025"]
     history = history_of(spark, [uploaded(day, company=name) for day in days for name in names])
     table = PublishedTable(spark, table_name, str(tmp_path / "a b"), BY_DATE_AND_COMPANY)
-    table.replace_dates(refine.without_baseline(change.latest_change(history, THURSDAY)), [THURSDAY])
+    narrow = refine.without_baseline(change.latest_change(history, THURSDAY))
+    table.replace_dates(narrow, [THURSDAY])
     refine.refine_latest(history, in_a_new_catalog(table))
     assert_rows(published(table), change.change_history(history))
     assert_rows(published(in_a_new_catalog(table)), change.change_history(history))

@@ -219,7 +219,8 @@ def test_a_small_batch_leaves_the_lookups_base_alone_until_deltas_pile_up(spark,
     base = data_files(output)
     for day in range(2, 6):
         assert base <= data_files(output)
-        lookup.absorb(history_of(spark, [uploaded(f"0{day}-02-2025", t, quantity=day) for t in "BC"]))
+        rows = [uploaded(f"0{day}-02-2025", ticker, quantity=day) for ticker in "BC"]
+        lookup.absorb(history_of(spark, rows))
     lookup.absorb(history_of(spark, [uploaded("03-02-2025", "B")]))
     assert not base & data_files(output)
     assert spark.read.parquet(output).count() == 3
@@ -255,8 +256,9 @@ def test_labelled_files_feed_the_trigger(spark, table, tmp_path):
 
 def test_files_of_another_kind_keep_a_stream_from_starting(spark, table, tmp_path):
     write_loose_file(tmp_path / "inbox" / "day.parquet", golden.HISTORY)
+    settings = StreamSettings(str(tmp_path / "state"))
     with pytest.raises(schemas.SchemaError, match="'date_text' is missing"):
-        start_refresh(spark, str(tmp_path / "inbox"), table, StreamSettings(str(tmp_path / "state")))
+        start_refresh(spark, str(tmp_path / "inbox"), table, settings)
     assert not (tmp_path / "state").exists() and not table.exists()
 
 
