@@ -26,6 +26,8 @@ _STRING, _POSITION, _RANKS, _SYMBOLS = 0, 1, 2, 5
 _SHIFT = np.array([[1, 1, 2], [1, 0, 0], [2, 0, 0]])
 _SUFFIXES_PER_RANGE = 250_000
 _SAMPLES_PER_RANGE = 16
+# Bounds the sample that is collected and the splitters that are broadcast. Beyond it, ranges grow.
+_MAX_RANGES = 1 << 17
 
 
 def sort_suffixes(strings: DataFrame, depth: int) -> DataFrame:
@@ -92,8 +94,8 @@ def _merge(strings: DataFrame, compared: int) -> DataFrame:
     positions = strings.select("*", F.posexplode("symbols").alias("position", "symbol"))
 
     total = strings.agg(F.sum(F.size("symbols"))).first()[0] or 0
-    per_range = min(_SUFFIXES_PER_RANGE, total // shuffle_tasks(spark))
-    step = max(1, per_range // _SAMPLES_PER_RANGE)
+    n_ranges = min(max(total // _SUFFIXES_PER_RANGE, shuffle_tasks(spark)), _MAX_RANGES)
+    step = total // (n_ranges * _SAMPLES_PER_RANGE) + 1
     drawn = positions.where(F.xxhash64("string", "position") % step == 0).select(suffix)
     samples = _matrix(drawn.toArrow()["suffix"].combine_chunks(), width)
     splitters = spark.sparkContext.broadcast(samples[_merged_order(samples)][::_SAMPLES_PER_RANGE])
