@@ -20,8 +20,6 @@ MIN_MATCHES = 13
 SEED_MASKS = ("1111111", "110101111", "10100110111", "11010001001011")
 
 _SHORTEST_MASK = min(map(len, SEED_MASKS))
-# The positions, counted from a seed's start, of all windows that can hold the seed.
-_AROUND = range(_SHORTEST_MASK - WINDOW, WINDOW)
 _TOKEN = r"[\p{L}\p{M}\p{N}]+"
 
 
@@ -35,8 +33,9 @@ def find_contamination(
     row; no such overlap is missed. An item of 7 to 12 tokens must be there whole. A shorter one,
     which any text may hold by chance, overlaps nothing, and neither does a null one.
 
-    `n_items` counts the overlapped items, those with equal tokens once. `item_id` names the one with
-    the most `matched_tokens` in a window, the smallest id on a tie, and is null for a clean document.
+    `n_items` counts the overlapped items, those with equal tokens once. `item_id` names the one
+    with the most `matched_tokens` in a window, the smallest id on a tie, and is null for a clean
+    document.
 
     The benchmark is broadcast in blocks of `block_tokens` tokens and at most one item more. Each
     block costs one scan of the corpus, and no text is shuffled.
@@ -102,47 +101,65 @@ def _items_in_blocks(benchmark: DataFrame, block_tokens: int) -> DataFrame:
 
 def _seeds(texts: DataFrame) -> DataFrame:
     """A row for each `position` in `tokens` and each mask, with the `seed` that starts there."""
+    # For a plain explode, the optimizer would add a filter that tokenizes each text a second time.
+    positions = texts.select("*", F.posexplode_outer("tokens").alias("position", "token_0"))
+    following = {f"token_{at}": F.get("tokens", F.col("position") + at) for at in range(1, WINDOW)}
     seeds = []
     for number, mask in enumerate(SEED_MASKS):
-        marked = [_token_at(offset) for offset, bit in enumerate(mask) if bit == "1"]
-        fits = F.col("position") + len(mask) <= F.size("tokens")
-        seeds.append(F.when(fits, F.xxhash64(F.lit(number), *marked)))
-    # For a plain explode, the optimizer would add a filter that tokenizes each text a second time.
-    positions = texts.select("*", F.posexplode_outer("tokens").alias("position", "token"))
-    return positions.drop("token").withColumn("seed", F.explode(F.array(*seeds)))
+        marked = [F.col(f"token_{at}") for at, bit in enumerate(mask) if bit == "1"]
+        seeds.append(F.when(marked[-1].isNotNull(), F.xxhash64(F.lit(number), *marked)))
+    seed = F.explode(F.array(*seeds)).alias("seed")
+    return positions.withColumns(following).select(*texts.columns, "position", seed)
 
 
-def _token_at(offset: int, prefix: str = "") -> Column:
-    return F.get(f"{prefix}tokens", F.col(f"{prefix}position") + offset)
+def _around(tokens: str, position: str, before: Column) -> Column:
+    """The tokens of the windows that can hold a seed, from `before` places ahead of its start."""
+    return F.slice(tokens, F.col(position) - before + 1, before + WINDOW)
 
 
 def _overlaps(doc_seeds: DataFrame, items: DataFrame) -> DataFrame:
     """Per `doc_key` and overlapped item, the most tokens `matched` in one window."""
+    slack = F.lit(WINDOW - _SHORTEST_MASK)
     item_seeds = (
         _seeds(items)
         # A passage that an item repeats is looked up once.
-        .groupBy("seed", "item", F.array(*map(_token_at, _AROUND)))
+        .groupBy("seed", "item", _around("tokens", "position", F.least("position", slack)))
         .agg(F.min("position").alias("item_position"))
         .select("seed", "item", "item_position")
     )
     item_tokens = items.selectExpr("item", "item_id", "tokens AS item_tokens")
-    hits = doc_seeds.join(F.broadcast(item_seeds), "seed").join(F.broadcast(item_tokens), "item")
-
-    agreement = sum(
-        F.when(_token_at(offset) == _token_at(offset, "item_"), 1 << bit).otherwise(0)
-        for bit, offset in enumerate(_AROUND)
+    before = F.least("position", "item_position", slack)
+    hits = (
+        doc_seeds.join(F.broadcast(item_seeds), "seed")
+        .join(F.broadcast(item_tokens), "item")
+        .select(
+            "doc_key",
+            "item",
+            "item_id",
+            F.least(F.lit(MIN_MATCHES), F.size("item_tokens")).alias("needed"),
+            _around("tokens", "position", before).alias("in_document"),
+            _around("item_tokens", "item_position", before).alias("in_item"),
+        )
     )
-    needed = F.least(F.lit(MIN_MATCHES), F.size("item_tokens"))
-    patterns = hits.select(
-        "doc_key", "item", "item_id", needed.alias("needed"), agreement.alias("agreement")
-    ).distinct()
-    per_window = [
-        F.bit_count(F.shiftright("agreement", start).bitwiseAND(2**WINDOW - 1))
-        for start in range(len(_AROUND) - WINDOW + 1)
-    ]
     return (
-        patterns.groupBy("doc_key", "item", "item_id", "needed")
-        .agg(F.max(F.greatest(*per_window)).alias("matched"))
+        hits.groupBy("doc_key", "item", "item_id", "needed")
+        .agg(F.max(_best_window(F.col("in_document"), F.col("in_item"))).alias("matched"))
         .where("matched >= needed")
         .select("doc_key", "item_id", "matched")
     )
+
+
+def _best_window(one: Column, other: Column) -> Column:
+    """The most positions within one window at which two short arrays agree.
+
+    As a higher-order function this stays out of the generated loop over all tokens, which would
+    otherwise grow too large for the JVM to compile.
+    """
+
+    def most_in_a_window(bits: Column) -> Column:
+        starts = range(WINDOW - _SHORTEST_MASK + 1)
+        windows = (F.shiftright(bits, start).bitwiseAND(2**WINDOW - 1) for start in starts)
+        return F.greatest(*map(F.bit_count, windows))
+
+    agreements = F.zip_with(one, other, lambda a, b: F.when(a == b, 1).otherwise(0))
+    return F.aggregate(agreements, F.lit(0), lambda bits, bit: 2 * bits + bit, most_in_a_window)
