@@ -54,9 +54,10 @@ SIGNALS = (
     Signal("symbols", "n_symbols", "n_words", slack=0.1),
     Signal("duplicate_lines", "n_dup_lines", "n_lines", slack=0.35),
     Signal("repeated_words", "n_repeat_words", "n_words", slack=0.25),
+    Signal("doubled_words", "n_doubled_words", "n_words", slack=0.25),
     Signal("capitals", "n_upper_words", "n_words", slack=0.25),
-    # A single use may well be a mention.
-    Signal("blocked_words", "greatest(n_blocked_words - 1, 0)", "n_words", slack=0.001),
+    # Counted, since a long text does not dilute abuse. A single use may well be a mention.
+    Signal("blocked_words", "n_blocked_words", "1", slack=1.5),
 )
 
 

@@ -1,5 +1,6 @@
 """The counts within one text from which its quality signals are derived."""
 
+import operator
 import string
 from collections import Counter
 from collections.abc import Iterable
@@ -9,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 BASE_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-FURTHER_COUNTS = ("n_lines", "n_upper_words", "n_blocked_words")
+FURTHER_COUNTS = ("n_lines", "n_doubled_words", "n_upper_words", "n_blocked_words")
 COUNTS = BASE_COUNTS + FURTHER_COUNTS
 REPEAT_WINDOW = 8
 
@@ -26,6 +27,7 @@ def text_counts(text: Column, blocked_words: Iterable[str]) -> Column:
     - `n_symbols`: characters among `#*$%&|<>`.
     - `n_lines`, `n_dup_lines`: lines with a word, and those of them that equal an earlier line.
     - `n_repeat_words`: words in a run of eight that the text has twice or more, the first included.
+    - `n_doubled_words`: words that equal the one before.
     - `n_upper_words`: words of two or more characters that are written in capitals.
     - `n_blocked_words`: uses of the blocked words, whatever the case and punctuation around them.
     """
@@ -51,6 +53,7 @@ def _count(text: bytes, blocked: frozenset[bytes]) -> dict[str, int]:
         "n_dup_lines": len(lines) - len(set(lines)),
         "n_repeat_words": _repeated_words(words),
         "n_lines": len(lines),
+        "n_doubled_words": sum(map(operator.eq, words, words[1:])),
         "n_upper_words": sum(len(word) > 1 for word in filter(str.isupper, characters.split())),
         "n_blocked_words": sum(map(blocked.__contains__, bare_words)),
     }

@@ -58,7 +58,8 @@ def test_verdicts_agree_with_the_labels(spark, sample_dir):
         return sum(map(kept.get, ids)) / len(ids)
 
     assert share_kept(quality=1, toxic=0) >= 0.98
-    assert share_kept(quality=0, toxic=0) <= 0.15
+    assert share_kept(quality=0, toxic=0) <= 0.05
+    assert share_kept(quality=1, toxic=1) <= 0.3
 
 
 def test_what_is_usual_for_one_source_fails_in_another(spark):
@@ -84,6 +85,7 @@ def test_each_rule_catches_its_kind_of_junk(spark):
         "symbols": with_bars(1001),
         "duplicate_lines": "\n".join(f"{line}\nhome page" for line in lines),
         "repeated_words": f"{prose(1002, 14)} {prose(1003, 72)} {prose(1002, 14)}",
+        "doubled_words": " ".join(f"{word} {word}" for word in prose(1006, 30).split()),
         "capitals": prose(1004, 60).upper(),
         "blocked_words": f"{prose(1005, 60)} Idiot, you stupid one",
     }
