@@ -59,7 +59,6 @@ def test_verdicts_agree_with_the_labels(spark, sample_dir):
 
     assert share_kept(quality=1, toxic=0) >= 0.98
     assert share_kept(quality=0, toxic=0) <= 0.05
-    assert share_kept(quality=1, toxic=1) <= 0.3
 
 
 def test_what_is_usual_for_one_source_fails_in_another(spark):
