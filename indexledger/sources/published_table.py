@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Iterable, Sequence
+from contextlib import nullcontext
 from datetime import date
 from urllib.parse import unquote
 
@@ -127,10 +128,12 @@ class PublishedTable:
 
         Stored partitions that get no rows are cleared before, but after the rows are computed.
         """
-        with persisted(rows):
-            filled = self.dates() if _first_filled_date(self.spark, self.location) else []
-            outdated = set(filled).difference(dates) if whole else set()
-            if self.partition_by == BY_DATE:
+        by_date = self.partition_by == BY_DATE
+        may_lose = (whole or not by_date) and _first_filled_date(self.spark, self.location)
+        filled = self.dates() if may_lose else []
+        outdated = set(filled).difference(dates) if whole else set()
+        with nullcontext() if by_date and not outdated else persisted(rows):
+            if by_date:
                 clauses = list(map(_partition_of, dates))
             else:
                 rows = with_stand_ins(rows, self.partition_by[1])

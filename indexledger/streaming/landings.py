@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from indexledger import schemas
 from indexledger.operators.calendar import on_sessions
-from indexledger.sources.checked_files import read_checked
+from indexledger.sources.checked_files import failing_on_markers, with_markers
 from indexledger.sources.loose_files import FILE_LABELS, labelled_schema
 from indexledger.sources.paths import exists, literal_pattern, source_file
 
+_NEEDED = ["date_text", "company", "sector", "quantity"]
 _VERSION = ["file", "file_size", "modified_at"]
 _ENTRIES = schemas.schema_of(
     file=schemas.TEXT,
@@ -32,7 +33,10 @@ class LandingIndex:
 
     def __init__(self, spark: SparkSession, uploads: str, root: str, labelled: bool) -> None:
         self._spark, self._uploads, self._root, self._labelled = spark, uploads, root, labelled
-        self._schema = labelled_schema(FILE_LABELS) if labelled else schemas.UPLOADED_ROWS
+        if labelled:
+            self._schema = labelled_schema({name: FILE_LABELS[name] for name in _NEEDED})
+        else:
+            self._schema = labelled_schema({name: name for name in (*_NEEDED, "landed_at")})
 
     def update(self) -> DataFrame:
         """Index the new files. Returns the first `landed_at` per present `file` and `date_text`."""
@@ -42,26 +46,26 @@ class LandingIndex:
         if exists(self._spark, self._root):
             unread = _patterns(present.join(self._entries(), _VERSION, "left_anti"))
         if unread:
-            rows = self._as_uploads(read_checked(self._spark, self._schema, *unread))
+            rows = self._read(unread)
             first = rows.groupBy(*_VERSION, "date_text").agg(F.min("landed_at").alias("landed_at"))
             first.write.parquet(self._root, mode="append")
         return self._entries().join(present, _VERSION, "left_semi")
 
     def read_dates(self, landings: DataFrame, dates: Sequence[date]) -> DataFrame:
-        """The rows of some of the dates that `update` returned, from only the files with them."""
-        files = _patterns(on_sessions(landings, dates))
-        scan = self._spark.read.schema(self._schema).parquet(*files, recursiveFileLookup=True)
-        return on_sessions(self._as_uploads(scan), dates)
+        """What refining needs of some dates that `update` returned, from only their files."""
+        return on_sessions(self._read(_patterns(on_sessions(landings, dates))), dates)
 
     def _entries(self) -> DataFrame:
         return self._spark.read.schema(_ENTRIES).parquet(self._root)
 
-    def _as_uploads(self, scan: DataFrame) -> DataFrame:
-        rows = scan.select("*", *_version())
+    def _read(self, files: list[str]) -> DataFrame:
+        reader = self._spark.read.schema(with_markers(self._schema))
+        scan = reader.parquet(*files, recursiveFileLookup=True)
+        rows = failing_on_markers(scan, self._schema).select("*", *_version())
         if not self._labelled:
             return rows
         modified = F.timestamp_millis("modified_at").cast(schemas.TIME)
-        return rows.toDF(*FILE_LABELS, *_VERSION).withColumn("landed_at", modified)
+        return rows.toDF(*_NEEDED, *_VERSION).withColumn("landed_at", modified)
 
 
 def _version() -> list[Column]:
