@@ -39,6 +39,14 @@ def boxed(docs: DataFrame, key: Column) -> DataFrame:
     return docs.select(key, F.struct("*").alias("row"))
 
 
+def per_document(findings: DataFrame) -> DataFrame:
+    """Mark narrow rows about documents for a join with their texts.
+
+    They grow with the corpus, so they are never broadcast. Hashing them spares sorting the texts.
+    """
+    return findings.hint("shuffle_hash")
+
+
 def without(docs: DataFrame, key: Column, rejected: DataFrame) -> DataFrame:
     """The rows of `docs` whose `key` is not in `rejected`, a table of that one column."""
     return boxed(docs, key).join(rejected, rejected.columns, "left_anti").select("row.*")

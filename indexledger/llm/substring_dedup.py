@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from indexledger.llm.arrow_rows import flat_map_rows
-from indexledger.llm.documents import text_bytes
+from indexledger.llm.documents import per_document, text_bytes
 from indexledger.llm.phrases import Phrasing
 from indexledger.llm.suffix_array import END, sort_suffixes
 from indexledger.operators.groups import join_groups
@@ -42,8 +42,9 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
     rows = docs.select(F.col("doc_id").cast("long"), _text_key(), text_bytes().alias("text"))
     long_enough = rows.where(F.length("text") >= min_bytes).select("text_key", "text")
     spans = materialize(_repeated_spans(long_enough, Phrasing(min_bytes)), "repeated-spans")
+    marked = rows.join(per_document(spans), "text_key", "left")
     cut = flat_map_rows(
-        rows.join(spans, "text_key", "left").select("doc_id", "text", "start", "end"),
+        marked.select("doc_id", "text", "start", "end"),
         _cut,
         "doc_id long, n_bytes long, start array<int>, end array<int>, kept binary",
     )
@@ -58,7 +59,8 @@ def _text_key() -> Column:
 def _repeated_spans(texts: DataFrame, phrasing: Phrasing) -> DataFrame:
     parsed = _parse_distinct(texts, phrasing)
     judged = _judge_windows(parsed, _shared_phrases(parsed), phrasing)
-    settled = judged.join(_unique_windows(texts, judged, phrasing.window), "string", "left")
+    unique = _unique_windows(_excerpts(texts, judged, phrasing.window), phrasing.window)
+    settled = judged.join(unique, "string", "left")
     return flat_map_rows(
         settled.select("text_key", "sure_from", "sure_to", "first", "end", "open", "unique.*"),
         partial(_spans, phrasing.window),
@@ -84,9 +86,8 @@ def _shared_phrases(parsed: DataFrame) -> DataFrame:
     `origin` has the anchor of each of that string's symbols, and `found` the `position` of each
     suffix with how many symbols it has `shared` with another.
     """
-    single = _occurring_once(
-        parsed.select("string", F.posexplode("phrases").alias("position", "phrase")), "phrase"
-    )
+    phrases = parsed.selectExpr("string", "1 AS uses", "posexplode(phrases) AS (position, phrase)")
+    single = _occurring_once(phrases, "phrase")
     singles = single.groupBy("string").agg(F.collect_list("position").alias("singles"))
     shortened = flat_map_rows(
         parsed.join(singles, "string", "left")
@@ -106,9 +107,9 @@ def _shared_phrases(parsed: DataFrame) -> DataFrame:
 
 
 def _occurring_once(rows: DataFrame, *keys: str) -> DataFrame:
-    """The `string` and `position` of each key that has one row. Hot keys shrink before the shuffle."""
+    """The `string` and `position` of each key whose `uses` add up to one."""
     place = [F.min(column).alias(column) for column in ("string", "position")]
-    counted = rows.groupBy(*keys).agg(F.count("*").alias("uses"), *place)
+    counted = rows.groupBy(*keys).agg(F.sum("uses").alias("uses"), *place)
     return counted.where("uses = 1").select("string", "position")
 
 
@@ -165,8 +166,8 @@ def _judge_windows(parsed: DataFrame, shared: DataFrame, phrasing: Phrasing) ->
     return materialize(flat_map_rows(findings, judge, schema), "judged-windows")
 
 
-def _unique_windows(texts: DataFrame, judged: DataFrame, window: int) -> DataFrame:
-    """Per text, a sparse bitmap of the starts of those open windows that stand nowhere else.
+def _excerpts(texts: DataFrame, judged: DataFrame, window: int) -> DataFrame:
+    """The distinct pieces of text that hold the open windows and all that might equal them.
 
     An equal window would have the same first phrase, so all ranges with such a phrase take part.
     """
@@ -183,19 +184,37 @@ def _unique_windows(texts: DataFrame, judged: DataFrame, window: int) -> DataFra
         )
     )
 
-    def hash_windows(string, text, phrases, firsts, ends):
+    def cut_out(string, text, phrases, firsts, ends):
         for phrase, first, end in zip(phrases.tolist(), firsts.tolist(), ends.tolist()):
-            hashes = [xxh3_64_intdigest(text[start : start + window]) for start in range(first, end)]
-            yield string, phrase, first, np.array(hashes, np.uint64).view(np.int64)
+            yield string, phrase, first, text[first : end + window - 1]
 
-    hashed = flat_map_rows(
+    excerpts = flat_map_rows(
         join_groups(texts, wanted, ["text_key"]).select(
             "string", "text", "ranges.phrase", "ranges.first", "ranges.end"
         ),
+        cut_out,
+        "string long, phrase long, first int, excerpt binary",
+    )
+    place = [F.min(column).alias(column) for column in ("string", "first")]
+    distinct = excerpts.groupBy("phrase", "excerpt").agg(F.count("*").alias("uses"), *place)
+    return materialize(distinct, "excerpts")
+
+
+def _unique_windows(excerpts: DataFrame, window: int) -> DataFrame:
+    """Per text, a sparse bitmap of the starts of those windows that stand in only one place."""
+
+    def hash_windows(phrase, excerpt, uses, string, first):
+        starts = range(len(excerpt) - window + 1)
+        hashes = [xxh3_64_intdigest(excerpt[start : start + window]) for start in starts]
+        yield phrase, np.array(hashes, np.uint64).view(np.int64), uses, string, first
+
+    # Equal windows then mostly meet within a task, and a hot phrase is still split.
+    hashed = flat_map_rows(
+        excerpts.hint("rebalance", "phrase"),
         hash_windows,
-        "string long, phrase long, first int, hashes array<long>",
+        "phrase long, hashes array<long>, uses long, string long, first int",
     )
-    windows = hashed.select("string", "phrase", "first", F.posexplode("hashes").alias("at", "hash"))
+    windows = hashed.select("*", F.posexplode("hashes").alias("at", "hash"))
     bitmap_words = F.collect_list(F.struct("word_no", "bits"))
     return (
         _occurring_once(windows.withColumn("position", F.expr("first + at")), "phrase", "hash")
