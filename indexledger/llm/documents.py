@@ -49,4 +49,5 @@ def per_document(findings: DataFrame) -> DataFrame:
 
 def without(docs: DataFrame, key: Column, rejected: DataFrame) -> DataFrame:
     """The rows of `docs` whose `key` is not in `rejected`, a table of that one column."""
-    return boxed(docs, key).join(rejected, rejected.columns, "left_anti").select("row.*")
+    kept = boxed(docs, key).join(per_document(rejected), rejected.columns, "left_anti")
+    return kept.select("row.*")

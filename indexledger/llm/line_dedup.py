@@ -7,7 +7,14 @@ lines to keep, which can be stored and applied to the texts at any later time.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from indexledger.llm.documents import WHITE_SPACE, boxed, doc_key, lower_ascii, whole_text
+from indexledger.llm.documents import (
+    WHITE_SPACE,
+    boxed,
+    doc_key,
+    lower_ascii,
+    per_document,
+    whole_text,
+)
 from indexledger.operators.groups import top_rows
 from indexledger.session import materialize, shuffle_tasks
 
@@ -60,8 +67,8 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
 
     A null or empty text has one empty line. A text that loses all its lines becomes empty.
     """
-    # Stored, the bitmaps are broadcast if they are few, and then no text is shuffled.
-    joined = boxed(docs, doc_key()).join(materialize(bitmaps, "keep-bitmaps"), "doc_key", "left")
+    stored = materialize(bitmaps, "keep-bitmaps")
+    joined = boxed(docs, doc_key()).join(per_document(stored), "doc_key", "left")
     text, bitmap = whole_text("row.text"), F.col("keep_bitmap")
     kept_text = F.when(bitmap.isNull(), text).otherwise(_kept_lines(_lines(text), bitmap))
     return joined.select(

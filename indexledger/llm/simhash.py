@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from indexledger.llm.anchor_points import close_pairs
-from indexledger.llm.documents import boxed, doc_key, text_bytes
+from indexledger.llm.documents import boxed, doc_key, per_document, text_bytes
 from indexledger.operators.components import connected_components
 from indexledger.operators.groups import top_rows, with_group_aggregates
 from indexledger.session import materialize, spread_over_cores
@@ -55,7 +55,7 @@ def drop_near_duplicates(
     keepers = groups.where("doc_key = keeper").select("doc_key")
     other_columns = F.to_json(F.col("row").dropFields("text"))
     once = top_rows(boxed(docs, doc_key()), ["doc_key"], [other_columns], 1, "copy_no")
-    return once.join(keepers.distinct(), "doc_key", "left_semi").select("row.*")
+    return once.join(per_document(keepers.distinct()), "doc_key", "left_semi").select("row.*")
 
 
 def _with_keepers(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
