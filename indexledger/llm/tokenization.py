@@ -16,6 +16,8 @@ from indexledger.session import spread_over_cores
 
 ID_BYTES = 4
 
+# Ids take more room than their text, so they leave a worker in small batches.
+_TEXTS_AT_ONCE = 256
 # Which words a worker remembers the ids of. Only speed depends on it; frequent words come early.
 _REMEMBERED_WORDS = 1_200_000
 _LONGEST_REMEMBERED = 32
@@ -45,7 +47,9 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id:
         if "encode" not in state:
             state["encode"] = _encoder(Tokenizer.from_str(state["definition"]))
         for texts in batches:
-            yield pa.array((state["encode"](text.as_py()) + ending for text in texts), pa.binary())
+            for start in range(0, len(texts), _TEXTS_AT_ONCE):
+                some = texts[start : start + _TEXTS_AT_ONCE].to_pylist()
+                yield pa.array([state["encode"](text) + ending for text in some], pa.binary())
 
     piece_bytes = max_tokens * ID_BYTES
     last_piece = F.expr(f"CAST((length(all_ids) - 1) DIV {piece_bytes} AS INT)")
