@@ -135,22 +135,19 @@ def _frequent_sums(table: WeightTable, max_broadcast: int) -> Column:
     extract, names = table.extract, table.weights
     frequent = _most_frequent(table.rows, max_broadcast).drop("uses").toArrow()
     shared = table.rows.sparkSession.sparkContext.broadcast(
-        [frequent[name].to_numpy() for name in ("feature", *names)]
+        (pd.Index(frequent["feature"].to_numpy()), [frequent[name].to_numpy() for name in names])
     )
     fields = pa.struct([*((name, pa.float64()) for name in names), ("rare", pa.list_(pa.int64()))])
 
+    def of_text(text: bytes) -> tuple:
+        known, weights = shared.value
+        features = extract(text)
+        places = known.get_indexer(features)
+        found = places[places >= 0]
+        return *(float(weight[found].sum()) for weight in weights), features[places < 0]
+
     @F.arrow_udf(", ".join([*(f"{name} double" for name in names), "rare array<long>"]))
-    def frequent_sums(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known, *weights = shared.value
-        index = pd.Index(known)
-
-        def of_text(text: bytes) -> tuple:
-            features = extract(text)
-            places = index.get_indexer(features)
-            found = places[places >= 0]
-            return *(float(weight[found].sum()) for weight in weights), features[places < 0]
-
-        for texts in batches:
-            yield pa.array([of_text(text.as_py()) for text in texts], fields)
+    def frequent_sums(texts: pa.Array) -> pa.Array:
+        return pa.array([of_text(text.as_py()) for text in texts], fields)
 
     return frequent_sums("text")

@@ -40,7 +40,8 @@ def score_documents(
     def grams(text: bytes) -> np.ndarray:
         return byte_grams(text.lower(), order)
 
-    byte_model = materialize(gram_scores(count_features(texts, grams), order), "byte-model")
+    gram_counts = materialize(count_features(texts, grams), "gram-counts")
+    byte_model = materialize(gram_scores(gram_counts, order), "byte-model")
     words = materialize(count_features(texts, _tokens), "word-counts")
     train_tokens, vocabulary = words.selectExpr(
         "zeroifnull(sum(trained))", "count_if(trained > 0)"

@@ -33,6 +33,7 @@ def gram_scores(counts: DataFrame, order: int) -> DataFrame:
     """Each gram's `feature`, `uses` and `score`, the log10 probability of its byte in its context.
 
     `counts` has the columns of `count_features`; the model knows only the `trained` counts.
+    It is read twice and should be stored.
     """
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"order must be from 1 to {MAX_ORDER}")
