@@ -4,6 +4,7 @@ A text is the unit vector of the TF-IDF weights of its hashed byte n-grams. A la
 centroids, so that its scripts or registers need not be averaged into one that resembles none.
 """
 
+import math
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from indexledger.llm.arrow_rows import flat_map_rows
 from indexledger.llm.documents import text_bytes, whole_text
 from indexledger.llm.quantile_sketch import RELATIVE_ERROR, build_sketches, quantiles
-from indexledger.operators.groups import top_rows
+from indexledger.llm.ranks import hash_fraction
 from indexledger.session import spread_over_cores
 
 UNDETERMINED = "und"
@@ -58,10 +59,10 @@ def train_language_model(
     """
     labelled = docs.where(F.col("lang").isNotNull() & _has_letter())
     labelled = labelled.select(F.col("lang").cast("string"), text_bytes().alias("text"))
-    sample = _sample(labelled, sample_per_language, MAX_CENTROIDS // centroids_per_language)
+    drawn = _draw(labelled, sample_per_language, MAX_CENTROIDS // centroids_per_language)
     labelled = spread_over_cores(labelled)
     idf = _inverse_document_frequencies(labelled)
-    model = _fit_centroids(spread_over_cores(sample), idf, centroids_per_language)
+    model = _fit_centroids(drawn, idf, centroids_per_language, sample_per_language)
 
     nearest = labelled.select(_nearest(labelled, model, F.col("text")).alias("nearest"))
     distances = nearest.selectExpr("nearest.lang", "1 - nearest.cosine AS distance")
@@ -125,28 +126,28 @@ def _inverse_document_frequencies(labelled: DataFrame) -> np.ndarray:
     return (1 + np.log((1 + holders[-1]) / (1 + holders[:-1]))).astype(np.float32)
 
 
-def _sample(labelled: DataFrame, size: int, max_languages: int) -> DataFrame:
-    """The rows with one of the `size` least text hashes of their language. No text is shuffled."""
-    hashed = labelled.withColumn("draw", F.xxhash64("text"))
-    least = top_rows(hashed.select("lang", "draw").distinct(), ["lang"], ["draw"], size, "place")
-    cutoffs = least.groupBy("lang").agg(F.max("draw")).take(max_languages + 1)
-    if len(cutoffs) > max_languages:
+def _draw(labelled: DataFrame, size: int, max_languages: int) -> DataFrame:
+    """The rows of somewhat over `size` distinct texts per language, those with the least `draw`."""
+    hashed = labelled.withColumn("draw", hash_fraction("text"))
+    counts = hashed.groupBy("lang").agg(F.count_distinct("draw")).take(max_languages + 1)
+    if len(counts) > max_languages:
         raise ValueError(f"over {max_languages} languages; use fewer centroids for each")
-    cutoff = F.create_map(*(F.lit(value) for row in cutoffs for value in row))
-    return hashed.where(F.col("draw") <= cutoff.cast("map<string, long>")[F.col("lang")])
+    with_margin = size + 6 * math.sqrt(size) + 30
+    cutoffs = F.create_map(*(F.lit(part) for lang, n in counts for part in (lang, with_margin / n)))
+    return hashed.where(F.col("draw") < cutoffs.cast("map<string, double>")[F.col("lang")])
 
 
-def _fit_centroids(sample: DataFrame, idf: np.ndarray, per_language: int) -> LanguageModel:
+def _fit_centroids(drawn: DataFrame, idf: np.ndarray, clusters: int, size: int) -> LanguageModel:
     def cluster(rows: pa.Table) -> pa.Table:
-        columns = rows.sort_by("draw").select(["dimensions", "weights"]).columns
+        columns = rows.sort_by("draw")[:size].select(["dimensions", "weights"]).columns
         parts = ([row.values.to_numpy() for row in column] for column in columns)
-        centroids = _spherical_k_means(list(zip(*parts)), per_language)
+        centroids = _spherical_k_means(list(zip(*parts)), clusters)
         return pa.table({"lang": rows["lang"][:1], "centroids": [centroids.ravel()]})
 
     vectors = flat_map_rows(
-        sample.select("lang", "draw", "text"),
+        spread_over_cores(drawn.select("lang", "draw", "text")),
         lambda lang, draw, text: [(lang, draw, *_vector(text, idf))],
-        "lang string, draw long, dimensions array<long>, weights array<float>",
+        "lang string, draw double, dimensions array<long>, weights array<float>",
     )
     fitted = (
         vectors.dropDuplicates(["lang", "draw"])
