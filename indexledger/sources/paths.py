@@ -6,6 +6,23 @@ from contextlib import closing
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from indexledger.session import scratch_folder
+
+
+class OwnFolder:
+    """A fresh scratch folder. All that it holds was made by this run, which may remove it."""
+
+    def __init__(self, spark: SparkSession, purpose: str) -> None:
+        self._spark = spark
+        self.location = qualified(spark, scratch_folder(spark, purpose))
+
+    def remove(self, location: str) -> None:
+        """Remove a file or folder inside this folder. Any other location raises a `ValueError`."""
+        if not qualified(self._spark, location).startswith(f"{self.location}/"):
+            raise ValueError(f"{location} was not made by this run")
+        file_system, path = _resolve(self._spark, location)
+        file_system.delete(path, True)
+
 
 def qualified(spark: SparkSession, location: str) -> str:
     """The location in full and with its scheme; the catalog resolves short ones its own way."""

@@ -1,25 +1,52 @@
 """The raw store of typed snapshots, one per index and date."""
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from indexledger import schemas
+from indexledger.operators.calendar import on_sessions
 from indexledger.operators.groups import join_groups
 from indexledger.operators.holdings import SNAPSHOT
 from indexledger.session import persisted
-from indexledger.sources.partitioned import PartitionedDataset
+from indexledger.sources.month_manifest import MergedMonth, MonthManifest
+from indexledger.sources.partitioned import PartitionedDataset, clustered_for_write
+from indexledger.sources.paths import child_names
+
+# Refining compares the two newest dates, so their months stay open.
+_OPEN_DATES = 2
 
 
 class SnapshotStore(PartitionedDataset):
-    """Snapshots partitioned by date.
+    """Snapshots in a dataset per date, or after `compact` per closed month, read as one history.
 
     Indexes share their date's files, because a folder per index and day would hold only a
-    hundred rows.
+    hundred rows. A date that is written again after its month was merged gets a daily dataset
+    again, which takes the place of the month's rows of that date.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root, schemas.SNAPSHOTS)
+        self._manifest = MonthManifest(spark, self.root)
+
+    def read(self, partitions: Iterable[date] | None = None) -> DataFrame:
+        """Read all dates or only the given ones, from whichever datasets hold them."""
+        merged = self._merged_dates()
+        if not merged:
+            return super().read(partitions)
+        wanted = {*super().dates(), *merged} if partitions is None else set(partitions)
+        daily = super().read(wanted.difference(merged))
+        in_months = sorted(wanted.intersection(merged))
+        if not in_months:
+            return daily
+        months = self.spark.read.schema(self.schema).parquet(*{merged[day] for day in in_months})
+        return daily.unionByName(on_sessions(months, in_months))
+
+    def dates(self) -> list[date]:
+        """The stored dates, oldest first, without opening a data file."""
+        return sorted({*super().dates(), *self._merged_dates()})
 
     def read_newest(self, count: int, as_of: date | None = None) -> DataFrame:
         """Read only the `count` newest dates that are not after `as_of`."""
@@ -40,3 +67,71 @@ class SnapshotStore(PartitionedDataset):
             counts = self.count_partitions(snapshots)
             self.merge_partitions(list(counts), merge, counts)
         return sorted(counts)
+
+    def compact(self) -> list[date]:
+        """Merge each closed month into one dataset, in one job. Returns those months' first days.
+
+        A month is closed if it ends before the second newest date. Readers switch from the daily
+        datasets to the monthly ones in a single step, so a run that stops has changed nothing and
+        can be started again. The merged daily folders are then `superseded_folders`.
+        """
+        self.finish_merge()
+        sessions, merged = self.dates(), self._merged_dates()
+        first_open = _month_of(sessions[-_OPEN_DATES]) if len(sessions) >= _OPEN_DATES else date.min
+        due = sorted({_month_of(day) for day in sessions if day < first_open and day not in merged})
+        if not due:
+            return []
+        days = [day for day in sessions if _month_of(day) in due]
+        months, folder = self._manifest.read(), self._manifest.next_folder()
+        for month in due:
+            files = {str(day): self._daily_files(day) for day in days if _month_of(day) == month}
+            months[str(month)] = MergedMonth(f"{folder}/month={month}", files)
+        rows = self.read(days).withColumn("month", F.trunc("session_date", "month"))
+        with clustered_for_write(rows, ["month"]) as clustered:
+            # In date order, a reader of one date can skip the rest of its month.
+            ordered = clustered.sortWithinPartitions("month", "session_date")
+            ordered.write.parquet(f"{self.root}/{folder}", "error", "month", "snappy")
+        self._manifest.commit(folder, months)
+        return due
+
+    def superseded_folders(self) -> list[str]:
+        """The daily folders that are no longer read, and that the store's owner may remove."""
+        return sorted(self._folders(self._merged_dates()).values())
+
+    def describe_datasets(self) -> DataFrame:
+        """Per dataset its `period_start`, its `period` (month or day) and what it holds."""
+        monthly = F.col("session_date").isin(list(self._merged_dates()))
+        start = F.when(monthly, F.trunc("session_date", "month")).otherwise(F.col("session_date"))
+        period = F.when(monthly, "month").otherwise("day")
+        return (
+            self.read()
+            .groupBy(SNAPSHOT)
+            .agg(F.expr("count(*) AS row_count"), F.expr("sum(quantity) AS quantity"))
+            .groupBy(start.alias("period_start"), period.alias("period"))
+            .agg(
+                F.expr("count(DISTINCT session_date) AS session_count"),
+                F.expr("sum(row_count) AS row_count"),
+                F.expr("count(DISTINCT index_code) AS index_count"),
+                F.expr("sum(quantity) AS total_quantity"),
+            )
+        )
+
+    def _merged_dates(self) -> dict[date, str]:
+        """The dates that are read from a monthly dataset, each with its location."""
+        months = self._manifest.read().values()
+        daily = self._folders() if months else {}
+        return {
+            date.fromisoformat(day): f"{self.root}/{month.folder}"
+            for month in months
+            for day, files in month.files.items()
+            if day not in daily or set(self._daily_files(day)).issubset(files)
+        }
+
+    def _daily_files(self, day: date | str) -> list[str]:
+        """The names of a date's data files. No two writes use the same names."""
+        names = child_names(self.spark, f"{self.root}/session_date={day}")
+        return sorted(name for name in names if not name.startswith(("_", ".")))
+
+
+def _month_of(day: date) -> date:
+    return day.replace(day=1)
