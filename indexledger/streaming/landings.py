@@ -3,24 +3,24 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from indexledger import schemas
 from indexledger.operators.calendar import on_sessions
 from indexledger.sources.checked_files import failing_on_markers, with_markers
+from indexledger.sources.file_versions import (
+    FILE_VERSION,
+    file_patterns,
+    file_version,
+    list_versions,
+)
 from indexledger.sources.loose_files import FILE_LABELS, labelled_schema
-from indexledger.sources.paths import exists, literal_pattern, source_file
+from indexledger.sources.paths import exists
 
 _NEEDED = ["date_text", "company", "sector", "quantity"]
-_VERSION = ["file", "file_size", "modified_at"]
-_ENTRIES = schemas.schema_of(
-    file=schemas.TEXT,
-    file_size=schemas.LONG,
-    modified_at=schemas.LONG,
-    date_text=schemas.TEXT,
-    landed_at=schemas.TIME,
-)
+_VERSION = FILE_VERSION.names
+_ENTRIES = schemas.schema_of(*FILE_VERSION, date_text=schemas.TEXT, landed_at=schemas.TIME)
 
 
 class LandingIndex:
@@ -40,11 +40,10 @@ class LandingIndex:
 
     def update(self) -> DataFrame:
         """Index the new files. Returns the first `landed_at` per present `file` and `date_text`."""
-        files = self._spark.read.load(self._uploads, "binaryFile", recursiveFileLookup=True)
-        present = files.select(_version())
+        present = list_versions(self._spark, self._uploads)
         unread = [self._uploads]
         if exists(self._spark, self._root):
-            unread = _patterns(present.join(self._entries(), _VERSION, "left_anti"))
+            unread = file_patterns(present.join(self._entries(), _VERSION, "left_anti"))
         if unread:
             rows = self._read(unread)
             first = rows.groupBy(*_VERSION, "date_text").agg(F.min("landed_at").alias("landed_at"))
@@ -53,7 +52,7 @@ class LandingIndex:
 
     def read_dates(self, landings: DataFrame, dates: Sequence[date]) -> DataFrame:
         """What refining needs of some dates that `update` returned, from only their files."""
-        return on_sessions(self._read(_patterns(on_sessions(landings, dates))), dates)
+        return on_sessions(self._read(file_patterns(on_sessions(landings, dates))), dates)
 
     def _entries(self) -> DataFrame:
         return self._spark.read.schema(_ENTRIES).parquet(self._root)
@@ -61,19 +60,8 @@ class LandingIndex:
     def _read(self, files: list[str]) -> DataFrame:
         reader = self._spark.read.schema(with_markers(self._schema))
         scan = reader.parquet(*files, recursiveFileLookup=True)
-        rows = failing_on_markers(scan, self._schema).select("*", *_version())
+        rows = failing_on_markers(scan, self._schema).select("*", *file_version())
         if not self._labelled:
             return rows
         modified = F.timestamp_millis("modified_at").cast(schemas.TIME)
         return rows.toDF(*_NEEDED, *_VERSION).withColumn("landed_at", modified)
-
-
-def _version() -> list[Column]:
-    modified = F.unix_millis("_metadata.file_modification_time")
-    values = source_file(), F.col("_metadata.file_size"), modified
-    return [value.alias(name) for value, name in zip(values, _VERSION)]
-
-
-def _patterns(files: DataFrame) -> list[str]:
-    """The files' paths: a part of the listing, which Spark keeps outside its tasks in any case."""
-    return [literal_pattern(file) for (file,) in files.select("file").distinct().collect()]
