@@ -12,9 +12,11 @@ from pyspark.sql.streaming import StreamingQuery
 from indexledger import schemas
 from indexledger.operators.quality import DEFAULT_RULES, REFINED_RULES
 from indexledger.plans import cleanup, ingest, refine
+from indexledger.plans.collection import deliver_collection
 from indexledger.plans.daily_run import daily_run
 from indexledger.plans.quality import QualityCheck
 from indexledger.plans.questions import create_labelled_view
+from indexledger.plans.repair import repair
 from indexledger.plans.versions import HoldingVersions
 from indexledger.registry import named_queries
 from indexledger.session import build_session
@@ -23,11 +25,17 @@ from indexledger.sources.landing import land_snapshots
 from indexledger.sources.loose_files import read_loose_files
 from indexledger.sources.pages import read_html_files, read_pages
 from indexledger.sources.paths import qualified
-from indexledger.sources.published_table import BY_DATE, BY_DATE_AND_COMPANY, PublishedTable
+from indexledger.sources.published_table import (
+    BY_DATE,
+    BY_DATE_AND_COMPANY,
+    PublishedTable,
+    reopen_table,
+)
 from indexledger.sources.snapshot_store import SnapshotStore
 from indexledger.sources.tables import read_uploads
 from indexledger.sources.upload_store import UploadStore
 from indexledger.streaming import monitors
+from indexledger.streaming.collector_files import start_collector_refresh
 from indexledger.streaming.ingest import DEFAULT_INTERVAL, start_page_ingest, start_view_join
 from indexledger.streaming.last_known import LastKnownHoldings, start_last_known
 from indexledger.streaming.refresh import start_refresh
@@ -68,7 +76,7 @@ _ARGUMENTS = {
         "help": "the pages are files named <index_code>/<view_name>/<page_no>.html",
         "action": "store_true",
     },
-    "--date": {"help": "collection date of HTML files; default today", "type": date.fromisoformat},
+    "--date": {"help": "the date of collection; default today", "type": date.fromisoformat},
     "--as-of": {"help": "ignore everything dated after this day", "type": date.fromisoformat},
     "--merge": {"help": "merge only this day instead of rebuilding", "type": date.fromisoformat},
     "--strict": {"help": "fail before writing if a number is unreadable", "action": "store_true"},
@@ -117,7 +125,7 @@ def _require_separate_locations(spark: SparkSession, args: Namespace) -> None:
             _parser.error(f"{inner} must not lie at or below {outer}")
 
 
-def _command(name: str, arguments: str, **defaults: str) -> Callable[[Command], Command]:
+def _command(name: str, arguments: str, **defaults: str | None) -> Callable[[Command], Command]:
     """Make a function a subcommand that takes the named `_ARGUMENTS`."""
 
     def register(run: Command) -> Command:
@@ -191,6 +199,12 @@ def _ingest_cells(spark: SparkSession, args: Namespace) -> None:
     ingest.ingest_cells(by_ticker, by_sector, SnapshotStore(spark, args.store), args.strict)
 
 
+@_command("collect", f"{_PAGES} output")
+def _collect(spark: SparkSession, args: Namespace) -> None:
+    """Deliver each index's newest pages as output/dd-MM-yyyy.parquet, with the source's labels."""
+    deliver_collection(_pages(spark, args), args.output, args.date, args.strict)
+
+
 @_command("refine", f"{_HISTORY} {_TABLE} --as-of --by-date-only --labelled-view")
 def _refine(spark: SparkSession, args: Namespace) -> None:
     """Publish the company totals of the newest date, with their changes."""
@@ -221,8 +235,7 @@ def _daily_run(spark: SparkSession, args: Namespace) -> None:
 @_command("sql", "output table statement --labelled-view --save")
 def _sql(spark: SparkSession, args: Namespace) -> None:
     """Query a refined table that an earlier command published at output."""
-    if not PublishedTable(spark, args.table, args.output).attach():
-        raise FileNotFoundError(f"no table is published at {args.output}")
+    reopen_table(spark, args.table, args.output)
     if args.labelled_view:
         create_labelled_view(spark, args.table, args.labelled_view)
     _deliver(spark.sql(args.statement), args)
@@ -254,6 +267,21 @@ def _dedupe(spark: SparkSession, args: Namespace) -> None:
     cleanup.deduplicate(read_uploads(spark, args.uploads), args.output)
 
 
+@_command("repair", f"{_HISTORY} output")
+def _repair(spark: SparkSession, args: Namespace) -> None:
+    """Store a history in which the holdings lost to skipped pages are restored."""
+    repair(_history(spark, args), args.output)
+
+
+@_command("compact", "store")
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the closed months of a store, and print the daily folders that it no longer reads."""
+    store = _filled_store(spark, args.store)
+    store.compact()
+    for folder in store.superseded_folders():
+        print(folder)
+
+
 @_command("versions", f"{_HISTORY} output --merge")
 def _versions(spark: SparkSession, args: Namespace) -> None:
     """Build the versioned table of holdings, or merge one day into it."""
@@ -301,6 +329,15 @@ def _stream_refresh(spark: SparkSession, args: Namespace) -> StreamingQuery:
     return start_refresh(spark, args.uploads, *publishing, args.labelled)
 
 
+@_command(
+    "stream-collector", f"loose_root {_TABLE} state --once --interval --by-company", max_files=None
+)
+def _stream_collector(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Keep the refined table equal to a collector's labelled files, overwritten ones included."""
+    publishing = _table(spark, args), _settings(args), _check(args)
+    return start_collector_refresh(spark, args.loose_root, *publishing)
+
+
 @_command("stream-trigger", f"events uploads {_TABLE} {_STREAM} --by-company --labelled")
 def _stream_trigger(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Refine the newest stored date on every upload notification."""

@@ -14,14 +14,19 @@ from indexledger.operators import calendar, change, views
 from indexledger.operators.aggregate import aggregate
 from indexledger.operators.quality import REFINED_RULES, evaluate_rules
 from indexledger.plans import cleanup, ingest, refine
+from indexledger.plans.collection import deliver_collection
 from indexledger.plans.daily_run import daily_run
 from indexledger.plans.quality import QualityCheck, observations_table
-from indexledger.plans.questions import create_labelled_view, sector_activity
+from indexledger.plans.questions import create_labelled_view, published_companies, sector_activity
+from indexledger.plans.repair import repair
 from indexledger.plans.scratch import scratch_store, scratch_table
 from indexledger.plans.versions import HoldingVersions
 from indexledger.session import scratch_folder
 from indexledger.sources import landing, pages
-from indexledger.sources.published_table import BY_DATE_AND_COMPANY
+from indexledger.sources.loose_files import read_loose_files
+from indexledger.sources.paths import OwnFolder
+from indexledger.sources.published_table import BY_DATE_AND_COMPANY, reopen_table
+from indexledger.sources.snapshot_store import SnapshotStore
 from indexledger.sources.tables import read_history, read_table, table_location
 from indexledger.sources.upload_store import UploadStore
 
@@ -66,6 +71,31 @@ def land_snapshot_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.describe_landed(spark, root, locations, schemas.UPLOADED_ROWS)
 
 
+def stamp_collection_run(
+    spark: SparkSession, data_dir: str, collection_date: date = date(2024, 4, 13)
+) -> DataFrame:
+    """Deliver each index's newest pages under `collection_date`, and return the stored rows."""
+    root = scratch_folder(spark, "collected")
+    name = deliver_collection(read_table(spark, data_dir, "index_pages"), root, collection_date)
+    return read_loose_files(spark, f"{root}/{name}").select(F.lit(name).alias("location"), "*")
+
+
+def compact_closed_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the history by date, merge its closed months, and describe each dataset left."""
+    scratch = OwnFolder(spark, "snapshots")
+    store = SnapshotStore(spark, scratch.location)
+    store.replace_all(calendar.dated(read_history(spark, data_dir)))
+    store.compact()
+    for folder in store.superseded_folders():
+        scratch.remove(folder)
+    return store.describe_datasets()
+
+
+def repair_skipped_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return the holdings, with those lost to skipped pages restored and marked."""
+    return repair(read_history(spark, data_dir), scratch_folder(spark, "repaired"))
+
+
 def replace_rerun_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the raw store, upsert the reruns into it, and return its rows."""
     store = UploadStore(spark, scratch_folder(spark, "uploads"))
@@ -137,6 +167,14 @@ def query_refined_table(
     return sector_activity(spark, table.name, first, last)
 
 
+def reopen_published_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish all dates, register the table anew from its location, and list its companies."""
+    table = scratch_table(spark)
+    refine.backfill(read_history(spark, data_dir), table)
+    table.detach()
+    return published_companies(spark, reopen_table(spark, table.name, table.location).name)
+
+
 def labelled_refined_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the newest date and read it through the view with the Portuguese column names."""
     table = scratch_table(spark)

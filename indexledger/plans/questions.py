@@ -29,6 +29,21 @@ _SECTOR_ACTIVITY = """
     GROUP BY sector
 """
 
+_PUBLISHED_COMPANIES = """
+    SELECT company, min(session_date) AS first_date, max(session_date) AS last_date,
+           count(*) AS session_count, sum(row_count) AS row_count,
+           max_by(quantity, session_date) AS last_quantity, coalesce(sum(change), 0) AS net_change
+    FROM (SELECT company, session_date, count(*) AS row_count, sum(total_quantity) AS quantity,
+                 sum(quantity_change) AS change
+          FROM IDENTIFIER(:table) GROUP BY company, session_date)
+    GROUP BY company
+"""
+
+
+def published_companies(spark: SparkSession, table: str) -> DataFrame:
+    """Per company of a refined table its dates, its last total and the sum of its changes."""
+    return spark.sql(_PUBLISHED_COMPANIES, {"table": table})
+
 
 def sector_activity(spark: SparkSession, table: str, first: date, last: date) -> DataFrame:
     """How each sector moved from `first` to `last`. Only those dates' partitions are read."""

@@ -71,6 +71,10 @@ class PublishedTable:
             self._register(_types(T.StructType.fromJson(json.loads(stored))))
         return bool(stored)
 
+    def detach(self) -> None:
+        """Take the table out of the catalog, as the end of a session does. Its files stay."""
+        self._sql("DROP TABLE IF EXISTS IDENTIFIER(:table)")
+
     def read(self) -> DataFrame:
         """Read the table by its catalog name."""
         self.attach()
@@ -214,11 +218,11 @@ class PublishedTable:
 
     def _retype(self, old: dict[str, T.DataType], new: dict[str, T.DataType]) -> None:
         """The catalog cannot retype a Parquet column. Dropping an external table keeps its data."""
-        self._sql("DROP TABLE IDENTIFIER(:table)")
+        self.detach()
         try:
             self._register(new)
         except Exception:
-            self._sql("DROP TABLE IF EXISTS IDENTIFIER(:table)")
+            self.detach()
             self._register(old)
             raise
 
@@ -231,6 +235,18 @@ class PublishedTable:
         return self.spark.sql(statement, {"table": self.name, **values})
 
 
+def reopen_table(spark: SparkSession, name: str, location: str) -> PublishedTable:
+    """Make the table that an earlier run published at `location` available to SQL as `name`.
+
+    Its columns, layout and partitions are found there, and no stored row is rewritten. Doing so
+    twice changes nothing. Raises a `FileNotFoundError` if no table was published there.
+    """
+    table = PublishedTable(spark, name, location)
+    if not table.attach():
+        raise FileNotFoundError(f"no table is published at {location}")
+    return table
+
+
 def _existing_partitioning(spark: SparkSession, name: str, location: str) -> list[str]:
     """The partition columns of a catalog table, which must be external and lie at `location`."""
     described = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:table)", {"table": name})
