@@ -18,7 +18,7 @@ from indexledger.llm.arrow_rows import flat_map_rows
 from indexledger.llm.documents import text_bytes, whole_text
 from indexledger.llm.quantile_sketch import RELATIVE_ERROR, build_sketches, quantiles
 from indexledger.llm.ranks import hash_fraction
-from indexledger.session import spread_over_cores
+from indexledger.session import materialize, spread_over_cores
 
 UNDETERMINED = "und"
 # With 128 KB per centroid, this bounds the broadcast model.
@@ -66,7 +66,8 @@ def train_language_model(
 
     nearest = labelled.select(_nearest(labelled, model, F.col("text")).alias("nearest"))
     distances = nearest.selectExpr("nearest.lang", "1 - nearest.cosine AS distance")
-    sketches = build_sketches(distances, ["lang"], "distance")
+    # Stored, or the sketch's filter would be pushed down and classify each text a second time.
+    sketches = build_sketches(materialize(distances, "centroid-distances"), ["lang"], "distance")
     radii = quantiles(sketches, ["lang"], {"radius": accepted_share}).collect()
     return replace(model, radii={row.lang: row.radius / (1 - RELATIVE_ERROR) for row in radii})
 
