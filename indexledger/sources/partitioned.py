@@ -17,6 +17,7 @@ from indexledger.sources.paths import child_names, flag_is_raised, require_repla
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _HOT_FRACTION = 0.1
+_OPEN_FILES_PER_TASK = 32
 
 # The number of rows for each value of a leading partition column.
 Counts = Mapping[object, int]
@@ -62,6 +63,16 @@ def _salt_hot_values(rows: DataFrame, column: str, counts: Counts) -> DataFrame:
     return with_pieces.withColumn("_piece", piece).drop("_pieces")
 
 
+def unsorted_writes(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, a task keeps a file open per partition instead of sorting all its rows.
+
+    This suits rows that already lie roughly by partition. A task that meets too many partitions
+    sorts what is left.
+    """
+    open_files = str(_OPEN_FILES_PER_TASK)
+    return session_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", open_files)
+
+
 def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
     """Within the block, list partition folders with one task per core, not one per folder."""
     tasks = str(spark.sparkContext.defaultParallelism)

@@ -2,8 +2,9 @@
 
 import math
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from datetime import date, datetime, timedelta
+from itertools import takewhile
 from pathlib import Path
 
 import duckdb
@@ -93,6 +94,22 @@ def jobs_run_by(spark: SparkSession, action: Callable[[], object]) -> int:
     return len(context.statusTracker().getJobIdsForGroup(group))
 
 
+def plans_run_by(spark: SparkSession, action: Callable[[], object]) -> list[str]:
+    """The operator trees that an action's statements ended up with, oldest first."""
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def newest_first() -> Iterator:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        runs = store.executionsList()
+        return (runs.apply(position) for position in reversed(range(runs.size())))
+
+    last_before = next((run.executionId() for run in newest_first()), -1)
+    action()
+    runs = takewhile(lambda run: run.executionId() > last_before, newest_first())
+    trees = [run.physicalPlanDescription().split("\n\n")[0] for run in runs]
+    return [tree.split("== Initial Plan")[0] for tree in reversed(trees)]
+
+
 def assert_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) -> None:
     """Compare as multisets. Doubles may differ by rounding error, and NaN equals NaN."""
     found, wanted = _ordered(actual), _ordered(expected)
