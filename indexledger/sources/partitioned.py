@@ -92,11 +92,13 @@ class PartitionedDataset:
         root: str,
         schema: StructType,
         partition_by: Sequence[str] = ("session_date",),
+        write_options: Mapping[str, str] | None = None,
     ) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
         self.partition_by = list(partition_by)
+        self._write_options = dict(write_options or {})
         self._prefix = f"{self.partition_by[0]}="
         self._merged_rows = f"{self.root}/_merge/rows"
         self._merge_pending = f"{self.root}/_merge/pending"
@@ -169,7 +171,7 @@ class PartitionedDataset:
     def _overwrite(self, rows: DataFrame, mode: str, counts: Counts | None = None) -> None:
         rows = conform(rows, self.schema)
         with clustered_for_write(rows, self.partition_by, counts) as clustered:
-            clustered.write.option("partitionOverwriteMode", mode).parquet(
+            clustered.write.options(partitionOverwriteMode=mode, **self._write_options).parquet(
                 self.root, mode="overwrite", partitionBy=self.partition_by, compression="snappy"
             )
 

@@ -32,6 +32,13 @@ _WIDENINGS = (
 )
 _SCHEMA_FILE = "_schema.json"
 _PARTITIONS_PER_STATEMENT = 1000
+# The finer layout has files of a few rows, which cost what it takes to open them. So they get small
+# buffers, and on a mounted file system no checksum file beside them: their pages hold checksums.
+_SMALL_FILE_OPTIONS = {
+    "parquet.page.size": str(32 * 1024),
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
 
 class PublishedTable:
@@ -152,7 +159,7 @@ class PublishedTable:
                 rows.count()
                 self._clear(sorted(outdated), whole)
             if dates:
-                layout = rows.schema, self.partition_by
+                layout = rows.schema, self.partition_by, None if by_date else _SMALL_FILE_OPTIONS
                 PartitionedDataset(self.spark, self.location, *layout).replace_partitions(rows)
         self._alter_partitions("ADD IF NOT EXISTS", clauses)
         self.spark.catalog.refreshTable(self.name)
@@ -203,7 +210,8 @@ class PublishedTable:
         paths.make_folder(self.spark, self.location)
         self._sql(
             f"CREATE TABLE IDENTIFIER(:table) ({_column_list(types)}) USING parquet "
-            "OPTIONS (compression 'snappy', partitionOverwriteMode 'static') "
+            "OPTIONS (compression 'snappy', partitionOverwriteMode 'static', "
+            "'parquet.page.verify-checksum.enabled' 'true') "
             f"PARTITIONED BY ({', '.join(map(quoted, self.partition_by))}) LOCATION :location",
             location=self.location,
         )

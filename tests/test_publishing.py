@@ -303,3 +303,11 @@ def test_daily_run_matches_brute_force(spark, data_dir):
             rows.append((day, row["company"], row["sector"], row["quantity"]))
     expected = [row for row in brute_force.refined(rows) if row[0] in dates]
     assert_rows(queries.daily_run_end_to_end(spark, data_dir), expected)
+
+
+def test_a_company_folder_takes_a_single_file(spark, history, table_name, tmp_path):
+    table = PublishedTable(spark, table_name, str(tmp_path), BY_DATE_AND_COMPANY)
+    refine.refine_latest(history, table)
+    folders = list(tmp_path.glob("session_date=*/company=*"))
+    assert [len(list(folder.iterdir())) for folder in folders] == [1] * 7
+    assert_rows(table.read_whole(schemas.REFINED.names), change.latest_change(history))
