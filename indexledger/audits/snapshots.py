@@ -1,6 +1,6 @@
 """Audits of the snapshot history: its dates, its repeats, its names and its weights."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from indexledger.functions.names import name_key
@@ -87,18 +87,22 @@ def stale_snapshots(history: DataFrame) -> DataFrame:
 
 
 def duplicate_inflation(history: DataFrame) -> DataFrame:
-    """The company totals that repeated rows inflate, and by how much."""
+    """The company totals that repeated rows inflate, and by how much.
+
+    Most rows have no repeat, so counting repeats before the shuffle would only hold a task's
+    whole input in memory. They are numbered after it.
+    """
     total = ["session_date", "company", "sector"]
+    repeats = Window.partitionBy("index_code", "ticker", *total, "quantity").orderBy("quantity")
     return (
         dated(history)
-        .groupBy(*total, "index_code", "ticker", "quantity")
-        .agg(F.expr("count(*) AS copies"))
+        .withColumn("is_extra", F.row_number().over(repeats) > 1)
         .groupBy(*total)
         .agg(
-            F.expr("coalesce(sum(quantity * copies), 0) AS reported_quantity"),
-            F.expr("coalesce(sum(quantity), 0) AS distinct_quantity"),
-            F.expr("coalesce(sum(quantity * (copies - 1)), 0) AS excess_quantity"),
-            F.expr("sum(copies - 1) AS extra_rows"),
+            F.expr("coalesce(sum(quantity), 0) AS reported_quantity"),
+            F.expr("coalesce(sum(quantity) FILTER (WHERE NOT is_extra), 0) AS distinct_quantity"),
+            F.expr("coalesce(sum(quantity) FILTER (WHERE is_extra), 0) AS excess_quantity"),
+            F.expr("count_if(is_extra) AS extra_rows"),
         )
         .where("extra_rows > 0")
     )
