@@ -70,11 +70,14 @@ def validate(uploads: DataFrame, accepted_root: str, quarantine_location: str) -
 def one_row_per_holding(uploads: DataFrame) -> DataFrame:
     """Keep one whole row per index, valid date and ticker, and count its `copies`.
 
-    The survivor is an aggregate, so any number of copies shrink to one before the shuffle.
+    Most rows have no copy, so they are shuffled as they are read. They go to ranges of dates, in
+    which they can be stored without a second shuffle; a large date spans several tasks.
     """
+    key = ["session_date", "index_code", "ticker"]
     return (
         dated(uploads.where("ticker IS NOT NULL"))
-        .groupBy("index_code", "session_date", "ticker")
+        .repartitionByRange(*key)
+        .groupBy(*key)
         .agg(F.max(F.struct(*_SURVIVAL_ORDER)).alias("survivor"), F.expr("count(*) AS copies"))
         .select("index_code", "session_date", "ticker", "survivor.*", "copies")
     )
@@ -83,7 +86,7 @@ def one_row_per_holding(uploads: DataFrame) -> DataFrame:
 def deduplicate(uploads: DataFrame, root: str) -> DataFrame:
     """Store the history by date at its intended grain, and return what is stored."""
     cleaned = PartitionedDataset(uploads.sparkSession, root, DEDUPLICATED_ROWS)
-    cleaned.replace_all(one_row_per_holding(uploads))
+    cleaned.replace_all(one_row_per_holding(uploads), clustered=True)
     return cleaned.read()
 
 

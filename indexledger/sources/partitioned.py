@@ -163,17 +163,27 @@ class PartitionedDataset:
             self.replace_partitions(merged, counts)
             set_flag(self.spark, self._merge_pending, False)
 
-    def replace_all(self, rows: DataFrame) -> None:
-        """Make `rows` the dataset's whole content. It is empty until the write succeeds."""
+    def replace_all(self, rows: DataFrame, clustered: bool = False) -> None:
+        """Make `rows` the dataset's whole content. It is empty until the write succeeds.
+
+        Rows that are `clustered`, with few partitions in each task, are not shuffled again.
+        """
         require_replaceable(self.spark, self.root, self._prefix)
-        self._overwrite(rows, "static")
+        if clustered:
+            with unsorted_writes(rows.sparkSession):
+                self._write(conform(rows, self.schema), "static")
+        else:
+            self._overwrite(rows, "static")
 
     def _overwrite(self, rows: DataFrame, mode: str, counts: Counts | None = None) -> None:
         rows = conform(rows, self.schema)
         with clustered_for_write(rows, self.partition_by, counts) as clustered:
-            clustered.write.options(partitionOverwriteMode=mode, **self._write_options).parquet(
-                self.root, mode="overwrite", partitionBy=self.partition_by, compression="snappy"
-            )
+            self._write(clustered, mode)
+
+    def _write(self, rows: DataFrame, mode: str) -> None:
+        rows.write.options(partitionOverwriteMode=mode, **self._write_options).parquet(
+            self.root, mode="overwrite", partitionBy=self.partition_by, compression="snappy"
+        )
 
     def _folders(self, partitions: Iterable[object] | None = None) -> dict[str, str]:
         """The existing folders of all or some values of the leading column, by the value's text."""

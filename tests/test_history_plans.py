@@ -33,3 +33,12 @@ def test_repeats_are_found_without_gathering_the_scan(run):
     rows, plans = run("duplicate_inflation", history)
     assert_rows(rows, [(march(3), "ALFA", "Energia", 22, 12, 10, 3)])
     assert not gathers_rows(stages(plans[-1])[0])
+
+
+def test_deduplicated_rows_are_stored_after_a_single_shuffle(run):
+    rows, plans = run("dedupe_snapshot_rows", [held(3), held(3, quantity=9), held(4)])
+    kept = [(row.session_date, row.quantity, row.copies) for row in rows]
+    assert_rows(kept, [(march(3), 9, 2), (march(4), 1, 1)])
+    scan, *later = stages(plans[0])
+    assert not gathers_rows(scan)
+    assert len(later) == 1 and "WriteFiles" in later[0]
