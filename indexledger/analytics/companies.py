@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from indexledger.functions.arrays import array_median, median_deviation
 from indexledger.operators.calendar import date_column, dated, session_calendar, session_dates
 from indexledger.operators.groups import top_rows
-from indexledger.operators.holdings import SNAPSHOT, over_time
+from indexledger.operators.holdings import HOLDING, over_time
 
 _COUNTS_FOR_TOTAL = "company IS NOT NULL AND quantity IS NOT NULL"
 _SHARE_KINDS = ("common", "preferred", "unit", "other")
@@ -65,44 +65,71 @@ def like_for_like_changes(history: DataFrame) -> DataFrame:
     `like_for_like_change`. An absent company counts as 0, and rows of all zeros are left out.
     """
     rows = history.where(_COUNTS_FOR_TOTAL)
-    own_sessions = session_calendar(rows, ["index_code"]).selectExpr(
-        *SNAPSHOT, "previous_date AS own_previous", "next_date AS own_next"
+    snapshots = session_dates(rows, ["index_code"]).selectExpr(
+        "index_code", "session_date AS other_date", "true AS collected"
     )
-    # A snapshot adds to its own session, unless that is the oldest, and is taken off the next.
-    roles = own_sessions.join(F.broadcast(session_calendar(rows)), "session_date").selectExpr(
-        *SNAPSHOT,
-        """stack(
-            2,
-            nvl2(previous_date, session_date, NULL), 1, previous_date, own_previous,
-            next_date, -1, next_date, own_next
-        ) AS (change_date, sign, other_date, own_other)""",
-    )
-    series = over_time("index_code", "ticker", "company")
-    collected, held = "own_other <=> other_date", "(other_date IN (last_held, next_held)) IS TRUE"
     effects = {
         "duplicate_effect": "reported - once",
-        "coverage_effect": f"if({collected}, 0, once)",
-        "presence_effect": f"if({collected} AND NOT {held}, once, 0)",
-        "like_for_like_change": f"if({held}, once, 0)",
+        "coverage_effect": "if(collected, 0, once)",
+        "presence_effect": "if(collected AND NOT held, once, 0)",
+        "like_for_like_change": "if(held, once, 0)",
     }
     return (
-        dated(rows)
-        .groupBy(*SNAPSHOT, "ticker", "company", "sector", "quantity")
-        .agg(F.expr("count(*) AS copies"))
-        .groupBy(*SNAPSHOT, "ticker", "company")
-        .agg(F.expr("sum(quantity * copies) AS reported"), F.expr("sum(quantity) AS once"))
-        .withColumn("last_held", F.lag("session_date").over(series))
-        .withColumn("next_held", F.lead("session_date").over(series))
-        .join(roles.where("change_date IS NOT NULL"), SNAPSHOT)
-        .groupBy(F.col("change_date").alias("session_date"), "company")
+        _holding_moves(rows)
+        .join(snapshots, ["index_code", "other_date"], "left")
+        .groupBy("session_date", "company")
         .agg(
-            F.expr("sum(sign * reported) AS reported_change"),
-            *(F.expr(f"sum(sign * ({amount})) AS {name}") for name, amount in effects.items()),
+            F.expr("sum(reported) AS reported_change"),
+            *(F.expr(f"sum({amount}) AS {name}") for name, amount in effects.items()),
         )
         .where(" OR ".join(f"{name} <> 0" for name in effects))
     )
 
 
+def _holding_moves(rows: DataFrame) -> DataFrame:
+    """What each holding adds to its company's change, as `reported` and with repeats taken `once`.
+
+    Of the two sessions compared, the holding was seen on one; `held` says whether it was also seen
+    on the `other_date`. One shuffle and one sort serve all windows, and a holding that has not
+    moved goes no further.
+    """
+    holding = [*HOLDING, "company"]
+    entry = ["session_date", "sector", "quantity"]
+    entries = Window.partitionBy(*holding).orderBy(*entry)
+    same_day, same_sector, same_quantity = (
+        F.lag(name).over(entries).eqNullSafe(F.col(name)) for name in entry
+    )
+    once = F.when(same_day & same_sector & same_quantity, 0).otherwise(F.col("quantity"))
+    day, series = Window.partitionBy(*holding, "session_date"), over_time(*holding)
+    return (
+        dated(rows.where("index_code IS NOT NULL"))
+        .withColumns({"is_first": ~same_day, "once": once})
+        .withColumns({"reported": F.sum("quantity").over(day), "once": F.sum("once").over(day)})
+        .where("is_first")
+        .select(
+            "*",
+            F.lag("session_date").over(series).alias("last_held"),
+            F.lead("session_date").over(series).alias("next_held"),
+            *(F.lag(name).over(series).alias(f"last_{name}") for name in ("reported", "once")),
+        )
+        .join(F.broadcast(session_calendar(rows)), "session_date")
+        .withColumn("held_before", F.expr("(last_held = previous_date) IS TRUE"))
+        .selectExpr(
+            "index_code",
+            "company",
+            # A holding moves on its own session, unless that is the oldest, and on the next if it
+            # is gone by then.
+            """stack(
+                2,
+                nvl2(previous_date, session_date, NULL), previous_date, held_before,
+                reported - if(held_before, last_reported, 0), once - if(held_before, last_once, 0),
+                nullif(next_date, next_held), next_date, false, -reported, -once
+            ) AS (session_date, other_date, held, reported, once)""",
+        )
+        .where("session_date IS NOT NULL AND (reported <> 0 OR once <> 0)")
+    )
+
+
 def monthly_summary(history: DataFrame) -> DataFrame:
     """Each company's daily totals by month, with the change from the calendar month before."""
     months = (

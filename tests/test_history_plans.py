@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from indexledger.session import session_setting
 from tests.support import assert_rows, held, march, plans_run_by
 
 
@@ -13,7 +14,8 @@ def run(spark, answer):
 
     def rows_and_plans(name, history):
         rows = []
-        plans = plans_run_by(spark, lambda: rows.extend(answer(name, history).collect()))
+        with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+            plans = plans_run_by(spark, lambda: rows.extend(answer(name, history).collect()))
         return rows, plans
 
     return rows_and_plans
@@ -42,3 +44,16 @@ def test_deduplicated_rows_are_stored_after_a_single_shuffle(run):
     scan, *later = stages(plans[0])
     assert not gathers_rows(scan)
     assert len(later) == 1 and "WriteFiles" in later[0]
+
+
+def test_only_holdings_that_moved_are_shuffled_again(run):
+    history = [held(day, quantity=size) for day, size in [(3, 5), (4, 5), (5, 7), (5, 7)]]
+    history += [held(4, "ALFA4", quantity=30), held(3, index_code="GAP", quantity=100)]
+    rows, plans = run("like_for_like_changes", history)
+    assert_rows(
+        rows, [(march(4), "ALFA", -70, 0, -100, 30, 0), (march(5), "ALFA", -21, 7, 0, -30, 2)]
+    )
+    scan, by_holding, *later = stages(plans[-1])
+    assert not gathers_rows(scan)
+    assert re.search("Filter.*Generate.*Window", by_holding, re.DOTALL)
+    assert by_holding.count("Sort") == 1 and len(later) == 2
