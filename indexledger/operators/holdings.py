@@ -21,16 +21,25 @@ def over_time(*keys: str) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy("session_date")
 
 
-def holdings(history: DataFrame, *values: str, also_by: Sequence[str] = ()) -> DataFrame:
+def holdings(
+    history: DataFrame, *values: str, also_by: Sequence[str] = (), by_date: bool = False
+) -> DataFrame:
     """One row per index, valid date and ticker, with the greatest of each of `values`.
 
-    Pages captured twice repeat rows; this makes the repeats harmless.
+    Pages captured twice repeat rows; this makes the repeats harmless. As they are few, rows are
+    shuffled as they are read, to where the next step needs them: all dates of a holding together,
+    or `by_date` in ranges that can be stored as they are.
     """
-    key = [*SNAPSHOT, "ticker", *also_by]
     rows = dated(history.where(HAS_TICKER))
-    if not values:
-        return rows.select(key).distinct()
-    return rows.groupBy(key).agg(*(F.expr(f"max({name}) AS {name}") for name in values))
+    if by_date:
+        key = ["session_date", *HOLDING, *also_by]
+        rows = rows.repartitionByRange(*key)
+    else:
+        key = [*HOLDING, "session_date", *also_by]
+        rows = rows.repartition(*HOLDING)
+    greatest = [F.expr(f"max({name}) AS {name}") for name in values]
+    reduced = rows.groupBy(key).agg(*greatest) if values else rows.select(key).distinct()
+    return reduced.select(*SNAPSHOT, "ticker", *also_by, *values)
 
 
 def grouped_weights(history: DataFrame, group: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from indexledger import schemas
-from indexledger.operators.groups import join_groups
+from indexledger.operators.groups import join_groups, possible_matches
 from indexledger.operators.holdings import SNAPSHOT, holdings
 from indexledger.session import materialize
 from indexledger.sources.partitioned import PartitionedDataset
@@ -28,14 +28,16 @@ def repaired_holdings(history: DataFrame, complete_weight: float = COMPLETE_WEIG
     A snapshot whose weights add up to less than `complete_weight` gains each ticker that the
     nearest complete snapshots before and after it both hold, with the values of the earlier one.
     Without two such neighbours it gains nothing, and no index gains a date. A weight that is no
-    percentage counts as null, and repeated rows give the greatest of each value.
+    percentage counts as null, and repeated rows give the greatest of each value. The rows come
+    clustered by date.
     """
     weight = F.expr("if(weight_pct BETWEEN 0 AND 100, weight_pct, NULL)")
-    held = materialize(holdings(history.withColumn("weight_pct", weight), *_VALUES), "holdings")
+    collected = holdings(history.withColumn("weight_pct", weight), *_VALUES, by_date=True)
+    held = materialize(collected, "holdings")
     compared = materialize(_compared_snapshots(held, complete_weight), "short-snapshots")
     earlier = f"max(struct(session_date AS source_date, {', '.join(_VALUES)}))"
     gained = (
-        join_groups(held, compared, SNAPSHOT)
+        join_groups(possible_matches(held, compared, SNAPSHOT), compared, SNAPSHOT)
         .groupBy("index_code", "short_date", "ticker")
         .agg(
             F.expr(f"{earlier} FILTER (WHERE session_date < short_date) AS earlier"),
@@ -43,6 +45,7 @@ def repaired_holdings(history: DataFrame, complete_weight: float = COMPLETE_WEIG
         )
         .where("skipped")
         .selectExpr("index_code", "short_date AS session_date", "ticker", "earlier.*")
+        .hint("rebalance", "session_date")
     )
     return held.withColumn("source_date", F.col("session_date")).unionByName(gained)
 
@@ -50,7 +53,7 @@ def repaired_holdings(history: DataFrame, complete_weight: float = COMPLETE_WEIG
 def repair(history: DataFrame, output: str) -> DataFrame:
     """Store `repaired_holdings` by date, in place of an earlier run's, and read them back."""
     dataset = PartitionedDataset(history.sparkSession, output, REPAIRED)
-    dataset.replace_all(repaired_holdings(history))
+    dataset.replace_all(repaired_holdings(history), clustered=True)
     return dataset.read()
 
 

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from indexledger.operators.groups import possible_matches
 from indexledger.session import session_setting
 from tests.support import assert_rows, held, march, plans_run_by
 
@@ -57,3 +58,23 @@ def test_only_holdings_that_moved_are_shuffled_again(run):
     assert not gathers_rows(scan)
     assert re.search("Filter.*Generate.*Window", by_holding, re.DOTALL)
     assert by_holding.count("Sort") == 1 and len(later) == 2
+
+
+def test_a_repair_shuffles_the_collected_holdings_once(run):
+    history = [held(day, weight_pct=60.0) for day in (3, 4, 5)]
+    history += [held(day, "BETA3", weight_pct=40.0) for day in (3, 5)]
+    rows, plans = run("repair_skipped_pages", history)
+    sources = [(row.session_date, row.source_date) for row in rows if row.ticker == "BETA3"]
+    assert_rows(sources, [(march(3), march(3)), (march(4), march(3)), (march(5), march(5))])
+    reduced, *_, stored = [stages(plan) for plan in plans if "WriteFiles" in plan]
+    assert len(reduced) == 2 and not gathers_rows(reduced[0])
+    assert len(stored) == 1 and not gathers_rows(stored[0])
+
+
+def test_possible_matches_keep_every_wanted_key_and_few_others(spark):
+    rows = spark.range(50_000).selectExpr("id", "nullif(id, 0) AS key")
+    found = possible_matches(rows, rows.where("id % 10 = 0").select("key"), ["key"])
+    assert found.columns == rows.columns
+    ids = [row.id for row in found.collect()]
+    assert set(ids) >= set(range(0, 50_000, 10))
+    assert len(ids) == len(set(ids)) < 5_100
