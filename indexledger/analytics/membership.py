@@ -9,7 +9,7 @@ from indexledger.operators.holdings import (
     HAS_WEIGHT,
     HOLDING,
     SNAPSHOT,
-    run_number,
+    holding_runs,
     tracked_holdings,
 )
 from indexledger.session import materialize
@@ -46,17 +46,14 @@ def membership_changes(history: DataFrame) -> DataFrame:
 
 def membership_spells(history: DataFrame) -> DataFrame:
     """The unbroken periods that each ticker spent in each index."""
-    return (
-        tracked_holdings(history)
-        .withColumn("spell_no", run_number(~F.col("held_before"), *HOLDING).cast("int"))
-        .groupBy(*HOLDING, "spell_no")
-        .agg(
-            F.expr("min(session_date) AS first_date"),
-            F.expr("max(session_date) AS last_date"),
-            F.expr("count(*) AS session_count"),
-            F.expr("datediff(max(session_date), min(session_date)) + 1 AS calendar_days"),
-            F.expr("min(recency) = 1 AS is_open"),
-        )
+    return holding_runs(history).selectExpr(
+        *HOLDING,
+        "int(run_no) AS spell_no",
+        "first_date",
+        "last_date",
+        "session_count",
+        "datediff(last_date, first_date) + 1 AS calendar_days",
+        "next_date IS NULL AS is_open",
     )
 
 

@@ -11,7 +11,6 @@ from indexledger.operators.holdings import (
     HAS_WEIGHT,
     HOLDING,
     SNAPSHOT,
-    over_time,
     tracked_holdings,
 )
 from indexledger.session import materialize
@@ -35,10 +34,9 @@ def month_end_examples(history: DataFrame) -> DataFrame:
     """
     rows = history.where(HAS_WEIGHT)
     newest_month = session_dates(rows).agg(F.trunc(F.max("session_date"), "month")).scalar()
-    held_dates = F.row_number().over(over_time(*HOLDING))
     examples = (
         tracked_holdings(rows, "weight_pct")
-        .withColumn("tenure", held_dates / (F.col("session_no") + 1))
+        .withColumn("tenure", F.col("held_dates") / (F.col("session_no") + 1))
         .where("next_date > last_day(session_date)")
         .select(
             *HOLDING,

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from indexledger.operators.calendar import dated, session_calendar
+from indexledger.operators.calendar import dated, session_calendar, session_dates
 
 SNAPSHOT = ["index_code", "session_date"]
 HOLDING = ["index_code", "ticker"]
@@ -53,19 +53,21 @@ def tracked_holdings(history: DataFrame, *values: str) -> DataFrame:
 
     `last_held` is the latest earlier date of the holding. `held_before` and `held_after` say
     whether the index holds it on its `previous_date` and `next_date`. For each of `values`,
-    `previous_<value>` is the value on `previous_date`, or null.
+    `previous_<value>` is the value on `previous_date`, or null. `held_dates` counts the holding's
+    dates so far.
     """
     sessions = session_calendar(history.where(HAS_TICKER), ["index_code"])
     series = over_time(*HOLDING)
     tracked = (
         holdings(history, *values)
-        .join(sessions, SNAPSHOT)
         .select(
             "*",
+            F.row_number().over(series).alias("held_dates"),
             F.lag("session_date").over(series).alias("last_held"),
             F.lead("session_date").over(series).alias("next_held"),
             *(F.lag(name).over(series).alias(f"last_{name}") for name in values),
         )
+        .join(sessions, SNAPSHOT)
     )
     return tracked.selectExpr(
         "*",
@@ -75,6 +77,50 @@ def tracked_holdings(history: DataFrame, *values: str) -> DataFrame:
     )
 
 
+def holding_runs(history: DataFrame, *state: str) -> DataFrame:
+    """One row per run of an index's consecutive dates on which a holding keeps its `state`.
+
+    A run has its `run_no` from 1, a `first_date`, a `last_date` and a `session_count`. `next_date`
+    is the index's first date after it, or null.
+
+    The calendar of the whole history can be broadcast, while those of the indexes cannot. So rows
+    are first merged along the former. Only these stretches are shuffled again, to be merged across
+    the dates that their index lacks.
+    """
+    rows = history.where(f"{HAS_TICKER} AND index_code IS NOT NULL")
+    own_sessions = session_calendar(rows, ["index_code"])
+    sessions = session_calendar(session_dates(rows, ["index_code"]))
+    days = holdings(rows, *state).join(F.broadcast(sessions), "session_date")
+    single_days = days.selectExpr("*", "session_date AS last_date", "1 AS session_count")
+    ends = own_sessions.selectExpr("index_code", "session_date AS last_date", "next_date")
+    stretches = (
+        _merge_adjoining(single_days, state)
+        .drop("next_date")
+        .join(ends, ["index_code", "last_date"])
+        .withColumnRenamed("first_date", "session_date")
+    )
+    return _merge_adjoining(stretches, state)
+
+
+def _merge_adjoining(periods: DataFrame, state: Sequence[str]) -> DataFrame:
+    """Merge each period with the one of equal state whose `next_date` is its `session_date`."""
+    series = over_time(*HOLDING)
+    continues = F.lag("next_date").over(series).eqNullSafe(F.col("session_date"))
+    for name in state:
+        continues &= F.lag(name).over(series).eqNullSafe(F.col(name))
+    return (
+        periods.withColumn("continues", continues)
+        .withColumn("run_no", run_number(~F.col("continues"), *HOLDING))
+        .groupBy(*HOLDING, "run_no", *state)
+        .agg(
+            F.expr("min(session_date) AS first_date"),
+            F.expr("max(last_date) AS last_date"),
+            F.expr("sum(session_count) AS session_count"),
+            F.expr("max_by(next_date, session_date) AS next_date"),
+        )
+    )
+
+
 def run_number(starts_run: Column, *keys: str) -> Column:
     """Number each key's unbroken runs of dates from 1, given which rows start a new run."""
     so_far = over_time(*keys).rowsBetween(Window.unboundedPreceding, 0)

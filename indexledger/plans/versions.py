@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from indexledger import schemas
 from indexledger.operators.calendar import on_sessions
 from indexledger.operators.groups import join_groups
-from indexledger.operators.holdings import HOLDING, holdings, run_number, tracked_holdings
+from indexledger.operators.holdings import HOLDING, holding_runs, holdings
 from indexledger.sources.partitioned import PartitionedDataset
 
 _STATE = ("company", "sector", "quantity")
@@ -29,17 +29,13 @@ def versions_of(history: DataFrame) -> DataFrame:
 
     `valid_to` is the index's first date after the run, and null while the run lasts.
     """
-    same_state = " AND ".join(f"{name} <=> previous_{name}" for name in _STATE)
-    version_no = run_number(~F.expr(f"held_before AND {same_state}"), *HOLDING)
-    return (
-        tracked_holdings(history, *_STATE)
-        .withColumn("version_no", version_no)
-        .groupBy(*HOLDING, "version_no", *_STATE)
-        .agg(
-            F.expr("min(session_date) AS valid_from"),
-            F.expr("max(session_date) AS last_seen"),
-            F.expr("max_by(next_date, session_date) AS valid_to"),
-        )
+    return holding_runs(history, *_STATE).selectExpr(
+        *HOLDING,
+        "run_no AS version_no",
+        *_STATE,
+        "first_date AS valid_from",
+        "last_date AS last_seen",
+        "next_date AS valid_to",
     )
 
 

@@ -78,3 +78,13 @@ def test_possible_matches_keep_every_wanted_key_and_few_others(spark):
     ids = [row.id for row in found.collect()]
     assert set(ids) >= set(range(0, 50_000, 10))
     assert len(ids) == len(set(ids)) < 5_100
+
+
+def test_days_are_merged_into_versions_before_a_second_shuffle(run):
+    history = [held(3), held(5), held(6, quantity=2), held(7, "BETA3"), held(8, quantity=2)]
+    rows, plans = run("holding_versions", [*history, held(4, "GAMA3", index_code="OTHER")])
+    periods = [(row.valid_from, row.valid_to) for row in rows if row.ticker == "ALFA3"]
+    assert_rows(periods, [(march(3), march(6)), (march(6), march(7)), (march(8), None)])
+    scan, by_holding, *_ = stages(next(plan for plan in plans if "WriteFiles" in plan))
+    assert not gathers_rows(scan)
+    assert re.search("Aggregate.*Window", by_holding, re.DOTALL)
