@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from indexledger import schemas
 from indexledger.operators import calendar, change, views
 from indexledger.session import materialize
-from indexledger.sources.pages import page_body_rows
+from indexledger.sources.pages import page_body_rows, small_page_batches
 from indexledger.sources.tables import read_history, read_table
 
 
@@ -23,7 +23,9 @@ def _snapshot_by_recency(spark: SparkSession, data_dir: str, recency: int) -> Da
 def daily_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshot rows that ingesting the stored pages would store."""
     body = page_body_rows(read_table(spark, data_dir, "index_pages"))
-    return views.snapshots(materialize(body, "body-rows"))
+    with small_page_batches(spark):
+        stored = materialize(body, "body-rows")
+    return views.snapshots(stored)
 
 
 def scan_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

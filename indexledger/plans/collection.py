@@ -11,7 +11,7 @@ from indexledger.operators.calendar import newest_snapshots, stamp_session
 from indexledger.plans.ingest import check_numbers
 from indexledger.session import persisted
 from indexledger.sources.loose_files import FILE_LABELS, with_file_labels
-from indexledger.sources.pages import page_body_rows
+from indexledger.sources.pages import page_body_rows, small_page_batches
 
 
 def deliver_collection(
@@ -25,7 +25,8 @@ def deliver_collection(
     """
     day = collection_date or date.today()
     name = f"{date_as_text(day)}.parquet"
-    with persisted(page_body_rows(stamp_session(newest_snapshots(pages), day))) as body:
+    body = page_body_rows(stamp_session(newest_snapshots(pages), day))
+    with small_page_batches(pages.sparkSession), persisted(body):
         check_numbers(body, strict)
         date_text = format_session_date(F.col("session_date"))
         rows = views.snapshots(body).withColumn("date_text", date_text)

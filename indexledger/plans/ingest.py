@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from indexledger.operators import views
 from indexledger.session import persisted
-from indexledger.sources.pages import page_body_rows
+from indexledger.sources.pages import page_body_rows, small_page_batches
 from indexledger.sources.snapshot_store import SnapshotStore
 
 log = logging.getLogger(__name__)
@@ -28,7 +28,8 @@ class IngestReport:
 
 def ingest_pages(pages: DataFrame, store: SnapshotStore, strict: bool = False) -> IngestReport:
     """Store one snapshot per index and day of the HTML pages, in place of any earlier one."""
-    return _ingest(page_body_rows(pages), store, strict)
+    with small_page_batches(pages.sparkSession):
+        return _ingest(page_body_rows(pages), store, strict)
 
 
 def ingest_cells(

@@ -1,6 +1,7 @@
 """Stored HTML pages as a source of labelled table rows."""
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from datetime import date
 
 from pyspark import cloudpickle
@@ -11,7 +12,7 @@ from pyspark.sql import types as T
 from indexledger import schemas
 from indexledger.operators.calendar import stamp_session
 from indexledger.operators.views import FOOTER_ROWS
-from indexledger.session import spread_over_cores
+from indexledger.session import session_setting, spread_over_cores
 from indexledger.sources import html_grid
 from indexledger.sources.checked_files import read_checked
 from indexledger.sources.paths import source_file
@@ -37,6 +38,8 @@ VIEW_LABELS = {
 }
 # A wide run is numbered in parts of this many columns, so that no array has to hold them all.
 _COLUMNS_AT_ONCE = 10_000
+# Spark's own limit is 64 MB, and a worker receives the next batch before it frees the last.
+_MARKUP_AT_ONCE = "1m"
 
 
 def read_pages(spark: SparkSession, location: str) -> DataFrame:
@@ -67,6 +70,14 @@ def flatten_header(upper: Column, lower: Column) -> Column:
     return F.zip_with(upper, lower, lambda top, below: F.coalesce(F.nullif(below, F.lit("")), top))
 
 
+def small_page_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have the jobs that run in a block send pages to Python about a megabyte at a time.
+
+    A worker's memory then does not follow the size of its task. A longer page is sent whole.
+    """
+    return session_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", _MARKUP_AT_ONCE)
+
+
 def page_tables(pages: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per page: `view_name`, the `keep` columns, and its table's `labels` and `rows`.
 
