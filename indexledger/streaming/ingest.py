@@ -9,7 +9,7 @@ from indexledger.operators.groups import join_groups
 from indexledger.operators.holdings import SNAPSHOT
 from indexledger.plans.ingest import check_numbers
 from indexledger.session import persisted
-from indexledger.sources.pages import page_body_rows
+from indexledger.sources.pages import page_body_rows, small_page_batches
 from indexledger.sources.snapshot_store import SnapshotStore
 from indexledger.streaming.journal import Journal
 from indexledger.streaming.runner import Batch, StreamSettings
@@ -47,7 +47,9 @@ def start_page_ingest(
     received = Journal(spark, f"{settings.state}/body_rows", _BODY_ROWS)
 
     def ingest(batch: Batch) -> None:
-        with persisted(page_body_rows(batch.rows)) as body:
+        body = page_body_rows(batch.rows)
+        # A batch runs in the stream's own copy of the session, so the setting has to go there.
+        with small_page_batches(body.sparkSession), persisted(body):
             check_numbers(body, strict)
             known = received.read(received.record(body, batch.batch_id))
         touched = known.where(f"batch_id = {batch.batch_id}").select(SNAPSHOT).distinct()
